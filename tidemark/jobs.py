@@ -399,3 +399,103 @@ def organic_intent_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def keyword_intent_summary(spark: SparkSession, root: str) -> DataFrame:
     return intent.keyword_intent_summary(_w(spark, root).ads)
+
+
+def report_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return app_reports.report_recommendations(w.dim_user, w.activity, w.topups, w.ledger,
+                                              w.account_state, YEAR)
+
+
+# ---------------------------------------------------------------- quality
+def _raw(w: Warehouse) -> dict[str, DataFrame]:
+    from tidemark.plans.quality import TABLES
+    return {t: w.raw(t) for t in TABLES}
+
+
+def table_inventory(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import quality
+    return quality.table_inventory(_raw(_w(spark, root)))
+
+
+def freshness_check(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import quality
+    return quality.freshness_check(_raw(_w(spark, root)), "2025-01-02")
+
+
+def key_uniqueness_check(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import quality
+    return quality.key_uniqueness_check(_raw(_w(spark, root)))
+
+
+def null_rate_check(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import quality
+    return quality.null_rate_check(_raw(_w(spark, root)), 0.01)
+
+
+def dedupe_extract_report(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import quality
+    return quality.dedupe_extract_report(_w(spark, root).raw("ads_keyword_daily"))
+
+
+# ---------------------------------------------------------------- loads
+def upsert_ads_extract(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import etl
+    return etl.upsert_ads_extract(_w(spark, root).raw("ads_keyword_daily"), "2024-07-01 00:00:00")
+
+
+def rerun_activity_load(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import etl
+    return etl.rerun_activity_load(_w(spark, root).raw("app_activity"), "06")
+
+
+def run_app_log_etl(spark: SparkSession, root: str) -> DataFrame:
+    """Dry run of the app-log warehouse build: every table's row count, nothing written."""
+    from tidemark.plans import etl
+    from tidemark.sources.tables import read_tables
+    return etl.run_app_log_etl(spark, read_tables(spark, root), dry_run=True)
+
+
+def run_platform_loads(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import etl
+    from tidemark.sources.tables import EXTRACTS, read_tables
+    return etl.run_platform_loads(spark, read_tables(spark, root, EXTRACTS), "lookback",
+                                  "2024-12-31")
+
+
+# ---------------------------------------------------------------- machine learning
+def keyword_performance_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import ml
+    return ml.keyword_performance_clusters(_w(spark, root).ads)
+
+
+def traffic_behavior_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import ml
+    return ml.traffic_behavior_clusters(_w(spark, root).web)
+
+
+def geo_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import ml
+    return ml.geo_clusters(_w(spark, root).web)
+
+
+def engagement_decline_features(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import ml
+    return ml.engagement_decline_features(_w(spark, root).web)
+
+
+def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import ml
+    return ml.churn_risk_model(_w(spark, root).web)
+
+
+# ---------------------------------------------------------------- streaming
+def activity_stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the activity exports under ``root``; state lives under spark.checkpoint.dir."""
+    import uuid
+    from tidemark.session import checkpoint_dir
+    from tidemark.streaming.activity_stream import activity_stream_daily_counts as run
+    base = checkpoint_dir(spark)
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder for stream state")
+    return run(spark, root, f"{base.rstrip('/')}/activity-stream-{uuid.uuid4().hex}")

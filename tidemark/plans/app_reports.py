@@ -281,7 +281,7 @@ def ltv_distribution(topups: DataFrame, bins: int = 30) -> DataFrame:
     width = (hi - lo) / F.lit(float(bins))
     b = F.when(hi == lo, F.lit(0)).otherwise(
         F.least(F.floor((F.col("ltv") - lo) / width), F.lit(bins - 1))).cast("int")
-    counts = ltv.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("users"))
+    counts = ltv.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("users"))
     stats = ltv.agg(F.min("ltv").alias("lo"), F.max("ltv").alias("hi"),
                     F.count(F.lit(1)).alias("payers"),
                     F.percentile("ltv", 0.5).alias("median_ltv"),
@@ -423,3 +423,60 @@ def approx_daily_active_users(activity: DataFrame, rsd: float = 0.01) -> DataFra
         F.approx_count_distinct(user, rsd).alias("approx_users")).select(
         F.lit("month").alias("grain"), "period_start", "approx_users")
     return day.unionByName(month)
+
+
+# ---------------------------------------------------------------- recommendations
+
+# Recommendation rules: (rule, test, threshold, advice). Each test compares one
+# KPI of the period with its threshold; only rules that fire are reported.
+RECOMMENDATION_RULES = [
+    ("low_verification", "verification_rate", "<", 50.0,
+     "Fewer than half of new users verify their phone: simplify verification and reward it at sign-up."),
+    ("weak_verified_to_vps", "verified_to_vps_rate", "<", 20.0,
+     "Verified users rarely launch a first server: add a guided first launch and starter credit."),
+    ("weak_vps_to_paid", "vps_to_paid_rate", "<", 15.0,
+     "Server users rarely pay: prompt top-ups when free points run low and show package value."),
+    ("revenue_concentration", "top3_revenue_share_pct", ">", 80.0,
+     "Three countries bring most revenue: diversify acquisition to reduce market risk."),
+    ("leaking_markets", "leaking_markets", ">", 0.0,
+     "Some markets sign up many users but convert few to payers: localise pricing and payment methods there."),
+    ("slow_points_velocity", "points_velocity", "<", 30.0,
+     "Users spend few of the points they earn: encourage usage with server templates and reminders."),
+    ("fast_points_velocity", "points_velocity", ">", 100.0,
+     "Users spend more points than they earn in the period: watch balances and promote top-ups."),
+    ("payer_value_gap", "arppu_to_arpu", ">", 20.0,
+     "Revenue depends on a few payers: build mid-tier packages to convert more users."),
+    ("low_payer_conversion", "payer_conversion_pct", "<", 3.0,
+     "Under 3% of users pay: test first-purchase offers and clearer upgrade prompts."),
+]
+
+
+def report_recommendations(dim_user: DataFrame, activity: DataFrame, topups: DataFrame,
+                           ledger: DataFrame, account_state: DataFrame,
+                           rng: DateRange = YEAR_2024, min_market_users: int = 20) -> DataFrame:
+    """Written recommendations from the period's KPIs, sign-up funnel and country results."""
+    kpis = platform_kpis(dim_user, activity, topups, ledger, rng).select(
+        "verification_rate", "points_velocity")
+    money = monetization_kpis(dim_user, topups, account_state, rng).select(
+        "payer_conversion_pct", safe_div("arppu", "arpu").alias("arppu_to_arpu"))
+    funnel = signup_funnel(dim_user, account_state, topups, rng, rng).agg(
+        F.max(F.when(F.col("step") == "first_server", F.col("step_rate"))).alias("verified_to_vps_rate"),
+        F.max(F.when(F.col("step") == "paid", F.col("step_rate"))).alias("vps_to_paid_rate"))
+    countries = country_performance(dim_user, topups, rng)
+    overall_pay = countries.agg(pct(F.sum("payers"), F.sum("users")).alias("p"))
+    top3 = (countries.orderBy(F.desc("revenue_sgd"), F.asc("country")).limit(3)
+            .agg(F.coalesce(F.sum("revenue_share_pct"), F.lit(0.0)).alias("top3_revenue_share_pct")))
+    leaking = countries.filter((F.col("users") >= min_market_users)
+                               & (F.col("pay_rate") < 0.5 * overall_pay.scalar())).agg(
+        F.count(F.lit(1)).cast("double").alias("leaking_markets"))
+    row = combine_rows(kpis, money, funnel, top3, leaking)
+    items = []
+    for rule, metric, op, threshold, advice in RECOMMENDATION_RULES:
+        v = F.col(metric).cast("double")
+        fired = (v < threshold) if op == "<" else (v > threshold)
+        items.append(F.struct(F.lit(rule).alias("rule"), F.lit(metric).alias("metric"),
+                              v.alias("value"), F.lit(threshold).alias("threshold"),
+                              F.lit(advice).alias("recommendation"),
+                              F.coalesce(fired, F.lit(False)).alias("fired")))
+    return (row.select(F.explode(F.array(*items)).alias("r")).select("r.*")
+            .filter("fired").drop("fired"))
