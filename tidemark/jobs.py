@@ -439,16 +439,6 @@ def dedupe_extract_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- loads
-def upsert_ads_extract(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.plans import etl
-    return etl.upsert_ads_extract(_w(spark, root).raw("ads_keyword_daily"), "2024-07-01 00:00:00")
-
-
-def rerun_activity_load(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.plans import etl
-    return etl.rerun_activity_load(_w(spark, root).raw("app_activity"), "06")
-
-
 def run_app_log_etl(spark: SparkSession, root: str) -> DataFrame:
     """Dry run of the app-log warehouse build: every table's row count, nothing written."""
     from tidemark.plans import etl
@@ -456,13 +446,6 @@ def run_app_log_etl(spark: SparkSession, root: str) -> DataFrame:
     return etl.run_app_log_etl(spark, read_tables(spark, root), dry_run=True)
 
 
-def run_platform_loads(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.plans import etl
-    from tidemark.sources.tables import EXTRACTS, read_tables
-    return etl.run_platform_loads(spark, read_tables(spark, root, EXTRACTS), "lookback",
-                                  "2024-12-31")
-
-
 # ---------------------------------------------------------------- machine learning
 def keyword_performance_clusters(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.plans import ml
@@ -497,5 +480,8 @@ def activity_stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.streaming.activity_stream import activity_stream_daily_counts as run
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for stream state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for stream state")
+        import tempfile
+        base = tempfile.mkdtemp(prefix="tidemark-stream-")
     return run(spark, root, f"{base.rstrip('/')}/activity-stream-{uuid.uuid4().hex}")

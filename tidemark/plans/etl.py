@@ -113,15 +113,14 @@ def read_published(spark: SparkSession, warehouse_root: str, table: str) -> Data
 
 # ---------------------------------------------------------------- incremental extract loads
 
-def upsert_ads_extract(ads_raw: DataFrame, cutoff: dt.datetime | str = "2024-07-01 00:00:00") -> DataFrame:
-    """Stored rows (extracted before the cutoff) upserted with the later batch by key."""
-    cut = F.lit(cutoff).cast("timestamp")
-    cols = ["date", "campaign_id", "ad_group_id", "keyword_id", "device", "impressions", "clicks",
-            "cost_micros", "conversions", "conversions_value", "extracted_at"]
-    before = F.coalesce(F.col("extracted_at") < cut, F.lit(False))
-    stored = ads_raw.filter(before).select(cols)
-    batch = ads_raw.filter(~before).select(cols)
-    return upsert_by_key(stored, batch, landing.ADS_KEY)
+ADS_EXTRACT_COLUMNS = ["date", "campaign_id", "ad_group_id", "keyword_id", "device", "impressions",
+                       "clicks", "cost_micros", "conversions", "conversions_value", "extracted_at"]
+
+
+def upsert_ads_extract(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored keyword rows whose key is not in the new batch, plus every batch row."""
+    return upsert_by_key(stored.select(ADS_EXTRACT_COLUMNS), batch.select(ADS_EXTRACT_COLUMNS),
+                         landing.ADS_KEY)
 
 
 def upsert_table(spark: SparkSession, table_root: str, batch: DataFrame, keys: list[str],
@@ -134,23 +133,18 @@ def upsert_table(spark: SparkSession, table_root: str, batch: DataFrame, keys: l
 
 # ---------------------------------------------------------------- activity reloads
 
-def _file_regex(month: str) -> str:
-    return rf"_\d{{4}}-{month}\.csv$"
-
-
-def rerun_activity_load(activity_raw: DataFrame, month: str = "06") -> DataFrame:
-    """The activity fact after a full load followed by a re-delivery of one month's files.
+def reload_activity(first_delivery: DataFrame, second_delivery: DataFrame) -> DataFrame:
+    """The activity fact after loading one delivery of export files and then another.
 
-    The second delivery replaces the rows of its files (it never appends to
-    them), so the result holds the same rows as a single load.
+    Files in the second delivery replace their rows from the first (they are
+    never appended twice); files it does not carry keep their rows. Ids of the
+    second load come from a later load epoch, so they never clash.
     """
-    first = applogs.load_user_activity(activity_raw, epoch=0)
-    again = applogs.load_user_activity(
-        activity_raw.filter(F.col("source_file").rlike(_file_regex(month))), epoch=1)
-    files = again.select("source_file_name").distinct()
+    first = applogs.load_user_activity(first_delivery, epoch=0)
+    again = applogs.load_user_activity(second_delivery, epoch=1)
+    files = second_delivery.select(F.col("source_file").alias("source_file_name")).distinct()
     kept = first.join(files, "source_file_name", "left_anti")
-    return kept.unionByName(again).select("user_id", "event_ts", "activity_type", "activity_title",
-                                          "source_file_name", "source_row_number")
+    return kept.unionByName(again)
 
 
 def load_activity_files(activity_raw: DataFrame, fact_path: str, epoch: int) -> None:
@@ -186,8 +180,9 @@ def run_platform_loads(spark: SparkSession, raw: Mapping[str, DataFrame], mode:
                        stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Load each extract over a lookback window by key upsert, or replace it in lifetime mode.
 
-    ``stored`` holds the tables as loaded before (default: each landed extract).
-    A source that fails is reported with NULL counts; the others still load.
+    ``stored`` holds each table as loaded before (a table without a stored
+    version starts empty). A source that fails is reported with NULL counts;
+    the others still load.
     """
     from tidemark.plans.quality import business_date
     if mode not in ("lookback", "lifetime"):
@@ -197,7 +192,9 @@ def run_platform_loads(spark: SparkSession, raw: Mapping[str, DataFrame], mode:
     for name, (land, keys) in LANDERS.items():
         try:
             landed_all = land(raw[name])
-            before = (stored or {}).get(name, landed_all)
+            before = (stored or {}).get(name)
+            if before is None:
+                before = landed_all.limit(0)
             if mode == "lifetime":
                 batch_rows, after = raw[name].count(), landed_all
             else:
