@@ -262,3 +262,18 @@ FROM (
   SELECT activity_date, 'app_revenue', 'app', 0, 0, 0, 0, new_signups, payer_count, CAST(topups_sum_sgd AS DOUBLE)
   FROM platform_daily
 ) GROUP BY 1, 2, 3
+
+-- view: cohort_users
+-- uses: dim_user, activity, topups
+SELECT d.user_id, d.registration_ts,
+       CAST(date_trunc('week', CAST(d.registration_ts AS DATE)) AS DATE) AS cohort_week,
+       CAST(date_trunc('month', CAST(d.registration_ts AS DATE)) AS DATE) AS cohort_month,
+       d.mobile_verified_at AS verified_at, v.first_vps_at, p.first_paid_at,
+       CAST(CAST(d.mobile_verified_at AS DATE) - CAST(d.registration_ts AS DATE) AS INTEGER) AS days_to_verify,
+       CAST(CAST(v.first_vps_at AS DATE) - CAST(d.registration_ts AS DATE) AS INTEGER) AS days_to_vps,
+       CAST(CAST(p.first_paid_at AS DATE) - CAST(d.registration_ts AS DATE) AS INTEGER) AS days_to_paid,
+       CASE WHEN d.registration_country_name IS NULL OR d.registration_country_name = '' THEN 'Unknown'
+            ELSE d.registration_country_name END AS country
+FROM dim_user d
+LEFT JOIN (SELECT user_id, MIN(event_ts) AS first_vps_at FROM activity WHERE activity_type = 'LAUNCH_SERVER' GROUP BY 1) v USING (user_id)
+LEFT JOIN (SELECT user_id, MIN(payment_ts) AS first_paid_at FROM topups GROUP BY 1) p USING (user_id)
