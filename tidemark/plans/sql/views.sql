@@ -277,3 +277,57 @@ SELECT d.user_id, d.registration_ts,
 FROM dim_user d
 LEFT JOIN (SELECT user_id, MIN(event_ts) AS first_vps_at FROM activity WHERE activity_type = 'LAUNCH_SERVER' GROUP BY 1) v USING (user_id)
 LEFT JOIN (SELECT user_id, MIN(payment_ts) AS first_paid_at FROM topups GROUP BY 1) p USING (user_id)
+
+-- view: business_dates
+SELECT 'app_users' AS table_name, CAST(COALESCE(TRY_STRPTIME(TRIM(created_date), '%Y-%m-%d %H:%M:%S'), TRY_STRPTIME(TRIM(created_date), '%Y-%m-%d')) AS DATE) AS d FROM app_users
+UNION ALL SELECT 'app_activity', CAST(COALESCE(TRY_STRPTIME(TRIM(created_date), '%Y-%m-%d %H:%M:%S'), TRY_STRPTIME(TRIM(created_date), '%Y-%m-%d')) AS DATE) FROM app_activity
+UNION ALL SELECT 'app_payments', CAST(COALESCE(TRY_STRPTIME(TRIM(created_date), '%Y-%m-%d %H:%M:%S'), TRY_STRPTIME(TRIM(created_date), '%Y-%m-%d')) AS DATE) FROM app_payments
+UNION ALL SELECT 'point_moves', CAST(COALESCE(TRY_STRPTIME(TRIM(created_date), '%Y-%m-%d %H:%M:%S'), TRY_STRPTIME(TRIM(created_date), '%Y-%m-%d')) AS DATE) FROM point_moves
+UNION ALL SELECT 'bonus_redeems', CAST(COALESCE(TRY_STRPTIME(TRIM(CASE WHEN file_kind = 'promocode' THEN activated_date ELSE created_date END), '%Y-%m-%d %H:%M:%S'),
+                                                TRY_STRPTIME(TRIM(CASE WHEN file_kind = 'promocode' THEN activated_date ELSE created_date END), '%Y-%m-%d')) AS DATE) FROM bonus_redeems
+UNION ALL SELECT 'ip_lookups', CAST(looked_up_at AS DATE) FROM ip_lookups
+UNION ALL SELECT 'ads_keyword_daily', CAST(TRY_STRPTIME(date, '%Y-%m-%d') AS DATE) FROM ads_keyword_daily
+UNION ALL SELECT 'social_ad_insights', date FROM social_ad_insights
+UNION ALL SELECT 'search_performance', CAST(TRY_STRPTIME(date, '%Y-%m-%d') AS DATE) FROM search_performance
+UNION ALL SELECT 'web_traffic', CAST(TRY_STRPTIME(date, '%Y%m%d') AS DATE) FROM web_traffic
+UNION ALL SELECT 'install_reports', date FROM install_reports
+UNION ALL SELECT 'posts', CAST(TRY_STRPTIME(TRIM(created_at), '%Y-%m-%dT%H:%M:%S.%gZ') AS DATE) FROM posts
+
+-- view: channel_changes
+-- uses: exec_daily
+SELECT channel, metric,
+       COALESCE(SUM(v) FILTER (WHERE date_day BETWEEN DATE '2024-12-01' AND DATE '2024-12-31'), 0) AS current,
+       COALESCE(SUM(v) FILTER (WHERE date_day BETWEEN DATE '2024-11-01' AND DATE '2024-11-30'), 0) AS previous
+FROM (UNPIVOT (SELECT date_day, channel, spend, CAST(revenue AS DOUBLE) AS revenue, conversions,
+                      CAST(clicks AS DOUBLE) AS clicks, CAST(installs AS DOUBLE) AS installs, CAST(signups AS DOUBLE) AS signups
+               FROM exec_daily WHERE date_day BETWEEN DATE '2024-11-01' AND DATE '2024-12-31')
+      ON spend, revenue, conversions, clicks, installs, signups INTO NAME metric VALUE v)
+GROUP BY 1, 2
+
+-- view: detected_changes
+-- uses: channel_changes
+SELECT *, CASE WHEN abs(pct_change) >= 25 THEN 'high' WHEN abs(pct_change) >= 15 THEN 'medium' ELSE 'low' END AS significance,
+       CASE WHEN abs_change > 0 THEN 'up' ELSE 'down' END AS direction,
+       CAST(row_number() OVER (ORDER BY abs(abs_change) DESC, metric) AS INTEGER) AS impact_rank
+FROM (
+  SELECT m.metric, COALESCE(SUM(current), 0) AS current, COALESCE(SUM(previous), 0) AS previous,
+         COALESCE(SUM(current), 0) - COALESCE(SUM(previous), 0) AS abs_change,
+         CASE WHEN COALESCE(SUM(previous), 0) <> 0 THEN 100.0 * (COALESCE(SUM(current), 0) - SUM(previous)) / SUM(previous) ELSE 0 END AS pct_change,
+         ANY_VALUE(m.a) AS min_abs, ANY_VALUE(m.p) AS min_pct
+  FROM (VALUES ('spend', 50, 10), ('revenue', 50, 10), ('conversions', 5, 15), ('clicks', 100, 10),
+               ('installs', 10, 15), ('signups', 5, 15)) m(metric, a, p)
+  LEFT JOIN channel_changes c ON c.metric = m.metric GROUP BY m.metric)
+WHERE abs(abs_change) >= min_abs AND abs(pct_change) >= min_pct
+
+-- view: kpi_periods
+-- uses: exec_daily, web_landed
+SELECT SUM(spend) FILTER (WHERE cur AND paid) AS spend_c, SUM(spend) FILTER (WHERE prv AND paid) AS spend_p,
+       SUM(conversions) FILTER (WHERE cur AND paid) AS conv_c, SUM(conversions) FILTER (WHERE prv AND paid) AS conv_p,
+       SUM(clicks) FILTER (WHERE cur AND paid) AS clicks_c, SUM(clicks) FILTER (WHERE prv AND paid) AS clicks_p,
+       SUM(revenue) FILTER (WHERE cur AND paid) AS rev_c, SUM(revenue) FILTER (WHERE prv AND paid) AS rev_p,
+       SUM(clicks) FILTER (WHERE cur AND channel = 'organic_search') AS org_c,
+       SUM(clicks) FILTER (WHERE prv AND channel = 'organic_search') AS org_p,
+       (SELECT SUM(sessions) FROM web_landed WHERE date_day BETWEEN DATE '2024-12-02' AND DATE '2024-12-31') AS ses_c,
+       (SELECT SUM(sessions) FROM web_landed WHERE date_day BETWEEN DATE '2024-11-02' AND DATE '2024-12-01') AS ses_p
+FROM (SELECT *, date_day BETWEEN DATE '2024-12-02' AND DATE '2024-12-31' AS cur,
+             date_day BETWEEN DATE '2024-11-02' AND DATE '2024-12-01' AS prv, channel_type = 'paid' AS paid FROM exec_daily)
