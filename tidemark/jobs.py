@@ -22,7 +22,7 @@ Q4 = ("2024-10-01", "2024-12-31")
 
 
 def _w(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root)
+    return Warehouse.open(spark, root)
 
 
 # ---------------------------------------------------------------- landing

@@ -22,6 +22,13 @@ class Warehouse:
         self.spark = spark
         self.root = root
 
+    @staticmethod
+    def open(spark: SparkSession, root: str) -> "Warehouse":
+        """A published warehouse if ``root`` holds one, else the raw tables under ``root``."""
+        from tidemark.sources import store
+        run = store.current_version_path(spark, root)
+        return PublishedWarehouse(spark, root, run) if run else Warehouse(spark, root)
+
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
@@ -97,3 +104,42 @@ class Warehouse:
         from tidemark.plans.exec_fact import exec_daily_fact
         return exec_daily_fact(self.ads, self.social, self.search, self.installs,
                                self.platform_daily)
+
+
+class PublishedWarehouse(Warehouse):
+    """Tables of a published warehouse run, read from their month-partitioned files.
+
+    Raw tables are still read, from the folder the run was built from, when a
+    job needs them (checks and intent rules over the raw extracts); every
+    derived table comes from the published run.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, run_path: str):
+        super().__init__(spark, root)
+        self.run_path = run_path
+
+    def _t(self, name: str) -> DataFrame:
+        from tidemark.plans.publish import read_table as read_published
+        return read_published(self.spark, self.run_path, name)
+
+    def raw(self, name: str) -> DataFrame:
+        from tidemark.plans.publish import SOURCE
+        from tidemark.sources import store
+        return read_table(self.spark, store.read_text(self.spark, f"{self.run_path}/{SOURCE}"), name)
+
+    ads = cached_property(lambda self: self._t("ads_keyword_daily"))
+    social = cached_property(lambda self: self._t("social_ad_insights"))
+    search = cached_property(lambda self: self._t("search_performance"))
+    web = cached_property(lambda self: self._t("web_traffic"))
+    installs = cached_property(lambda self: self._t("install_reports"))
+    posts = cached_property(lambda self: self._t("posts"))
+    dim_user = cached_property(lambda self: self._t("dim_user"))
+    activity = cached_property(lambda self: self._t("fact_user_activity"))
+    topups = cached_property(lambda self: self._t("fact_payment_topup"))
+    ledger = cached_property(lambda self: self._t("fact_points_ledger"))
+    account_state = cached_property(lambda self: self._t("user_account_state").drop("as_of_ts"))
+    user_daily_activity = cached_property(lambda self: self._t("user_daily_activity"))
+    user_daily_points = cached_property(lambda self: self._t("user_daily_points"))
+    platform_daily = cached_property(lambda self: self._t("platform_daily_overview"))
+    platform_weekly = cached_property(lambda self: self._t("platform_weekly_overview"))
+    exec_daily = cached_property(lambda self: self._t("exec_daily_fact"))

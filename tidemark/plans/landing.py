@@ -15,6 +15,8 @@ from tidemark.functions.parse import date_from, iso_utc_date, parse_double, pars
 from tidemark.operators.keys import latest_per_key
 
 ADS_KEY = ["date", "campaign_id", "ad_group_id", "keyword_id", "device"]
+ADS_KEEP = ["campaign_name", "campaign_type", "campaign_status", "keyword_text", "keyword_match_type",
+            "impressions", "clicks", "cost_micros", "conversions", "conversions_value"]
 SOCIAL_KEY = ["date", "ad_account_id", "ad_id"]
 SEARCH_KEY = ["dataset", "date", "query", "page", "country", "device"]
 WEB_KEY = ["date", "session_source", "session_medium", "session_campaign_name", "landing_page",
@@ -25,8 +27,8 @@ POSTS_KEY = ["tweet_id"]
 
 def land_ads_keyword_daily(raw: DataFrame) -> DataFrame:
     """Keyword x device x day search-ads rows, newest extraction per key."""
-    latest = latest_per_key(raw, ADS_KEY,
-                            ["extracted_at", "conversions", "conversions_value"])
+    latest = latest_per_key(raw, ADS_KEY, ["extracted_at", "conversions", "conversions_value"],
+                            keep=ADS_KEEP)
     return latest.select(
         date_from("date", "yyyy-MM-dd").alias("date_day"),
         "campaign_id", "campaign_name", "campaign_type", "campaign_status", "ad_group_id",
@@ -47,7 +49,8 @@ def action_value(actions: str, action_type: str):
 
 def land_social_ad_insights(raw: DataFrame) -> DataFrame:
     """Ad x day social insights with installs, link clicks and purchases flattened."""
-    latest = latest_per_key(raw, SOCIAL_KEY, ["extracted_at", "spend", "impressions"])
+    latest = latest_per_key(raw, SOCIAL_KEY, ["extracted_at", "spend", "impressions"],
+                            keep=[c for c in raw.columns if c not in ("adset_name", "extracted_at")])
     purchase_value = F.try_element_at(
         F.filter("action_values", lambda a: a["action_type"] == "purchase"), F.lit(1))["value"]
     return latest.select(
@@ -122,7 +125,10 @@ def land_install_reports(raw: DataFrame) -> DataFrame:
 
 def land_posts(raw: DataFrame) -> DataFrame:
     """Latest fetch of every post, classed as original, reply or quote."""
-    latest = latest_per_key(raw, POSTS_KEY, ["fetched_at", "likes"])
+    latest = latest_per_key(raw, POSTS_KEY, ["fetched_at", "likes"],
+                            keep=["username", "in_reply_to_user_id", "referenced_tweets", "created_at",
+                                  "impressions", "likes", "retweets", "replies", "quotes",
+                                  "bookmarks", "lang"])
     quoted = F.exists("referenced_tweets", lambda r: r["type"] == "quoted")
     return latest.select(
         "tweet_id", "username",

@@ -49,6 +49,15 @@ def _write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not switch {path}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a one-line text file atomically (temporary name, then rename)."""
+    _write_text_atomic(spark, path, text)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    return _read_text(spark, path)
+
+
 def list_versions(spark: SparkSession, table_root: str) -> list[str]:
     fs, root, _ = _fs(spark, table_root)
     if not fs.exists(root):
