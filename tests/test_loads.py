@@ -105,3 +105,67 @@ def test_platform_loads_isolate_failures(spark, sf0001):
     assert out["ads_keyword_daily"].rows_after is not None
     life = {r.table_name: r for r in etl.run_platform_loads(spark, raw, "lifetime").collect()}
     assert life["web_traffic"].rows_after == Warehouse(spark, sf0001).web.count()
+
+
+def test_payment_and_ledger_reload_by_file(spark, odd, workdir):
+    w = Warehouse(spark, odd)
+    pay, moves, bonus = w.raw("app_payments"), w.raw("point_moves"), w.raw("bonus_redeems")
+    etl.load_payment_files(pay, f"{workdir}/topups", 0)
+    etl.load_ledger_files(pay, moves, bonus, f"{workdir}/ledger", f"{workdir}/quarantine", 0)
+    n_top, n_led = spark.read.parquet(f"{workdir}/topups").count(), spark.read.parquet(f"{workdir}/ledger").count()
+    n_q = spark.read.parquet(f"{workdir}/quarantine").count()
+    f = moves.select("source_file").first()[0]
+    etl.load_ledger_files(pay.filter(F.col("source_file") == f), moves.filter(F.col("source_file") == f),
+                          bonus.filter(F.col("source_file") == f), f"{workdir}/ledger",
+                          f"{workdir}/quarantine", 1)
+    fp = pay.select("source_file").first()[0]
+    etl.load_payment_files(pay.filter(F.col("source_file") == fp), f"{workdir}/topups", 1)
+    assert spark.read.parquet(f"{workdir}/topups").count() == n_top
+    assert spark.read.parquet(f"{workdir}/ledger").count() == n_led
+    assert spark.read.parquet(f"{workdir}/quarantine").count() == n_q
+
+
+def test_platform_loads_write_versions_idempotently(spark, sf0001, workdir):
+    raw = dict(read_tables(spark, sf0001, EXTRACTS))
+    root = f"{workdir}/landed"
+    etl.run_platform_loads(spark, raw, "lifetime", tables_root=root)
+    first = {r.table_name: r.rows_after for r in
+             etl.run_platform_loads(spark, raw, "lookback", "2024-12-31", tables_root=root).collect()}
+    second = {r.table_name: r for r in
+              etl.run_platform_loads(spark, raw, "lookback", "2024-12-31", tables_root=root).collect()}
+    assert all(second[n].rows_before == first[n] == second[n].rows_after for n in first)
+    assert store.list_versions(spark, f"{root}/posts") == ["v000001", "v000002", "v000003"]
+
+
+def test_table_maintenance_writers(spark, sf0001, workdir):
+    w = Warehouse(spark, sf0001)
+    path = etl.write_deduplicated_ads(w.raw("ads_keyword_daily"), f"{workdir}/ads")
+    assert spark.read.parquet(path).count() == w.ads.count()
+    etl.upsert_posts_daily_metrics(spark, f"{workdir}/posts_daily", w.posts)
+    etl.upsert_posts_daily_metrics(spark, f"{workdir}/posts_daily", w.posts)
+    daily = store.read_current(spark, f"{workdir}/posts_daily")
+    assert daily.count() == daily.select("created_date", "username").distinct().count()
+    etl.upsert_social_insights(spark, f"{workdir}/social", w.raw("social_ad_insights"))
+    etl.upsert_social_insights(spark, f"{workdir}/social", w.raw("social_ad_insights"))
+    assert store.read_current(spark, f"{workdir}/social").count() == w.social.count()
+    store.write_version(w.dim_user.withColumn("registration_country_code", F.lit(None).cast("string"))
+                        .withColumn("registration_country_name", F.lit(None).cast("string")),
+                        f"{workdir}/dim_user")
+    etl.enrich_stored_dim_user(spark, f"{workdir}/dim_user", w.raw("ip_lookups"))
+    enriched = store.read_current(spark, f"{workdir}/dim_user")
+    assert enriched.filter(F.col("registration_country_code").isNotNull()).count() == \
+        w.dim_user.filter(F.col("registration_country_code").isNotNull()).count()
+
+
+def test_install_reports_accept_new_event_columns(spark, sf0001, workdir):
+    from tidemark.plans import landing
+    from tidemark.sources.tables import read_table
+    raw = read_table(spark, sf0001, "install_reports")
+    wider = raw.withColumn("af_subscribe_event_counter", F.lit(2.0))
+    folder = f"{workdir}/reports"
+    raw.write.parquet(f"{folder}/install_reports.parquet/part=1")
+    wider.write.parquet(f"{folder}/install_reports.parquet/part=2")
+    both = read_table(spark, folder, "install_reports")
+    assert "af_subscribe_event_counter" in both.columns
+    landed = landing.land_install_reports(both)
+    assert "af_subscribe_event_counter" in landed.columns

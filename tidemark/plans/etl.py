@@ -152,6 +152,24 @@ def load_activity_files(activity_raw: DataFrame, fact_path: str, epoch: int) ->
     store.replace_file_partitions(applogs.load_user_activity(activity_raw, epoch), fact_path)
 
 
+def load_payment_files(payments_raw: DataFrame, fact_path: str, epoch: int) -> None:
+    """Load (or reload) delivered payment files into the top-up fact by file partition."""
+    store.replace_file_partitions(applogs.load_payment_topups(payments_raw, epoch), fact_path)
+
+
+def load_ledger_files(payments_raw: DataFrame, moves_raw: DataFrame, bonus_raw: DataFrame,
+                      ledger_path: str, quarantine_path: str, epoch: int) -> None:
+    """Load delivered files into the points ledger and its quarantine, by file partition.
+
+    Both tables are replaced for exactly the files in this delivery, so a
+    reload neither doubles ledger entries nor leaves stale quarantine rows.
+    """
+    store.replace_file_partitions(
+        applogs.load_points_ledger(payments_raw, moves_raw, bonus_raw, epoch), ledger_path)
+    quarantine = applogs.ledger_quarantine(payments_raw, moves_raw, bonus_raw)
+    store.replace_file_partitions(quarantine, quarantine_path, "source_file")
+
+
 # ---------------------------------------------------------------- scheduled platform loads
 
 LANDERS = {
@@ -177,12 +195,16 @@ def lookback_window(run_date: dt.date | str, days: int = 7) -> tuple[dt.date, dt
 
 def run_platform_loads(spark: SparkSession, raw: Mapping[str, DataFrame], mode: str = "lookback",
                        run_date: dt.date | str = "2024-12-31",
-                       stored: Mapping[str, DataFrame] | None = None) -> DataFrame:
+                       stored: Mapping[str, DataFrame] | None = None,
+                       tables_root: str | None = None) -> DataFrame:
     """Load each extract over a lookback window by key upsert, or replace it in lifetime mode.
 
     ``stored`` holds each table as loaded before (a table without a stored
-    version starts empty). A source that fails is reported with NULL counts;
-    the others still load.
+    version starts empty). With ``tables_root`` the stored tables are the
+    current versions under ``<tables_root>/<name>`` and each result is written
+    as a new version and switched to; rerunning the same window yields the
+    same rows. A source that fails is reported with NULL counts; the others
+    still load.
     """
     from tidemark.plans.quality import business_date
     if mode not in ("lookback", "lifetime"):
@@ -193,6 +215,8 @@ def run_platform_loads(spark: SparkSession, raw: Mapping[str, DataFrame], mode:
         try:
             landed_all = land(raw[name])
             before = (stored or {}).get(name)
+            if before is None and tables_root:
+                before = store.read_current(spark, f"{tables_root.rstrip('/')}/{name}")
             if before is None:
                 before = landed_all.limit(0)
             if mode == "lifetime":
@@ -201,9 +225,49 @@ def run_platform_loads(spark: SparkSession, raw: Mapping[str, DataFrame], mode:
                 batch = raw[name].filter(business_date(name).between(F.lit(lo), F.lit(hi)))
                 batch_rows = batch.count()
                 after = upsert_by_key(before, land(batch), keys)
-            rows.append((name, before.count(), batch_rows, after.count()))
+            n_before = before.count()
+            if tables_root:
+                path = store.write_version(after.select(*landed_all.columns),
+                                           f"{tables_root.rstrip('/')}/{name}")
+                n_after = spark.read.parquet(path).count()
+            else:
+                n_after = after.count()
+            rows.append((name, n_before, batch_rows, n_after))
         except Exception as exc:  # one failing source does not stop the others
             log.error("load of %s failed: %s", name, exc)
             rows.append((name, None, None, None))
     return spark.createDataFrame(
         rows, "table_name string, rows_before bigint, batch_rows bigint, rows_after bigint")
+
+
+# ---------------------------------------------------------------- table maintenance
+
+def write_deduplicated_ads(ads_raw: DataFrame, table_root: str) -> str:
+    """Write the keyword extract with only its newest extraction per key, as a new version."""
+    from tidemark.plans.quality import deduplicated_ads
+    return store.write_version(deduplicated_ads(ads_raw), table_root)
+
+
+def upsert_posts_daily_metrics(spark: SparkSession, table_root: str, posts_landed: DataFrame) -> str:
+    """Upsert the daily post metrics of a fetch into the stored table by (date, username)."""
+    from tidemark.plans.marketing import posts_daily_metrics
+    return upsert_table(spark, table_root, posts_daily_metrics(posts_landed),
+                        ["created_date", "username"])
+
+
+def upsert_social_insights(spark: SparkSession, table_root: str, social_raw: DataFrame) -> str:
+    """Upsert a delivery of flattened social insights into the stored table by key."""
+    return upsert_table(spark, table_root, landing.land_social_ad_insights(social_raw),
+                        ["date", "ad_account_id", "ad_id"])
+
+
+def enrich_stored_dim_user(spark: SparkSession, table_root: str, ip_lookups: DataFrame) -> str:
+    """Fill blank countries of the stored user dimension and publish it as a new version."""
+    dim = store.read_current(spark, table_root)
+    if dim is None:
+        raise FileNotFoundError(f"no user dimension under {table_root}")
+    filled = applogs.enrich_user_country(dim, ip_lookups)
+    out = dim.drop("registration_country_code", "registration_country_name").join(
+        filled.select("user_id", "registration_country_code", "registration_country_name"),
+        "user_id").select(*dim.columns)
+    return store.write_version(out, table_root)

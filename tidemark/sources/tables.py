@@ -8,6 +8,7 @@ is empty, a column is all null, or a later file carries extra columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, L, I, D, TS, DT = (T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(),
@@ -78,9 +79,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Extracts whose later deliveries may carry new metric columns (added, not rejected).
+WIDENING = {"install_reports"}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table under ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one raw table under ``root`` with its declared schema.
+
+    For tables that may widen, columns outside the declared schema are kept
+    (merged across files, cast to double) after the declared ones.
+    """
+    path = table_path(root, name)
+    if name not in WIDENING:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    merged = spark.read.option("mergeSchema", "true").parquet(path)
+    declared = SCHEMAS[name]
+    known = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in merged.columns
+             else F.lit(None).cast(f.dataType).alias(f.name) for f in declared.fields]
+    extra = [F.col(c).cast("double").alias(c) for c in merged.columns if c not in declared.names]
+    return merged.select(*known, *extra)
 
 
 def read_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
