@@ -484,4 +484,30 @@ def activity_stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
             raise RuntimeError("spark.checkpoint.dir must name a shared folder for stream state")
         import tempfile
         base = tempfile.mkdtemp(prefix="tidemark-stream-")
-    return run(spark, root, f"{base.rstrip('/')}/activity-stream-{uuid.uuid4().hex}")
+    source = Warehouse.open(spark, root).raw_root
+    return run(spark, source, f"{base.rstrip('/')}/activity-stream-{uuid.uuid4().hex}")
+
+
+# ---------------------------------------------------------------- further reports
+def search_country_device_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return marketing.search_country_device_breakdown(_w(spark, root).search, YEAR)
+
+
+def web_metric_query(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.metric_query(_w(spark, root).web, ["sessions", "users", "bounce_rate"],
+                                ["session_source"], YEAR)
+
+
+def organic_metric_trend(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.metric_query(metrics.search_totals_view(_w(spark, root).search),
+                                ["organic_clicks", "avg_position"], ["date_day"], YEAR)
+
+
+def cohort_retention_monthly_paid(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return cohorts.cohort_retention_matrix(_base(w), w.user_daily_activity, w.topups,
+                                           "month", "paid", 12, 1)
+
+
+def ads_device_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return marketing.ads_breakdown(_w(spark, root).ads, YEAR, "device", 20)

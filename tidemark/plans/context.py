@@ -29,8 +29,13 @@ class Warehouse:
         run = store.current_version_path(spark, root)
         return PublishedWarehouse(spark, root, run) if run else Warehouse(spark, root)
 
+    @property
+    def raw_root(self) -> str:
+        """The folder holding the raw tables this warehouse is built from."""
+        return self.root
+
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return read_table(self.spark, self.raw_root, name)
 
     # landed extracts
     @cached_property
@@ -122,10 +127,11 @@ class PublishedWarehouse(Warehouse):
         from tidemark.plans.publish import read_table as read_published
         return read_published(self.spark, self.run_path, name)
 
-    def raw(self, name: str) -> DataFrame:
+    @property
+    def raw_root(self) -> str:
         from tidemark.plans.publish import SOURCE
         from tidemark.sources import store
-        return read_table(self.spark, store.read_text(self.spark, f"{self.run_path}/{SOURCE}"), name)
+        return store.read_text(self.spark, f"{self.run_path}/{SOURCE}")
 
     ads = cached_property(lambda self: self._t("ads_keyword_daily"))
     social = cached_property(lambda self: self._t("social_ad_insights"))

@@ -225,6 +225,21 @@ def search_kpis_top_queries(search: DataFrame, rng: DateRange = YEAR_2024,
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def search_country_device_breakdown(search: DataFrame, rng: DateRange = YEAR_2024) -> DataFrame:
+    """Organic clicks, impressions, CTR and mean position by country and by device."""
+    rows = search.filter(in_range("date_day", rng))
+    parts = []
+    for dimension, dataset in (("country", "date_country"), ("device", "date_device")):
+        g = rows.filter(F.col("dataset") == dataset).groupBy(
+            F.col(dimension).alias("value")).agg(
+            F.sum("clicks").cast("bigint").alias("clicks"),
+            F.sum("impressions").cast("bigint").alias("impressions"),
+            F.avg("position").alias("avg_position"))
+        parts.append(g.select(F.lit(dimension).alias("dimension"), "value", "clicks", "impressions",
+                              pct("clicks", "impressions").alias("ctr"), "avg_position"))
+    return parts[0].unionByName(parts[1])
+
+
 # ---------------------------------------------------------------- posts
 
 POST_COUNTS = ["likes", "retweets", "replies", "quotes", "bookmarks"]

@@ -175,6 +175,11 @@ def metric_daily_trend(view: DataFrame, metrics: Sequence[str], date_range: Date
     return metric_query(view, metrics, ["date_day", *dims], date_range, None, registry)
 
 
+def search_totals_view(search: DataFrame) -> DataFrame:
+    """The view of the organic search metrics: the daily totals rows of the landed extract."""
+    return search.filter(F.col("dataset") == "daily_totals")
+
+
 def previous_period(current: DateRange) -> tuple[dt.date, dt.date]:
     """The same number of days ending the day before the current range."""
     start = current[0] if isinstance(current[0], dt.date) else dt.date.fromisoformat(current[0])
