@@ -24,8 +24,13 @@ class Warehouse:
 
     @staticmethod
     def open(spark: SparkSession, root: str) -> "Warehouse":
-        """A published warehouse if ``root`` holds one, else the raw tables under ``root``."""
+        """A published warehouse if ``root`` holds one, else the raw tables under ``root``.
+
+        Business time is UTC: the session time zone is pinned so that dates of
+        timestamps do not depend on where the driver runs.
+        """
         from tidemark.sources import store
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         run = store.current_version_path(spark, root)
         return PublishedWarehouse(spark, root, run) if run else Warehouse(spark, root)
 
