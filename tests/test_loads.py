@@ -169,3 +169,54 @@ def test_install_reports_accept_new_event_columns(spark, sf0001, workdir):
     assert "af_subscribe_event_counter" in both.columns
     landed = landing.land_install_reports(both)
     assert "af_subscribe_event_counter" in landed.columns
+
+
+def test_load_windows_and_comparison_periods():
+    from tidemark.plans.metrics import comparison_period, previous_period
+    d = dt.date
+    assert etl.load_window("2024-12-31", 7) == (d(2024, 12, 24), d(2024, 12, 30))
+    assert etl.load_window("2024-12-31", lifetime=True, lifetime_start="2024-01-01") == \
+        (d(2024, 1, 1), d(2024, 12, 30))
+    assert etl.load_window("2024-12-31", start="2024-03-01", end="2024-03-31") == \
+        (d(2024, 3, 1), d(2024, 3, 31))
+    assert previous_period(("2024-12-02", "2024-12-31")) == (d(2024, 11, 2), d(2024, 12, 1))
+    assert comparison_period(("2024-12-01", "2024-12-31"), "wow") == (d(2024, 11, 24), d(2024, 12, 24))
+    assert comparison_period(("2024-12-01", "2024-12-31"), "yoy") == (d(2023, 12, 2), d(2024, 1, 1))
+    assert comparison_period(("2024-12-01", "2024-12-31"), "none") is None
+
+
+def test_nested_flattening(spark):
+    from tidemark.operators.nested import flatten_struct, spread_keys
+    df = spark.createDataFrame(
+        [((1, ("Brand", "ENABLED")), (12, None))],
+        "campaign struct<id:int, meta:struct<name:string, status:string>>, "
+        "metrics struct<clicks:int, cost_micros:bigint>")
+    flat = flatten_struct(df)
+    assert flat.columns == ["campaign_id", "campaign_meta_name", "campaign_meta_status",
+                            "metrics_clicks", "metrics_cost_micros"]
+    assert tuple(flat.first()) == (1, "Brand", "ENABLED", 12, None)
+    rows = spark.createDataFrame([(["2024-01-01", "vps"], 3, None, 0.5, 4.0)],
+                                 "keys array<string>, clicks int, impressions int, ctr double, position double")
+    out = spread_keys(rows, ["date", "query"], "date_query").first()
+    assert (out.dataset, out.date, out.query, out.clicks, out.impressions) == \
+        ("date_query", "2024-01-01", "vps", 3, 0)
+
+
+def test_any_date_and_packages(spark):
+    from tidemark.functions.parse import parse_any_date
+    from tidemark.sources.tables import points_packages
+    df = spark.createDataFrame([("20240509",), ("2024-05-09",), ("2024-05-09T10:00:00Z",), ("bad",)], "v string")
+    got = [r[0] for r in df.select(parse_any_date("v")).collect()]
+    assert got == [dt.date(2024, 5, 9)] * 3 + [None]
+    pk = {r.package_code: r.points_amount for r in points_packages(spark).collect()}
+    assert pk == {"SGD50": 7200, "SGD100": 14400, "SGD200": 28800, "SGD500": 72000}
+
+
+def test_quality_gate_agrees_with_its_checks(spark, sf0001):
+    from tidemark import jobs
+    gate = {r.check: r for r in jobs.quality_gate(spark, sf0001).collect()}
+    keys = jobs.key_uniqueness_check(spark, sf0001).collect()
+    assert gate["key_uniqueness"].total == len(keys)
+    assert gate["key_uniqueness"].failed == sum(r.status == "fail" for r in keys)
+    worst = max(("PASS", "WARN", "FAIL").index(g.status) for n, g in gate.items() if n != "overall")
+    assert gate["overall"].status == ("PASS", "WARN", "FAIL")[worst]

@@ -81,3 +81,10 @@ def iso_utc_date(c) -> Column:
                     F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS")),
                     F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss")))
     return F.to_date(ts)
+
+
+def parse_any_date(c) -> Column:
+    """Date from 'yyyyMMdd', ISO 'yyyy-MM-dd...' text or a date/timestamp value."""
+    t = F.trim(col(c).cast("string"))
+    return F.coalesce(F.to_date(F.try_to_timestamp(t, F.lit("yyyyMMdd"))),
+                      F.to_date(F.try_to_timestamp(F.substring(t, 1, 10), F.lit("yyyy-MM-dd"))))

@@ -511,3 +511,36 @@ def cohort_retention_monthly_paid(spark: SparkSession, root: str) -> DataFrame:
 
 def ads_device_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return marketing.ads_breakdown(_w(spark, root).ads, YEAR, "device", 20)
+
+
+
+def ad_campaign_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return landing.dim_ad_campaigns(_w(spark, root).ads)
+
+
+def install_daily_events(spark: SparkSession, root: str) -> DataFrame:
+    return marketing.install_daily_events(_w(spark, root).installs, YEAR)
+
+
+def new_vs_returning(spark: SparkSession, root: str) -> DataFrame:
+    return web.new_vs_returning(_w(spark, root).web, YEAR)
+
+
+def peak_days(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return app_reports.peak_days(w.dim_user, w.topups, w.web, YEAR)
+
+
+def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import quality
+    return quality.quality_gate(_raw(_w(spark, root)), "2025-01-02", 0.01)
+
+
+def source_age_levels(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import quality
+    return quality.source_age_levels(_raw(_w(spark, root)), "2025-01-02")
+
+
+def table_has_data(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.sources.tables import tables_with_data
+    return tables_with_data(spark, Warehouse.open(spark, root).raw_root)

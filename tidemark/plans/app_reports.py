@@ -480,3 +480,21 @@ def report_recommendations(dim_user: DataFrame, activity: DataFrame, topups: Dat
                               F.coalesce(fired, F.lit(False)).alias("fired")))
     return (row.select(F.explode(F.array(*items)).alias("r")).select("r.*")
             .filter("fired").drop("fired"))
+
+
+
+def peak_days(dim_user: DataFrame, topups: DataFrame, web: DataFrame,
+              rng: DateRange = YEAR_2024) -> DataFrame:
+    """The day with the highest top-up revenue, sign-ups and web sessions (earliest on ties)."""
+    series = {
+        "revenue": topups_in(topups, rng).groupBy(F.col("pay_date").alias("day")).agg(
+            F.sum("cash_amount_sgd").cast("double").alias("value")),
+        "signups": registered_in(dim_user, rng).groupBy(F.col("reg_date").alias("day")).agg(
+            F.count(F.lit(1)).cast("double").alias("value")),
+        "sessions": web.filter(in_range("date_day", rng)).groupBy(F.col("date_day").alias("day")).agg(
+            F.coalesce(F.sum("sessions"), F.lit(0)).cast("double").alias("value")),
+    }
+    parts = [df.orderBy(F.desc("value"), F.asc("day")).limit(1).select(
+        F.lit(metric).alias("metric"), F.col("day").alias("peak_day"), "value")
+        for metric, df in series.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -187,6 +187,19 @@ LANDERS = {
 }
 
 
+def load_window(run_date: dt.date | str, days: int | None = 7, start: dt.date | str | None = None,
+                end: dt.date | str | None = None, lifetime: bool = False,
+                lifetime_start: dt.date | str = "2020-01-01") -> tuple[dt.date, dt.date]:
+    """Extract window: lifetime, an explicit range, or ``days`` ending the day before the run."""
+    as_date = lambda v: v if isinstance(v, dt.date) else dt.date.fromisoformat(v)
+    yesterday = as_date(run_date) - dt.timedelta(days=1)
+    if lifetime:
+        return as_date(lifetime_start), yesterday
+    if start is not None or end is not None:
+        return as_date(start or lifetime_start), as_date(end) if end is not None else yesterday
+    return lookback_window(run_date, days or 7)
+
+
 def lookback_window(run_date: dt.date | str, days: int = 7) -> tuple[dt.date, dt.date]:
     """The ``days`` days ending the day before ``run_date``."""
     d = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(run_date)

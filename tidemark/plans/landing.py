@@ -137,3 +137,25 @@ def land_posts(raw: DataFrame) -> DataFrame:
         iso_utc_date("created_at").alias("created_date"),
         "impressions", "likes", "retweets", "replies", "quotes", "bookmarks", "lang",
     )
+
+
+# ---------------------------------------------------------------- dimension views
+
+def dimension_view(landed: DataFrame, key: list[str], attrs: list[str], date_col: str) -> DataFrame:
+    """One descriptive row per key, taken from the key's most recent date."""
+    return latest_per_key(landed, key, [date_col, *attrs], keep=attrs).select(*key, *attrs)
+
+
+def dim_ad_campaigns(ads: DataFrame) -> DataFrame:
+    return dimension_view(ads, ["campaign_id"], ["campaign_name", "campaign_type", "campaign_status"],
+                          "date_day")
+
+
+def dim_ad_keywords(ads: DataFrame) -> DataFrame:
+    return dimension_view(ads, ["ad_group_id", "keyword_id"], ["keyword_text", "keyword_match_type"],
+                          "date_day")
+
+
+def dim_social_ads(social: DataFrame) -> DataFrame:
+    return dimension_view(social, ["ad_id"], ["ad_name", "adset_id", "campaign_id", "campaign_name"],
+                          "date")

@@ -199,6 +199,19 @@ def mobile_install_funnel(installs: DataFrame, rng: DateRange = YEAR_2024) -> Da
                       pct("installs", "all_installs").alias("install_share_pct"))
 
 
+def install_daily_events(installs: DataFrame, rng: DateRange = YEAR_2024) -> DataFrame:
+    """Per day and platform: installs, sign-ups, purchase events and revenue.
+
+    Purchase events stay NULL on days before the event was tracked at all.
+    """
+    z = lambda c: F.coalesce(F.col(c), F.lit(0.0))
+    return (installs.filter(in_range("date", rng)).groupBy("date", "platform").agg(
+        F.sum(z("installs")).alias("installs"),
+        F.sum(z("user_sign_up_unique_users")).alias("signups"),
+        F.sum("af_purchase_event_counter").alias("purchase_events"),
+        F.sum(z("total_revenue")).alias("revenue")))
+
+
 # ---------------------------------------------------------------- organic search
 
 def search_kpis_top_queries(search: DataFrame, rng: DateRange = YEAR_2024,

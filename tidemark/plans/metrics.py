@@ -175,6 +175,29 @@ def metric_daily_trend(view: DataFrame, metrics: Sequence[str], date_range: Date
     return metric_query(view, metrics, ["date_day", *dims], date_range, None, registry)
 
 
+COMPARISONS = {"wow": 7, "mom": 30, "yoy": 365}
+PRESET_DAYS = (7, 14, 30, 60, 90, 180, 365)
+
+
+def comparison_period(current: DateRange, mode: str = "previous") -> tuple[dt.date, dt.date] | None:
+    """The range compared with ``current``: the previous equal-length period, the same
+    range shifted by 7 (wow), 30 (mom) or 365 (yoy) days, or None."""
+    if mode == "none":
+        return None
+    if mode == "previous":
+        return previous_period(current)
+    if mode not in COMPARISONS:
+        raise ValueError(f"mode must be previous, none or one of {sorted(COMPARISONS)}")
+    start, end = (v if isinstance(v, dt.date) else dt.date.fromisoformat(v) for v in current)
+    shift = dt.timedelta(days=COMPARISONS[mode])
+    return start - shift, end - shift
+
+
+def preset_range(days: int, today: dt.date) -> tuple[dt.date, dt.date]:
+    """'Last N days' ending today: N + 1 calendar dates, as the dashboards count them."""
+    return today - dt.timedelta(days=days), today
+
+
 def search_totals_view(search: DataFrame) -> DataFrame:
     """The view of the organic search metrics: the daily totals rows of the landed extract."""
     return search.filter(F.col("dataset") == "daily_totals")

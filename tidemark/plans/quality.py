@@ -168,3 +168,57 @@ def deduplicated_ads(ads_raw: DataFrame) -> DataFrame:
     return latest_per_key(ads_raw, landing.ADS_KEY,
                           ["extracted_at", "conversions", "conversions_value"]).select(
         *ads_raw.columns)
+
+
+# Source age levels of the executive view: (level, largest age in days).
+AGE_LEVELS = [("ok", 2), ("warning", 5)]
+DASHBOARD_SOURCES = {"web_traffic": "Web analytics", "search_performance": "Search console",
+                     "ads_keyword_daily": "Search ads", "social_ad_insights": "Social ads"}
+
+
+def source_age_levels(tables: Mapping[str, DataFrame], as_of: dt.date | str = "2025-01-02") -> DataFrame:
+    """Days since each dashboard source's newest date: ok, warning, error or no_data."""
+    as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+    parts = []
+    for name, label in DASHBOARD_SOURCES.items():
+        parts.append(tables[name].agg(F.max(business_date(name)).alias("newest_date")).select(
+            F.lit(label).alias("source"), F.lit(name).alias("table_name"), "newest_date"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    age = F.datediff(F.lit(as_of), F.col("newest_date"))
+    level = F.when(F.col("newest_date").isNull(), "no_data")
+    for name, days in AGE_LEVELS:
+        level = level.when(age <= days, name)
+    return out.select("source", "table_name", "newest_date", age.cast("int").alias("age_days"),
+                      level.otherwise("error").alias("level"))
+
+
+def quality_gate(tables: Mapping[str, DataFrame], as_of: dt.date | str = "2025-01-02",
+                 threshold: float = 0.01) -> DataFrame:
+    """Pass / warn / fail counts per check and one overall row with a summary line."""
+    findings = (freshness_check(tables, as_of).select(F.lit("freshness").alias("check"), "status")
+                .unionByName(key_uniqueness_check(tables).select(F.lit("key_uniqueness").alias("check"),
+                                                                 "status"))
+                .unionByName(null_rate_check(tables, threshold).select(F.lit("null_rate").alias("check"),
+                                                                       "status")))
+    sev = (F.when(F.col("status") == "fail", 2).when(F.col("status").isin("warn", "no_data"), 1)
+           .otherwise(0))
+    per = findings.groupBy("check").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(F.col("status") == "pass").alias("passed"),
+        F.count_if(F.col("status").isin("warn", "no_data")).alias("warned"),
+        F.count_if(F.col("status") == "fail").alias("failed"), F.max(sev).alias("sev"))
+    label = lambda c: F.when(c == 2, "FAIL").when(c == 1, "WARN").otherwise("PASS")
+    checks = per.select("check", "total", "passed", "warned", "failed", label(F.col("sev")).alias("status"),
+                        F.format_string("%s: %d of %d passed", F.col("check"), F.col("passed"),
+                                        F.col("total")).alias("summary"))
+    overall = per.agg(
+        F.sum("total").alias("total"), F.sum("passed").alias("passed"),
+        F.sum("warned").alias("warned"), F.sum("failed").alias("failed"), F.max("sev").alias("sev"))
+    overall = overall.select(
+        F.lit("overall").alias("check"), "total", "passed", "warned", "failed",
+        label(F.col("sev")).alias("status"),
+        F.format_string("%s: %d checks, %d passed, %d warnings, %d failures",
+                        label(F.col("sev")), F.col("total"), F.col("passed"), F.col("warned"),
+                        F.col("failed")).alias("summary"))
+    return checks.unionByName(overall)

@@ -225,3 +225,17 @@ def engagement_rolling_means(web: DataFrame) -> DataFrame:
     w = lambda n: Window.orderBy("date_day").rowsBetween(-(n - 1), Window.currentRow)
     return days.select("date_day", "sessions", F.avg("sessions").over(w(7)).alias("rolling_7"),
                        F.avg("sessions").over(w(14)).alias("rolling_14"))
+
+
+def new_vs_returning(web: DataFrame, rng: DateRange = YEAR_2024) -> DataFrame:
+    """New versus returning users (total minus new) with their share of all users."""
+    row = web.filter(in_range("date_day", rng)).agg(
+        F.coalesce(F.sum("new_users"), F.lit(0)).alias("new"),
+        F.coalesce(F.sum("total_users"), F.lit(0)).alias("total"))
+    out = row.select(F.explode(F.array(
+        F.struct(F.lit("new").alias("user_type"), F.col("new").alias("users"), "total"),
+        F.struct(F.lit("returning").alias("user_type"), F.greatest(F.col("total") - F.col("new"),
+                                                                   F.lit(0)).alias("users"), "total"))
+    ).alias("r")).select("r.*")
+    return out.select("user_type", F.col("users").cast("bigint").alias("users"),
+                      pct("users", "total").alias("share_pct"))

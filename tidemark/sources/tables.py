@@ -102,3 +102,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in (names or SCHEMAS)}
+
+
+# Points packages sold: code, cash in SGD, points credited (144 points per SGD).
+POINTS_PACKAGES = [("SGD50", 50, 7200), ("SGD100", 100, 14400), ("SGD200", 200, 28800),
+                   ("SGD500", 500, 72000)]
+
+
+def points_packages(spark: SparkSession) -> DataFrame:
+    """The reference table of points packages."""
+    rows = [(code, cash, pts) for code, cash, pts in POINTS_PACKAGES]
+    df = spark.createDataFrame(rows, "package_code string, cash_amount_sgd int, points_amount bigint")
+    return df.select("package_code", F.col("cash_amount_sgd").cast("decimal(12,2)").alias("cash_amount_sgd"),
+                     "points_amount", F.lit(144).cast("decimal(12,2)").alias("points_per_sgd"))
+
+
+def tables_with_data(spark: SparkSession, root: str, names=None) -> DataFrame:
+    """For each table: does it exist under ``root`` and hold at least one row."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    rows = []
+    for name in names or SCHEMAS:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        exists = bool(path.getFileSystem(conf).exists(path))
+        has_rows = exists and bool(read_table(spark, root, name).limit(1).count())
+        rows.append((name, exists, has_rows))
+    return spark.createDataFrame(rows, "table_name string, table_exists boolean, has_data boolean")
