@@ -124,3 +124,38 @@ def test_geo_clusters_cover_countries(spark, sf001):
     assert {r.country for r in out} == countries
     for r in out:
         assert 1 <= len(r.top_countries.split(", ")) <= 3
+
+
+def test_install_country_day_pivot_matches_python(spark, sf001):
+    rows = [r for r in Warehouse(spark, sf001).installs.collect() if r.date.year == 2024]
+    totals = defaultdict(float)
+    daily = defaultdict(float)
+    for r in rows:
+        totals[r.country] += r.installs or 0.0
+        daily[(r.date, r.country)] += r.installs or 0.0
+    top = [c for c, _ in sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[:15]]
+    out = jobs.install_country_day_pivot(spark, sf001)
+    assert out.columns == ["date", *top]
+    for row in out.collect():
+        for c in top:
+            assert math.isclose(row[c], daily.get((row.date, c), 0.0), abs_tol=1e-9)
+
+
+def test_persona_profiles_scaled_between_zero_and_one(spark, sf001):
+    out = jobs.traffic_persona_profiles(spark, sf001).collect()
+    assert out and sum(r.sources for r in out) == jobs.traffic_behavior_clusters(spark, sf001).count()
+    for r in out:
+        for c in ("sessions_scaled", "bounce_rate_scaled", "new_user_ratio_scaled"):
+            assert 0.0 <= r[c] <= 1.0
+
+
+def test_social_campaign_metadata(spark):
+    from tidemark.plans.landing import land_social_campaign_metadata
+    # Campaign settings made up for the test.
+    df = spark.createDataFrame(
+        [("c1", "Launch", "ACTIVE", "APP_INSTALLS", "2500", None, ((["SG", "MY"],),))],
+        "campaign_id string, campaign_name string, status string, objective string, "
+        "daily_budget string, lifetime_budget string, "
+        "targeting struct<geo_locations:struct<countries:array<string>>>")
+    r = land_social_campaign_metadata(df).first()
+    assert (r.daily_budget, r.lifetime_budget, r.target_countries) == (25.0, None, "SG,MY")

@@ -544,3 +544,13 @@ def source_age_levels(spark: SparkSession, root: str) -> DataFrame:
 def table_has_data(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.sources.tables import tables_with_data
     return tables_with_data(spark, Warehouse.open(spark, root).raw_root)
+
+
+
+def traffic_persona_profiles(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import ml
+    return ml.traffic_persona_profiles(_w(spark, root).web)
+
+
+def install_country_day_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return marketing.install_country_day_pivot(_w(spark, root).installs, YEAR)

@@ -159,3 +159,16 @@ def dim_ad_keywords(ads: DataFrame) -> DataFrame:
 def dim_social_ads(social: DataFrame) -> DataFrame:
     return dimension_view(social, ["ad_id"], ["ad_name", "adset_id", "campaign_id", "campaign_name"],
                           "date")
+
+
+def land_social_campaign_metadata(raw: DataFrame) -> DataFrame:
+    """Social campaign settings: budgets from cents to currency, target countries as one text.
+
+    Expects ``daily_budget`` / ``lifetime_budget`` in cents and a nested
+    ``targeting.geo_locations.countries`` array, as the ads API returns them.
+    """
+    return raw.select(
+        "campaign_id", "campaign_name", "status", "objective",
+        (F.col("daily_budget").cast("double") / 100.0).alias("daily_budget"),
+        (F.col("lifetime_budget").cast("double") / 100.0).alias("lifetime_budget"),
+        F.array_join(F.col("targeting.geo_locations.countries"), ",").alias("target_countries"))

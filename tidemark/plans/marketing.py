@@ -212,6 +212,20 @@ def install_daily_events(installs: DataFrame, rng: DateRange = YEAR_2024) -> Dat
         F.sum(z("total_revenue")).alias("revenue")))
 
 
+def install_country_day_pivot(installs: DataFrame, rng: DateRange = YEAR_2024, k: int = 15) -> DataFrame:
+    """Daily installs with one column per country, for the k countries with most installs.
+
+    The pivot values are the top-k countries found first (a bounded list), so
+    the pivot never widens with the data.
+    """
+    rows = installs.filter(in_range("date", rng))
+    per_country = rows.groupBy("country").agg(F.sum(F.coalesce("installs", F.lit(0.0))).alias("n"))
+    top = [r[0] for r in per_country.orderBy(F.desc("n"), F.asc("country")).limit(k).collect()]
+    daily = rows.filter(F.col("country").isin(top)).groupBy("date").pivot("country", top).agg(
+        F.sum(F.coalesce("installs", F.lit(0.0))))
+    return daily.fillna(0.0, subset=top).orderBy("date")
+
+
 # ---------------------------------------------------------------- organic search
 
 def search_kpis_top_queries(search: DataFrame, rng: DateRange = YEAR_2024,
