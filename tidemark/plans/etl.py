@@ -10,11 +10,11 @@ import datetime as dt
 import logging
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.keys import upsert_by_key
+from tidemark.operators.lineage import reuse
 from tidemark.plans import applogs, landing, marts
 from tidemark.sources import store
 
@@ -41,10 +41,8 @@ def build_app_log_tables(raw: Mapping[str, DataFrame], epoch: int = 0,
     topups = applogs.load_payment_topups(raw["app_payments"], epoch)
     ledger = applogs.load_points_ledger(raw["app_payments"], raw["point_moves"],
                                         raw["bonus_redeems"], epoch)
-    shared = [dim, activity, topups, ledger]
     if persist:
-        for df in shared:
-            df.persist(StorageLevel.MEMORY_AND_DISK)
+        dim, activity, topups, ledger = (reuse(df) for df in (dim, activity, topups, ledger))
     quarantine = applogs.ledger_quarantine(raw["app_payments"], raw["point_moves"],
                                            raw["bonus_redeems"])
     state = applogs.refresh_user_account_state(dim, activity, ledger)
