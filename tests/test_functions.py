@@ -72,8 +72,8 @@ def test_intent_rules(spark):
         "aws vs azure": "Commercial Investigation",
         "what is a vps": "Informational",
         "cloud server tutorial": "Informational",
-        "hostcloudly login": "Navigational",
-        "hostcloudly": "Navigational",
+        "acmecloud login": "Navigational",
+        "acmecloud": "Navigational",
         "vps near me": "Local",
         "data center in jakarta city": "Local",
         "cloud server singapore": "Informational",

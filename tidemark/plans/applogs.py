@@ -16,7 +16,7 @@ from tidemark.functions.parse import (POINTS_PER_SGD, blank_to_null, package_cod
                                       parse_amount_sgd, parse_int, parse_ts)
 from tidemark.operators.keys import latest_per_key
 
-# Required columns of each export (the input contract of the loads).
+# Required columns of each export: a load stops if any is missing.
 REQUIRED_COLUMNS = {
     "app_users": ["user_id", "created_date", "registration_ip", "source_file", "source_row"],
     "app_activity": ["user_id", "created_date", "type", "title", "source_file", "source_row"],
