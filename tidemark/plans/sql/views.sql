@@ -285,7 +285,7 @@ UNION ALL SELECT 'app_payments', CAST(COALESCE(TRY_STRPTIME(TRIM(created_date),
 UNION ALL SELECT 'point_moves', CAST(COALESCE(TRY_STRPTIME(TRIM(created_date), '%Y-%m-%d %H:%M:%S'), TRY_STRPTIME(TRIM(created_date), '%Y-%m-%d')) AS DATE) FROM point_moves
 UNION ALL SELECT 'bonus_redeems', CAST(COALESCE(TRY_STRPTIME(TRIM(CASE WHEN file_kind = 'promocode' THEN activated_date ELSE created_date END), '%Y-%m-%d %H:%M:%S'),
                                                 TRY_STRPTIME(TRIM(CASE WHEN file_kind = 'promocode' THEN activated_date ELSE created_date END), '%Y-%m-%d')) AS DATE) FROM bonus_redeems
-UNION ALL SELECT 'ip_lookups', CAST(looked_up_at AS DATE) FROM ip_lookups
+UNION ALL SELECT 'ip_lookups', CAST(timezone('UTC', looked_up_at) AS DATE) FROM ip_lookups
 UNION ALL SELECT 'ads_keyword_daily', CAST(TRY_STRPTIME(date, '%Y-%m-%d') AS DATE) FROM ads_keyword_daily
 UNION ALL SELECT 'social_ad_insights', date FROM social_ad_insights
 UNION ALL SELECT 'search_performance', CAST(TRY_STRPTIME(date, '%Y-%m-%d') AS DATE) FROM search_performance
