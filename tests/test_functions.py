@@ -85,3 +85,37 @@ def test_intent_rules(spark):
     }
     got = _one_col(spark, list(cases), intent_of)
     assert dict(zip(cases, got)) == cases
+
+
+def test_parsers_against_python_on_random_text(spark):
+    import random
+    import re
+    from decimal import Decimal, InvalidOperation
+
+    # Random text made up for the test: digits, signs, dots, commas, letters, spaces.
+    rng = random.Random(7)
+    alphabet = "0123456789+-.,eE SGDsgd"
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(400)]
+    values += ["12", "-7.9", " 3. ", ".25", "SGD12.345", "sgd 1,000", "--1", "1e5"]
+    decimal_text = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
+
+    def py_int(v):
+        t = v.strip(" ")
+        if not decimal_text.fullmatch(t):
+            return None
+        return int(Decimal(t))
+
+    def py_amount(v):
+        t = v.strip(" ").upper().replace("SGD", "").strip(" ")
+        if not decimal_text.fullmatch(t):
+            return None
+        try:
+            return Decimal(t).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+        except InvalidOperation:
+            return None
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = df.select("v", parse_int("v").alias("i"), parse_amount_sgd("v").alias("a")).collect()
+    for r in got:
+        assert r.i == py_int(r.v), r.v
+        assert r.a == py_amount(r.v), r.v
