@@ -1,4 +1,8 @@
-"""Entry points: one function per job, taking a SparkSession and the folder of raw tables.
+"""Entry points: one function per job, taking a SparkSession and a folder.
+
+The folder holds either the raw tables (one ``<table>.parquet`` each) or a
+warehouse published by ``tidemark.plans.publish``; ``Warehouse.open`` tells
+them apart.
 
 Each returns the job's result as a lazy DataFrame with the documented columns
 and default parameters; the functions in ``tidemark.plans`` take DataFrames and
@@ -10,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import (app_reports, applogs, changes, cohorts, executive, intent, landing,
-                            marketing, marts, metrics, web)
+                            marketing, metrics, web)
 from tidemark.plans.context import Warehouse
 
 YEAR = ("2024-01-01", "2024-12-31")
