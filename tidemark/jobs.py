@@ -447,7 +447,8 @@ def run_app_log_etl(spark: SparkSession, root: str) -> DataFrame:
     """Dry run of the app-log warehouse build: every table's row count, nothing written."""
     from tidemark.plans import etl
     from tidemark.sources.tables import read_tables
-    return etl.run_app_log_etl(spark, read_tables(spark, root), dry_run=True)
+    return etl.run_app_log_etl(spark, read_tables(spark, Warehouse.open(spark, root).raw_root),
+                               dry_run=True)
 
 
 # ---------------------------------------------------------------- machine learning
