@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC business time, adaptive execution (runtime
-# partition coalescing, skew-join splitting, broadcast switching from measured
-# sizes) and Arrow for the few pandas-backed steps.
+# partition coalescing towards 128 MB shuffle partitions, skew-join splitting,
+# broadcast switching from measured sizes) and Arrow for pandas conversions.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
