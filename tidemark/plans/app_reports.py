@@ -414,15 +414,19 @@ def platform_weekly_change(weekly: DataFrame) -> DataFrame:
 
 
 def approx_daily_active_users(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct active users per day and per month (HyperLogLog++)."""
-    user = F.trim("user_id")
-    day = activity.groupBy(F.to_date("event_ts").alias("period_start")).agg(
-        F.approx_count_distinct(user, rsd).alias("approx_users")).select(
-        F.lit("day").alias("grain"), "period_start", "approx_users")
-    month = activity.groupBy(F.trunc(F.to_date("event_ts"), "month").alias("period_start")).agg(
-        F.approx_count_distinct(user, rsd).alias("approx_users")).select(
-        F.lit("month").alias("grain"), "period_start", "approx_users")
-    return day.unionByName(month)
+    """Approximate distinct active users per day and per month (HyperLogLog++).
+
+    One scan: grouping sets by day and by month share the same input, and the
+    HyperLogLog sketches are merged map-side before the shuffle.
+    """
+    rows = activity.select(F.trim("user_id").alias("u"), F.to_date("event_ts").alias("day")) \
+        .withColumn("month", F.trunc("day", "month"))
+    g = rows.groupingSets([["day"], ["month"]], "day", "month").agg(
+        F.approx_count_distinct("u", rsd).alias("approx_users"), F.grouping_id().alias("gid"))
+    by_day = F.col("gid") == 1
+    return g.select(F.when(by_day, F.lit("day")).otherwise(F.lit("month")).alias("grain"),
+                    F.when(by_day, F.col("day")).otherwise(F.col("month")).alias("period_start"),
+                    "approx_users")
 
 
 # ---------------------------------------------------------------- recommendations
