@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -40,8 +41,4 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
     value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    jsc = spark.sparkContext._jsc
-    current = jsc.sc().getCheckpointDir()
-    return current.get() if current.isDefined() else None
+    return value or spark.sparkContext.getCheckpointDir()
