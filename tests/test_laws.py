@@ -102,3 +102,10 @@ def test_validation_counts_every_reason(spark, odd):
     v = jobs.validate_app_exports(spark, odd)
     assert v.filter(F.col("rows_failed") > F.col("rows_total")).count() == 0
     assert {r.reason for r in v.select("reason").distinct().collect()} >= {"blank_user", "bad_timestamp"}
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_every_derived_table_keeps_its_grain(spark, request, dataset):
+    rows = jobs.warehouse_grain_check(spark, request.getfixturevalue(dataset)).collect()
+    assert len(rows) == 16
+    assert [r.table_name for r in rows if r.status != "pass"] == []

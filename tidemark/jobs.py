@@ -559,3 +559,18 @@ def traffic_persona_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def install_country_day_pivot(spark: SparkSession, root: str) -> DataFrame:
     return marketing.install_country_day_pivot(_w(spark, root).installs, YEAR)
+
+
+
+def warehouse_grain_check(spark: SparkSession, root: str) -> DataFrame:
+    """Grain of every landed, loaded and mart table (built lazily or read when published)."""
+    from tidemark.plans import quality
+    w = _w(spark, root)
+    frames = {"ads_keyword_daily": w.ads, "social_ad_insights": w.social,
+              "search_performance": w.search, "web_traffic": w.web, "install_reports": w.installs,
+              "posts": w.posts, "dim_user": w.dim_user, "fact_user_activity": w.activity,
+              "fact_payment_topup": w.topups, "fact_points_ledger": w.ledger,
+              "user_account_state": w.account_state, "user_daily_activity": w.user_daily_activity,
+              "user_daily_points": w.user_daily_points, "platform_daily_overview": w.platform_daily,
+              "platform_weekly_overview": w.platform_weekly, "exec_daily_fact": w.exec_daily}
+    return quality.warehouse_grain_check(frames)

@@ -96,11 +96,13 @@ def _key_text(keys) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
 
 
-def key_uniqueness_check(tables: Mapping[str, DataFrame], samples: int = 5) -> DataFrame:
+def key_uniqueness_check(tables: Mapping[str, DataFrame], samples: int = 5,
+                         keys_by_table: Mapping[str, list[str]] | None = None) -> DataFrame:
     """Extra rows per declared key, NULL-key rows and the most repeated keys."""
+    keys_by_table = keys_by_table or KEYS
     parts = []
-    for name in TABLES:
-        keys = KEYS[name]
+    for name in keys_by_table:
+        keys = keys_by_table[name]
         per_key = tables[name].groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
         any_null = F.lit(False)
         for k in keys:
@@ -222,3 +224,30 @@ def quality_gate(tables: Mapping[str, DataFrame], as_of: dt.date | str = "2025-0
                         label(F.col("sev")), F.col("total"), F.col("passed"), F.col("warned"),
                         F.col("failed")).alias("summary"))
     return checks.unionByName(overall)
+
+
+# Declared grain of the derived warehouse tables.
+WAREHOUSE_GRAIN = {
+    "ads_keyword_daily": ["date_day", "campaign_id", "ad_group_id", "keyword_id", "device"],
+    "social_ad_insights": ["date", "ad_account_id", "ad_id"],
+    "search_performance": ["dataset", "date_day", "query", "page", "country", "device"],
+    "web_traffic": ["date_day", "session_source", "session_medium", "session_campaign_name",
+                    "landing_page", "device_category", "country"],
+    "install_reports": ["date", "country", "platform", "app_id", "media_source", "campaign"],
+    "posts": ["tweet_id"],
+    "dim_user": ["user_id"],
+    "fact_user_activity": ["activity_event_id"],
+    "fact_payment_topup": ["payment_id"],
+    "fact_points_ledger": ["ledger_entry_id"],
+    "user_account_state": ["user_id"],
+    "user_daily_activity": ["activity_date", "user_id"],
+    "user_daily_points": ["activity_date", "user_id"],
+    "platform_daily_overview": ["activity_date"],
+    "platform_weekly_overview": ["week_start_date"],
+    "exec_daily_fact": ["date_day", "channel"],
+}
+
+
+def warehouse_grain_check(frames: Mapping[str, DataFrame], samples: int = 5) -> DataFrame:
+    """Every derived table against its declared grain: extra rows and sample repeated keys."""
+    return key_uniqueness_check(frames, samples, WAREHOUSE_GRAIN)
