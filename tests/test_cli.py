@@ -9,3 +9,14 @@ def test_cli_lists_and_runs(spark, sf0001, workdir, capsys):
     out = f"{workdir}/metric_query"
     assert main(["run", "metric_query", sf0001, "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_cli_passes_parameters(spark, sf0001, workdir):
+    out = f"{workdir}/trend"
+    assert main(["run", "metric_query", sf0001, "--output", out,
+                 "--param", 'dims=["date_day", "channel"]',
+                 "--param", 'date_range=["2024-12-01", "2024-12-31"]',
+                 "--param", 'metric_names=["spend", "roas"]']) == 0
+    df = spark.read.parquet(out)
+    assert df.columns == ["date_day", "channel", "spend", "roas"]
+    assert df.agg({"date_day": "min"}).first()[0].isoformat() >= "2024-12-01"

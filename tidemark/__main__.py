@@ -1,7 +1,8 @@
 """Command line: run one job, or publish a warehouse.
 
     spark-submit tidemark/__main__.py run metric_query /data/raw --output /data/out/metric_query
-    python -m tidemark run cohort_summary /data/raw --show 20
+    python -m tidemark run cohort_summary /data/raw --show 20 --param granularity='"month"'
+    python -m tidemark run metric_query /data/raw --param 'dims=["date_day","channel"]'
     python -m tidemark publish /data/raw /data/warehouse
     python -m tidemark list
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 
 from tidemark import jobs
@@ -28,6 +30,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("root", help="folder of raw tables or a published warehouse")
     run.add_argument("--output", help="write the result here as Parquet (overwrites)")
     run.add_argument("--show", type=int, default=0, help="print the first N rows")
+    run.add_argument("--param", action="append", default=[], metavar="NAME=JSON",
+                     help='job parameter, e.g. date_range=["2024-11-01","2024-11-30"]')
     pub = sub.add_parser("publish", help="build and publish every table")
     pub.add_argument("raw_root")
     pub.add_argument("warehouse_root")
@@ -43,7 +47,11 @@ def main(argv: list[str] | None = None) -> int:
         from tidemark.plans.publish import publish_warehouse
         publish_warehouse(spark, args.raw_root, args.warehouse_root).show(100, truncate=False)
         return 0
-    df = getattr(jobs, args.job)(spark, args.root)
+    params = {}
+    for item in args.param:
+        name, _, value = item.partition("=")
+        params[name] = json.loads(value)
+    df = getattr(jobs, args.job)(spark, args.root, **params)
     if args.output:
         df.write.mode("overwrite").parquet(args.output)
     if args.show:

@@ -4,9 +4,10 @@ The folder holds either the raw tables (one ``<table>.parquet`` each) or a
 warehouse published by ``tidemark.plans.publish``; ``Warehouse.open`` tells
 them apart.
 
-Each returns the job's result as a lazy DataFrame with the documented columns
-and default parameters; the functions in ``tidemark.plans`` take DataFrames and
-parameters for other uses.
+Each returns the job's result as a lazy DataFrame with the documented columns.
+Parameters (date ranges as ISO text pairs, dimensions, metric names, breakdowns)
+are keyword arguments with the defaults of the standard reports; the functions
+in ``tidemark.plans`` take DataFrames for other compositions.
 """
 
 from __future__ import annotations
@@ -115,9 +116,9 @@ def platform_weekly_change(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- app reports
-def country_performance(spark: SparkSession, root: str) -> DataFrame:
+def country_performance(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
     w = _w(spark, root)
-    return app_reports.country_performance(w.dim_user, w.topups, YEAR)
+    return app_reports.country_performance(w.dim_user, w.topups, date_range)
 
 
 def repeat_payers(spark: SparkSession, root: str) -> DataFrame:
@@ -181,9 +182,9 @@ def activation_bottleneck(spark: SparkSession, root: str) -> DataFrame:
     return app_reports.activation_bottleneck(w.dim_user, w.account_state, w.topups, YEAR)
 
 
-def signup_funnel(spark: SparkSession, root: str) -> DataFrame:
+def signup_funnel(spark: SparkSession, root: str, current=LAST_30, previous=PRIOR_30) -> DataFrame:
     w = _w(spark, root)
-    return app_reports.signup_funnel(w.dim_user, w.account_state, w.topups, LAST_30, PRIOR_30)
+    return app_reports.signup_funnel(w.dim_user, w.account_state, w.topups, current, previous)
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
@@ -203,22 +204,26 @@ def user_cohort_base(spark: SparkSession, root: str) -> DataFrame:
     return _base(_w(spark, root))
 
 
-def cohort_summary(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.cohort_summary(_base(_w(spark, root)), "week", 1)
+def cohort_summary(spark: SparkSession, root: str, granularity="week",
+                   min_cohort_size=1) -> DataFrame:
+    return cohorts.cohort_summary(_base(_w(spark, root)), granularity, min_cohort_size)
 
 
-def cohort_conversion_curves(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.cohort_conversion_curves(_base(_w(spark, root)), "week", 90, 7, 1)
+def cohort_conversion_curves(spark: SparkSession, root: str, granularity="week", max_days=90,
+                             bucket_days=7, min_cohort_size=1) -> DataFrame:
+    return cohorts.cohort_conversion_curves(_base(_w(spark, root)), granularity, max_days,
+                                            bucket_days, min_cohort_size)
 
 
-def time_to_convert(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.time_to_convert(_base(_w(spark, root)), "paid", 90)
+def time_to_convert(spark: SparkSession, root: str, stage="paid", max_days=90) -> DataFrame:
+    return cohorts.time_to_convert(_base(_w(spark, root)), stage, max_days)
 
 
-def cohort_retention_matrix(spark: SparkSession, root: str) -> DataFrame:
+def cohort_retention_matrix(spark: SparkSession, root: str, granularity="week", metric="active",
+                            max_periods=12, min_cohort_size=1) -> DataFrame:
     w = _w(spark, root)
     return cohorts.cohort_retention_matrix(_base(w), w.user_daily_activity, w.topups,
-                                           "week", "active", 12, 1)
+                                           granularity, metric, max_periods, min_cohort_size)
 
 
 def country_cohort_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -243,21 +248,24 @@ def exec_daily_fact(spark: SparkSession, root: str) -> DataFrame:
     return _w(spark, root).exec_daily
 
 
-def metric_query(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metric_query(_w(spark, root).exec_daily,
-                                ["spend", "clicks", "conversions", "revenue", "cpa", "roas", "ctr"],
-                                ["channel"], Q4)
+def metric_query(spark: SparkSession, root: str,
+                 metric_names=("spend", "clicks", "conversions", "revenue", "cpa", "roas", "ctr"),
+                 dims=("channel",), date_range=Q4, filters=None) -> DataFrame:
+    return metrics.metric_query(_w(spark, root).exec_daily, list(metric_names), list(dims),
+                                date_range, filters)
 
 
-def metric_period_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metric_period_comparison(_w(spark, root).exec_daily,
-                                            ["spend", "conversions", "revenue", "cpa"], DEC, NOV,
-                                            ["channel"])
+def metric_period_comparison(spark: SparkSession, root: str,
+                             metric_names=("spend", "conversions", "revenue", "cpa"),
+                             current=DEC, previous=NOV, dims=("channel",)) -> DataFrame:
+    return metrics.metric_period_comparison(_w(spark, root).exec_daily, list(metric_names),
+                                            current, previous, list(dims))
 
 
-def metric_daily_trend(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.metric_daily_trend(_w(spark, root).exec_daily, ["spend", "revenue", "roas"],
-                                      YEAR, ["channel"])
+def metric_daily_trend(spark: SparkSession, root: str, metric_names=("spend", "revenue", "roas"),
+                       date_range=YEAR, dims=("channel",)) -> DataFrame:
+    return metrics.metric_daily_trend(_w(spark, root).exec_daily, list(metric_names), date_range,
+                                      list(dims))
 
 
 def channel_efficiency(spark: SparkSession, root: str) -> DataFrame:
@@ -268,13 +276,14 @@ def channel_mix_over_time(spark: SparkSession, root: str) -> DataFrame:
     return executive.channel_mix_over_time(_w(spark, root).exec_daily)
 
 
-def executive_kpi_tiles(spark: SparkSession, root: str) -> DataFrame:
+def executive_kpi_tiles(spark: SparkSession, root: str, current=LAST_30) -> DataFrame:
     w = _w(spark, root)
-    return executive.executive_kpi_tiles(w.exec_daily, w.web, LAST_30)
+    return executive.executive_kpi_tiles(w.exec_daily, w.web, current)
 
 
-def target_tracking(spark: SparkSession, root: str) -> DataFrame:
-    return executive.target_tracking(_w(spark, root).exec_daily, DEC)
+def target_tracking(spark: SparkSession, root: str, date_range=DEC, targets=None) -> DataFrame:
+    return executive.target_tracking(_w(spark, root).exec_daily, date_range,
+                                     targets or executive.DEFAULT_TARGETS)
 
 
 def acquisition_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -296,12 +305,12 @@ def risk_signals(spark: SparkSession, root: str) -> DataFrame:
     return executive.risk_signals(w.exec_daily, w.web, LAST_30)
 
 
-def change_detection(spark: SparkSession, root: str) -> DataFrame:
-    return changes.change_detection(_w(spark, root).exec_daily, DEC, NOV)
+def change_detection(spark: SparkSession, root: str, current=DEC, previous=NOV) -> DataFrame:
+    return changes.change_detection(_w(spark, root).exec_daily, current, previous)
 
 
-def change_drivers(spark: SparkSession, root: str) -> DataFrame:
-    return changes.change_drivers(_w(spark, root).exec_daily, DEC, NOV)
+def change_drivers(spark: SparkSession, root: str, current=DEC, previous=NOV) -> DataFrame:
+    return changes.change_drivers(_w(spark, root).exec_daily, current, previous)
 
 
 def insight_sentences(spark: SparkSession, root: str) -> DataFrame:
@@ -313,8 +322,9 @@ def ads_kpis_daily(spark: SparkSession, root: str) -> DataFrame:
     return marketing.ads_kpis_daily(_w(spark, root).ads, YEAR)
 
 
-def ads_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return marketing.ads_breakdown(_w(spark, root).ads, YEAR, "keyword_text", 20)
+def ads_breakdown(spark: SparkSession, root: str, date_range=YEAR, breakdown="keyword_text",
+                  top_k=20) -> DataFrame:
+    return marketing.ads_breakdown(_w(spark, root).ads, date_range, breakdown, top_k)
 
 
 def campaign_efficiency_score(spark: SparkSession, root: str) -> DataFrame:
@@ -325,8 +335,9 @@ def campaigns_needing_attention(spark: SparkSession, root: str) -> DataFrame:
     return marketing.campaigns_needing_attention(_w(spark, root).ads, YEAR)
 
 
-def social_ads_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return marketing.social_ads_breakdown(_w(spark, root).social, YEAR, "campaign_id")
+def social_ads_breakdown(spark: SparkSession, root: str, date_range=YEAR,
+                         breakdown="campaign_id") -> DataFrame:
+    return marketing.social_ads_breakdown(_w(spark, root).social, date_range, breakdown)
 
 
 def campaign_day_pivot(spark: SparkSession, root: str) -> DataFrame:
@@ -349,8 +360,8 @@ def posts_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     return marketing.posts_daily_metrics(_w(spark, root).posts)
 
 
-def posts_top_by_metric(spark: SparkSession, root: str) -> DataFrame:
-    return marketing.posts_top_by_metric(_w(spark, root).posts, "likes")
+def posts_top_by_metric(spark: SparkSession, root: str, metric="likes") -> DataFrame:
+    return marketing.posts_top_by_metric(_w(spark, root).posts, metric)
 
 
 # ---------------------------------------------------------------- web
