@@ -74,7 +74,7 @@ def run_app_log_etl(spark: SparkSession, raw: Mapping[str, DataFrame],
     """Validate, load, enrich, refresh state and marts; publish all tables together or none.
 
     With ``dry_run`` nothing is written and the row counts are reported. Else
-    every table is written into a new run folder and one pointer switch at the
+    every table is written into a new run folder and one commit marker at the
     end publishes them all; a run that stops midway leaves the previous
     publication current, and a rerun writes a fresh run folder.
     """

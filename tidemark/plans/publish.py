@@ -1,7 +1,7 @@
 """Publishing the whole warehouse: landed extracts, app-log tables, marts and the channel fact.
 
 Tables are written partitioned by calendar month of their business date into
-one run folder and published together by a pointer switch. Downstream tables
+one run folder and published together by one commit marker. Downstream tables
 are built from the tables just written (read back), which cuts the lineage:
 a lost executor recomputes from written files, not from the raw exports.
 Jobs opened on a published warehouse (``Warehouse.open``) read these tables;

@@ -1,9 +1,11 @@
 """Table storage on a shared file system: versioned tables and per-file partitions.
 
-A versioned table is a folder of immutable versions plus a small ``_CURRENT``
-pointer. Writers add a new version and then switch the pointer (write to a
-temporary name, rename), so readers see the old or the new table and never a
-half-written one, and a job never overwrites the path it reads. All file
+A versioned table is a folder of immutable versions ``v000001``, ``v000002``, ...
+and one commit marker ``_COMMITTED_<version>`` per finished version. Writers
+write a new version and then create its marker (under a temporary name,
+renamed into place), so readers, which take the highest committed version,
+see the old or the new table and never a half-written one; a job never
+overwrites the path it reads and nothing already written is deleted. All file
 operations go through Hadoop's FileSystem API, so the same code works on local
 disk, HDFS or an object store.
 """
@@ -14,7 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+MARKER = "_COMMITTED_"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -36,17 +38,18 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def _write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new one-line text file: written under a temporary name, then renamed."""
     fs, target, jvm = _fs(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
     if not fs.rename(tmp, target):
-        raise OSError(f"could not switch {path}")
+        raise OSError(f"could not create {path}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -66,9 +69,19 @@ def list_versions(spark: SparkSession, table_root: str) -> list[str]:
     return sorted(n for n in names if n.startswith("v") and n[1:].isdigit())
 
 
+def committed_versions(spark: SparkSession, table_root: str) -> list[str]:
+    fs, root, _ = _fs(spark, table_root)
+    if not fs.exists(root):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isFile()]
+    return sorted(n[len(MARKER):] for n in names
+                  if n.startswith(MARKER) and n[len(MARKER):][1:].isdigit())
+
+
 def current_version_path(spark: SparkSession, table_root: str) -> str | None:
-    name = _read_text(spark, f"{table_root.rstrip('/')}/{POINTER}")
-    return f"{table_root.rstrip('/')}/{name.strip()}" if name else None
+    """The highest committed version of a table, or None."""
+    committed = committed_versions(spark, table_root)
+    return f"{table_root.rstrip('/')}/{committed[-1]}" if committed else None
 
 
 def write_version(df: DataFrame, table_root: str, partition_by: list[str] | None = None,
@@ -89,7 +102,8 @@ def write_version(df: DataFrame, table_root: str, partition_by: list[str] | None
 
 
 def switch_version(spark: SparkSession, table_root: str, version_name: str) -> None:
-    _write_text_atomic(spark, f"{table_root.rstrip('/')}/{POINTER}", version_name)
+    """Commit a fully written version; it becomes current if it is the highest."""
+    _write_text_atomic(spark, f"{table_root.rstrip('/')}/{MARKER}{version_name}", version_name)
 
 
 def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
