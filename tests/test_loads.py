@@ -50,15 +50,34 @@ def test_reload_of_one_file_keeps_the_same_rows(spark, odd):
     assert reloaded.select("activity_event_id").distinct().count() == reloaded.count()
 
 
-def test_file_partition_reload_replaces_not_appends(spark, odd, workdir):
+def test_file_reload_replaces_not_appends(spark, odd, workdir):
     raw = Warehouse(spark, odd).raw("app_activity")
     path = f"{workdir}/fact_user_activity"
-    etl.load_activity_files(raw, path, epoch=0)
-    first = spark.read.parquet(path).count()
+    etl.load_activity_files(raw, path)
+    first = store.read_file_loads(spark, path)
+    n = first.count()
     one_file = raw.filter(F.col("source_file") == raw.select("source_file").first()[0])
-    etl.load_activity_files(one_file, path, epoch=1)
-    etl.load_activity_files(one_file, path, epoch=2)
-    assert spark.read.parquet(path).count() == first
+    etl.load_activity_files(one_file, path)
+    etl.load_activity_files(one_file, path)
+    again = store.read_file_loads(spark, path)
+    cols = ["user_id", "event_ts", "activity_type", "activity_title", "source_file_name",
+            "source_row_number"]
+    assert again.count() == n
+    assert again.select(cols).exceptAll(first.select(cols)).count() == 0
+    assert again.select("activity_event_id").distinct().count() == n
+    assert store.committed_loads(spark, path) == [1, 2, 3]
+
+
+def test_stopped_load_is_ignored(spark, odd, workdir):
+    raw = Warehouse(spark, odd).raw("app_activity")
+    path = f"{workdir}/fact_user_activity"
+    etl.load_activity_files(raw, path)
+    n = store.read_file_loads(spark, path).count()
+    # A load that wrote its rows but stopped before committing.
+    applogs.load_user_activity(raw, 2).withColumn(store.LOAD_COL, F.lit(2)).write.mode("append") \
+        .partitionBy(store.LOAD_COL, "source_file_name").parquet(f"{path}/data")
+    assert store.read_file_loads(spark, path).count() == n
+    assert store.next_load_epoch(spark, path) == 3
 
 
 def test_versioned_table_switch(spark, workdir):
@@ -110,19 +129,17 @@ def test_platform_loads_isolate_failures(spark, sf0001):
 def test_payment_and_ledger_reload_by_file(spark, odd, workdir):
     w = Warehouse(spark, odd)
     pay, moves, bonus = w.raw("app_payments"), w.raw("point_moves"), w.raw("bonus_redeems")
-    etl.load_payment_files(pay, f"{workdir}/topups", 0)
-    etl.load_ledger_files(pay, moves, bonus, f"{workdir}/ledger", f"{workdir}/quarantine", 0)
-    n_top, n_led = spark.read.parquet(f"{workdir}/topups").count(), spark.read.parquet(f"{workdir}/ledger").count()
-    n_q = spark.read.parquet(f"{workdir}/quarantine").count()
+    etl.load_payment_files(pay, f"{workdir}/topups")
+    etl.load_ledger_files(pay, moves, bonus, f"{workdir}/ledger", f"{workdir}/quarantine")
+    read = lambda name, col="source_file_name": store.read_file_loads(spark, f"{workdir}/{name}", col).count()
+    n_top, n_led, n_q = read("topups"), read("ledger"), read("quarantine", "source_file")
     f = moves.select("source_file").first()[0]
     etl.load_ledger_files(pay.filter(F.col("source_file") == f), moves.filter(F.col("source_file") == f),
                           bonus.filter(F.col("source_file") == f), f"{workdir}/ledger",
-                          f"{workdir}/quarantine", 1)
+                          f"{workdir}/quarantine")
     fp = pay.select("source_file").first()[0]
-    etl.load_payment_files(pay.filter(F.col("source_file") == fp), f"{workdir}/topups", 1)
-    assert spark.read.parquet(f"{workdir}/topups").count() == n_top
-    assert spark.read.parquet(f"{workdir}/ledger").count() == n_led
-    assert spark.read.parquet(f"{workdir}/quarantine").count() == n_q
+    etl.load_payment_files(pay.filter(F.col("source_file") == fp), f"{workdir}/topups")
+    assert (read("topups"), read("ledger"), read("quarantine", "source_file")) == (n_top, n_led, n_q)
 
 
 def test_platform_loads_write_versions_idempotently(spark, sf0001, workdir):

@@ -27,6 +27,12 @@ def test_stream_replay_of_a_batch_does_not_double(spark, odd, workdir):
     deltas = f"{workdir}/deltas"
     write = activity_stream._write_batch_deltas(deltas)
     raw = Warehouse(spark, odd).raw("app_activity")
+    # An attempt that wrote rows but stopped before its commit marker.
+    from tidemark.plans.marts import build_user_daily_activity
+    from tidemark.plans.applogs import load_user_activity
+    (build_user_daily_activity(load_user_activity(raw)).withColumn("batch_id", F.lit(0))
+     .withColumn("attempt", F.lit("stopped")).write.partitionBy("batch_id", "attempt")
+     .parquet(f"{deltas}/data"))
     write(raw, 0)
     write(raw, 0)
     batch = Warehouse(spark, odd).user_daily_activity

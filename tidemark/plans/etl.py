@@ -145,27 +145,40 @@ def reload_activity(first_delivery: DataFrame, second_delivery: DataFrame) -> Da
     return kept.unionByName(again)
 
 
-def load_activity_files(activity_raw: DataFrame, fact_path: str, epoch: int) -> None:
-    """Load (or reload) the delivered export files into the activity fact by file partition."""
-    store.replace_file_partitions(applogs.load_user_activity(activity_raw, epoch), fact_path)
+def load_activity_files(activity_raw: DataFrame, fact_path: str, epoch: int | None = None) -> int:
+    """Load (or reload) delivered export files into the activity fact, by source file.
+
+    Returns the load epoch; read the fact with ``store.read_file_loads``.
+    """
+    spark = activity_raw.sparkSession
+    epoch = epoch or store.next_load_epoch(spark, fact_path)
+    store.append_file_load(applogs.load_user_activity(activity_raw, epoch), fact_path, epoch)
+    return epoch
 
 
-def load_payment_files(payments_raw: DataFrame, fact_path: str, epoch: int) -> None:
-    """Load (or reload) delivered payment files into the top-up fact by file partition."""
-    store.replace_file_partitions(applogs.load_payment_topups(payments_raw, epoch), fact_path)
+def load_payment_files(payments_raw: DataFrame, fact_path: str, epoch: int | None = None) -> int:
+    """Load (or reload) delivered payment files into the top-up fact, by source file."""
+    spark = payments_raw.sparkSession
+    epoch = epoch or store.next_load_epoch(spark, fact_path)
+    store.append_file_load(applogs.load_payment_topups(payments_raw, epoch), fact_path, epoch)
+    return epoch
 
 
 def load_ledger_files(payments_raw: DataFrame, moves_raw: DataFrame, bonus_raw: DataFrame,
-                      ledger_path: str, quarantine_path: str, epoch: int) -> None:
-    """Load delivered files into the points ledger and its quarantine, by file partition.
+                      ledger_path: str, quarantine_path: str, epoch: int | None = None) -> int:
+    """Load delivered files into the points ledger and its quarantine, by source file.
 
-    Both tables are replaced for exactly the files in this delivery, so a
-    reload neither doubles ledger entries nor leaves stale quarantine rows.
+    Both tables take the files of this delivery from this load on, so a reload
+    neither doubles ledger entries nor keeps stale quarantine rows.
     """
-    store.replace_file_partitions(
-        applogs.load_points_ledger(payments_raw, moves_raw, bonus_raw, epoch), ledger_path)
+    spark = payments_raw.sparkSession
+    epoch = epoch or max(store.next_load_epoch(spark, ledger_path),
+                         store.next_load_epoch(spark, quarantine_path))
+    store.append_file_load(applogs.load_points_ledger(payments_raw, moves_raw, bonus_raw, epoch),
+                           ledger_path, epoch)
     quarantine = applogs.ledger_quarantine(payments_raw, moves_raw, bonus_raw)
-    store.replace_file_partitions(quarantine, quarantine_path, "source_file")
+    store.append_file_load(quarantine, quarantine_path, epoch, "source_file")
+    return epoch
 
 
 # ---------------------------------------------------------------- scheduled platform loads

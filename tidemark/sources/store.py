@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MARKER = "_COMMITTED_"
 
@@ -61,6 +62,15 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return _read_text(spark, path)
 
 
+def list_files(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """Names of the files directly in ``folder`` that start with ``prefix``."""
+    fs, root, _ = _fs(spark, folder)
+    if not fs.exists(root):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(root)
+                  if st.isFile() and st.getPath().getName().startswith(prefix))
+
+
 def list_versions(spark: SparkSession, table_root: str) -> list[str]:
     fs, root, _ = _fs(spark, table_root)
     if not fs.exists(root):
@@ -111,12 +121,60 @@ def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def replace_file_partitions(df: DataFrame, path: str, partition_col: str = "source_file_name") -> None:
-    """Write rows partitioned by source file, replacing only the files present in ``df``.
+# ---------------------------------------------------------------- per-file loads
 
-    Dynamic partition overwrite rewrites exactly the partitions of the files in
-    this delivery; a rerun of the same delivery rewrites the same partitions
-    with the same rows, so nothing is appended twice.
+LOAD_COL = "load_epoch"
+LOAD_MARKER = "_COMMITTED_load_"
+
+
+def committed_loads(spark: SparkSession, table_path: str) -> list[int]:
+    fs, root, _ = _fs(spark, table_path)
+    if not fs.exists(root):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isFile()]
+    return sorted(int(n[len(LOAD_MARKER):]) for n in names
+                  if n.startswith(LOAD_MARKER) and n[len(LOAD_MARKER):].isdigit())
+
+
+def next_load_epoch(spark: SparkSession, table_path: str) -> int:
+    """One more than any load already started (committed or not)."""
+    fs, _, jvm = _fs(spark, table_path)
+    seen = list(committed_loads(spark, table_path))
+    for sub in ("data", "loads"):
+        folder = jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}/{sub}")
+        if not fs.exists(folder):
+            continue
+        for st in fs.listStatus(folder):
+            name = st.getPath().getName()
+            if name.startswith(f"{LOAD_COL}=") and name.split("=", 1)[1].isdigit():
+                seen.append(int(name.split("=", 1)[1]))
+    return max(seen, default=0) + 1
+
+
+def append_file_load(df: DataFrame, table_path: str, epoch: int,
+                     file_col: str = "source_file_name") -> None:
+    """Add one delivery of export files to a table kept per source file.
+
+    The rows are appended under their load epoch and file; then the list of
+    delivered files is written and the load is committed with a marker. Readers
+    (``read_file_loads``) take, for every file, the rows of its latest
+    committed load, so reloading a file replaces its rows, a stopped load is
+    ignored, and no earlier file is deleted or rewritten.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    root = table_path.rstrip("/")
+    (df.withColumn(LOAD_COL, F.lit(epoch)).write.mode("append")
+     .partitionBy(LOAD_COL, file_col).parquet(f"{root}/data"))
+    (df.select(file_col).distinct().withColumn(LOAD_COL, F.lit(epoch))
+     .write.mode("errorifexists").parquet(f"{root}/loads/{LOAD_COL}={epoch}"))
+    _write_text_atomic(df.sparkSession, f"{root}/{LOAD_MARKER}{epoch}", str(epoch))
+
+
+def read_file_loads(spark: SparkSession, table_path: str,
+                    file_col: str = "source_file_name") -> DataFrame:
+    """Current rows of a per-file table: each file from its latest committed load."""
+    root = table_path.rstrip("/")
+    committed = committed_loads(spark, root)
+    manifest = spark.read.parquet(f"{root}/loads").filter(F.col(LOAD_COL).isin(committed))
+    latest = manifest.groupBy(file_col).agg(F.max(LOAD_COL).alias(LOAD_COL))
+    data = spark.read.parquet(f"{root}/data")
+    return data.join(latest, [file_col, LOAD_COL], "left_semi").drop(LOAD_COL)

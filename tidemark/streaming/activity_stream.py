@@ -2,32 +2,52 @@
 
 Each micro-batch is cleaned exactly like the batch activity load and reduced
 to partial counts per (activity_date, user_id). The partial counts of batch
-``b`` are written to ``deltas/batch_id=b`` with a partition overwrite, so a
-batch replayed after a restart rewrites the same rows instead of adding them
-again, and the stream checkpoint guarantees no file is skipped. The current
-counts are the sum of all deltas: a late row in a later file simply adds to
-its earlier day. No state store holds the counts, so state does not grow in
-executor memory; ``compact`` folds the deltas into one snapshot when wanted.
+``b`` are appended under ``data/batch_id=b/attempt=<id>`` and then committed by
+a marker naming that attempt. A batch replayed after a restart is skipped if it
+was committed, and otherwise written again as a new attempt; readers use only
+committed attempts, so nothing is lost or counted twice and nothing written
+is deleted. The stream checkpoint guarantees no file is skipped. The current
+counts are the sum of all committed deltas: a late row in a later file simply
+adds to its earlier day. No state store holds the counts, so state does not
+grow in executor memory; ``compact`` folds the deltas into one snapshot.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.applogs import load_user_activity
 from tidemark.plans.marts import SERVER_ACTIONS, build_user_daily_activity
+from tidemark.sources import store
 from tidemark.sources.tables import SCHEMAS
 
 COUNT_COLUMNS = ["total_events", *SERVER_ACTIONS, "other_activity_count"]
+BATCH_MARKER = "_COMMITTED_batch_"
+
+
+def committed_batches(spark: SparkSession, deltas_path: str) -> dict[int, str]:
+    """Committed batch ids and the attempt each one committed."""
+    out = {}
+    for name in store.list_files(spark, deltas_path, BATCH_MARKER):
+        batch = name[len(BATCH_MARKER):]
+        if batch.isdigit():
+            out[int(batch)] = store.read_text(spark, f"{deltas_path}/{name}").strip()
+    return out
 
 
 def _write_batch_deltas(deltas_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id in committed_batches(spark, deltas_path):
+            return
+        attempt = uuid.uuid4().hex
         counts = build_user_daily_activity(load_user_activity(batch))
-        (counts.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(deltas_path))
+        (counts.withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{deltas_path}/data"))
+        store.write_text(spark, f"{deltas_path}/{BATCH_MARKER}{batch_id}", attempt)
     return write
 
 
@@ -46,8 +66,11 @@ def start_activity_stream(spark: SparkSession, source_dir: str, checkpoint_path:
 
 
 def current_counts(spark: SparkSession, deltas_path: str) -> DataFrame:
-    """Running per-user daily counts: the sum of every batch's partial counts."""
-    deltas = spark.read.parquet(deltas_path)
+    """Running per-user daily counts: the sum of every committed batch's partial counts."""
+    committed = spark.createDataFrame(sorted(committed_batches(spark, deltas_path).items()),
+                                      "batch_id int, attempt string")
+    deltas = spark.read.parquet(f"{deltas_path}/data").join(committed, ["batch_id", "attempt"],
+                                                            "left_semi")
     return deltas.groupBy("activity_date", "user_id").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
 
