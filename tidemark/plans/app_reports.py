@@ -20,6 +20,10 @@ from tidemark.plans.metrics import DateRange, in_range
 YEAR_2024 = ("2024-01-01", "2024-12-31")
 
 
+def _d(v) -> dt.date:
+    return v if isinstance(v, dt.date) else dt.date.fromisoformat(v)
+
+
 def _days(rng: DateRange) -> int:
     a, b = (v if isinstance(v, dt.date) else dt.date.fromisoformat(v) for v in rng)
     return (b - a).days + 1
@@ -103,7 +107,7 @@ def engagement_analysis(dim_user: DataFrame, user_daily_activity: DataFrame,
     vps = account_state.groupBy(bucket.alias("label")).agg(
         F.count(F.lit(1)).cast("double").alias("value")).select(
         F.lit("vps_bucket").alias("section"), "label", "value")
-    types = (activity.filter(F.to_date("event_ts").between(*[F.lit(_d(v)) for v in rng]))
+    types = (activity.filter(in_range(F.to_date("event_ts"), rng))
              .groupBy(F.col("activity_type").alias("label"))
              .agg(F.count(F.lit(1)).cast("double").alias("value"))
              .select(F.lit("activity_type").alias("section"), "label", "value"))
@@ -114,17 +118,13 @@ def engagement_analysis(dim_user: DataFrame, user_daily_activity: DataFrame,
     return dau.unionByName(mau).unionByName(vps).unionByName(types).unionByName(weekly)
 
 
-def _d(v):
-    return v if isinstance(v, dt.date) else dt.date.fromisoformat(v)
-
-
 def platform_kpis(dim_user: DataFrame, activity: DataFrame, topups: DataFrame,
                   ledger: DataFrame, rng: DateRange = YEAR_2024) -> DataFrame:
     """One-row platform summary for a period."""
     users = registered_in(dim_user, rng).agg(
         F.count(F.lit(1)).alias("new_users"),
         F.count_if(F.col("mobile_verified")).alias("verified_users"))
-    act = (activity.filter(F.to_date("event_ts").between(F.lit(_d(rng[0])), F.lit(_d(rng[1]))))
+    act = (activity.filter(in_range(F.to_date("event_ts"), rng))
            .groupBy("user_id").agg(F.count_if(F.col("activity_type") == "LAUNCH_SERVER").alias("l"))
            .agg(F.count(F.lit(1)).alias("active_users"),
                 F.coalesce(F.sum("l"), F.lit(0)).alias("launches")))
@@ -133,7 +133,7 @@ def platform_kpis(dim_user: DataFrame, activity: DataFrame, topups: DataFrame,
             .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("topups"),
                  _dec(F.sum("s")).alias("topup_sgd"), F.count(F.lit(1)).alias("payers")))
     d = F.col("points_delta")
-    pts = (ledger.filter(F.to_date("ledger_ts").between(F.lit(_d(rng[0])), F.lit(_d(rng[1]))))
+    pts = (ledger.filter(in_range(F.to_date("ledger_ts"), rng))
            .agg(F.coalesce(F.sum(F.when(d > 0, d)), F.lit(0)).alias("points_earned"),
                 F.coalesce(F.sum(F.when(d < 0, -d)), F.lit(0)).alias("points_spent")))
     row = combine_rows(users, act, tops, pts)
@@ -166,7 +166,7 @@ def daily_revenue_trend(dim_user: DataFrame, topups: DataFrame, ledger: DataFram
         F.col("reg_date").alias("day"), zero_dec.alias("rev"), F.lit(0).cast("bigint").alias("tx"),
         F.lit(1).cast("bigint").alias("su"), F.lit(0).cast("bigint").alias("np"))
     lday = F.to_date("ledger_ts")
-    p = ledger.filter(lday.between(F.lit(_d(rng[0])), F.lit(_d(rng[1])))).select(
+    p = ledger.filter(in_range(lday, rng)).select(
         lday.alias("day"), zero_dec.alias("rev"), F.lit(0).cast("bigint").alias("tx"),
         F.lit(0).cast("bigint").alias("su"), F.col("points_delta").cast("bigint").alias("np"))
     daily = t.unionByName(s).unionByName(p).groupBy("day").agg(

@@ -104,10 +104,12 @@ def _date(v) -> Column:
     return F.lit(v if isinstance(v, dt.date) else dt.date.fromisoformat(v))
 
 
-def in_range(column: str, rng: DateRange | None) -> Column:
+def in_range(column: str | Column, rng: DateRange | None) -> Column:
+    """Inclusive date range test on a date column or expression (always true without a range)."""
     if rng is None:
         return F.lit(True)
-    return F.col(column).between(_date(rng[0]), _date(rng[1]))
+    c = F.col(column) if isinstance(column, str) else column
+    return c.between(_date(rng[0]), _date(rng[1]))
 
 
 def resolve(metrics: Sequence[str], dims: Sequence[str],
