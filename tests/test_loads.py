@@ -237,3 +237,18 @@ def test_quality_gate_agrees_with_its_checks(spark, sf0001):
     assert gate["key_uniqueness"].failed == sum(r.status == "fail" for r in keys)
     worst = max(("PASS", "WARN", "FAIL").index(g.status) for n, g in gate.items() if n != "overall")
     assert gate["overall"].status == ("PASS", "WARN", "FAIL")[worst]
+
+
+def test_app_log_etl_rerun_after_a_stop(spark, sf0001, workdir):
+    raw = read_tables(spark, sf0001)
+    out = f"{workdir}/warehouse"
+    first = {r.table_name: r.row_count for r in
+             etl.run_app_log_etl(spark, raw, out, dry_run=False).collect()}
+    # A run that stopped after writing part of its tables: a folder without a commit marker.
+    spark.createDataFrame([("x",)], "user_id string").write.parquet(f"{out}/v000002/dim_user")
+    assert store.current_version_path(spark, out).endswith("v000001")
+    again = {r.table_name: r.row_count for r in
+             etl.run_app_log_etl(spark, raw, out, dry_run=False).collect()}
+    assert again == first
+    assert store.current_version_path(spark, out).endswith("v000003")
+    assert etl.read_published(spark, out, "dim_user").count() == first["dim_user"]
