@@ -46,8 +46,17 @@ def with_month(df: DataFrame, date_col: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, date_col: str | None) -> int:
+    """Write one table; month-partitioned tables are range-partitioned by date first.
+
+    Range partitioning on (month, date) gives every task a contiguous slice of
+    days, so each task writes into one or two month folders (about one file
+    per task instead of one per task and month) and rows are clustered by date
+    inside the files, which tightens the row-group statistics that date filters
+    use. Adaptive execution sizes the number of slices.
+    """
     if date_col:
-        with_month(df, date_col).write.mode("errorifexists").partitionBy(MONTH).parquet(path)
+        ordered = with_month(df, date_col).repartitionByRange(MONTH, date_col)
+        ordered.write.mode("errorifexists").partitionBy(MONTH).parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path).count()
