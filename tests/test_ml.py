@@ -46,3 +46,16 @@ def test_churn_model_levels_and_accuracy_floor(spark, sf001):
     n = feats.count()
     majority = max(feats.filter("declined").count(), feats.filter("not declined").count()) / n
     assert out[0].cv_accuracy >= majority - 0.05
+
+
+def test_churn_model_with_one_class(spark):
+    from tidemark.plans.landing import land_web_traffic
+    # Web rows made up for the test: one source with steady sessions, so no window declines.
+    rows = [(f"2024{m:02d}{d:02d}", "src", "cpc", "c", "/", "mobile", "SG", "10", "5", "1", "0.5",
+             "20", "30", "40") for m in (1, 2) for d in range(1, 29)]
+    cols = ("date session_source session_medium session_campaign_name landing_page device_category "
+            "country sessions total_users new_users bounce_rate screen_page_views "
+            "average_session_duration event_count").split()
+    raw = spark.createDataFrame(rows, cols).withColumn("extracted_at", F.current_timestamp())
+    out = ml.churn_risk_model(land_web_traffic(raw)).collect()
+    assert [(r.risk_score, r.risk_level, r.cv_accuracy) for r in out] == [(0.0, "low", 1.0)]
