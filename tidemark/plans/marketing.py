@@ -115,12 +115,12 @@ def campaigns_needing_attention(ads: DataFrame, rng: DateRange = YEAR_2024,
     return best.select("campaign_id", "campaign_name", "efficiency_score", text.alias("issues"))
 
 
-SOCIAL_BREAKDOWNS = ("campaign_id", "adset_id", "date")
+SOCIAL_BREAKDOWNS = ("campaign_id", "adset_id", "ad_id", "date")
 
 
 def social_ads_breakdown(social: DataFrame, rng: DateRange = YEAR_2024,
                          breakdown: str = "campaign_id") -> DataFrame:
-    """Social ads KPIs per campaign, ad set or day."""
+    """Social ads KPIs per campaign, ad set, ad or day."""
     if breakdown not in SOCIAL_BREAKDOWNS:
         raise ValueError(f"breakdown must be one of {SOCIAL_BREAKDOWNS}")
     g = social.filter(in_range("date", rng)).groupBy(
