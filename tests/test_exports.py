@@ -53,3 +53,23 @@ def test_column_name_rules(spark):
     assert appsflyer_column_name("Loyal Users/Installs") == "loyal_users_per_install"
     df = spark.createDataFrame([(1, 2)], "`Total Cost` int, `sign up (Unique users)` int")
     assert normalise_appsflyer_columns(df).columns == ["total_cost", "sign_up_unique_users"]
+
+
+def test_line_numbers_survive_file_splits(spark, workdir):
+    # Rows made up for the test; a tiny split size forces each file into many splits.
+    lines = ["UserID,Created Date,Type,Title"] + [f"u{i},2024-01-02 10:00:00,LAUNCH_SERVER,t{i}"
+                                                  for i in range(300)]
+    _write(f"{workdir}/activity_big.csv", "\n".join(lines) + "\n")
+    _write(f"{workdir}/activity_small.csv", "\n".join(lines[:4]) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        df = read_export_csv(spark, f"{workdir}/activity_*.csv", "activity")
+        rows = df.select(F.element_at(F.split("source_file", "/"), -1).alias("f"), "source_row",
+                         "user_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    big = {r.source_row: r.user_id for r in rows if r.f == "activity_big.csv"}
+    small = {r.source_row: r.user_id for r in rows if r.f == "activity_small.csv"}
+    assert big == {i + 2: f"u{i}" for i in range(300)}
+    assert small == {i + 2: f"u{i}" for i in range(3)}
