@@ -119,3 +119,12 @@ def test_parsers_against_python_on_random_text(spark):
     for r in got:
         assert r.i == py_int(r.v), r.v
         assert r.a == py_amount(r.v), r.v
+
+
+def test_capped_and_absolute_base_change(spark):
+    from tidemark.functions.ratios import capped, pct_change_abs_base
+    df = spark.createDataFrame([(5000.0, 100.0), (-50.0, -100.0), (10.0, 0.0)], "c double, p double")
+    rows = df.select(capped(pct_change("c", "p")).alias("k"),
+                     pct_change_abs_base("c", "p").alias("a")).collect()
+    assert [r.k for r in rows] == [999.0, -50.0, None]
+    assert [r.a for r in rows] == [4900.0, 50.0, None]

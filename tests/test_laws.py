@@ -109,3 +109,9 @@ def test_every_derived_table_keeps_its_grain(spark, request, dataset):
     rows = jobs.warehouse_grain_check(spark, request.getfixturevalue(dataset)).collect()
     assert len(rows) == 16
     assert [r.table_name for r in rows if r.status != "pass"] == []
+
+
+def test_mixed_views_raise_unless_lenient(spark, sf0001):
+    fact = Warehouse(spark, sf0001).exec_daily
+    out = metrics.metric_query(fact, ["spend", "sessions"], ["channel"], strict=False)
+    assert out.columns == ["channel", "spend"]

@@ -35,7 +35,9 @@ def pct_change_abs_base(current, previous) -> Column:
 
 
 def capped(x, cap: float = 999.0) -> Column:
-    return F.greatest(F.least(col(x), F.lit(cap)), F.lit(-cap))
+    """Clamp to [-cap, cap]; NULL stays NULL (least/greatest alone would skip it)."""
+    c = col(x)
+    return F.when(c.isNotNull(), F.greatest(F.least(c, F.lit(cap)), F.lit(-cap)))
 
 
 def round1(x) -> Column:

@@ -113,14 +113,22 @@ def in_range(column: str | Column, rng: DateRange | None) -> Column:
 
 
 def resolve(metrics: Sequence[str], dims: Sequence[str],
-            registry: Mapping[str, Metric] = METRICS) -> list[Metric]:
+            registry: Mapping[str, Metric] = METRICS, strict: bool = True) -> list[Metric]:
+    """The registry entries of ``metrics``, checked for names, one view and allowed dims.
+
+    With ``strict=False`` a request mixing views keeps only the metrics of the
+    channel fact (or of the first metric's view) instead of raising.
+    """
     unknown = [m for m in metrics if m not in registry]
     if unknown:
         raise MetricError(f"unknown metrics: {unknown}")
     chosen = [registry[m] for m in metrics]
     views = {m.view for m in chosen}
     if len(views) > 1:
-        raise MetricError(f"metrics come from different views: {sorted(views)}")
+        if strict:
+            raise MetricError(f"metrics come from different views: {sorted(views)}")
+        keep = "exec_daily" if "exec_daily" in views else chosen[0].view
+        chosen = [m for m in chosen if m.view == keep]
     for m in chosen:
         bad = [d for d in dims if d not in m.dims_allowed]
         if bad:
@@ -140,9 +148,9 @@ def filter_condition(filters: Mapping[str, object] | None) -> Column:
 
 def metric_query(view: DataFrame, metrics: Sequence[str], dims: Sequence[str] = ("channel",),
                  date_range: DateRange | None = None, filters: Mapping[str, object] | None = None,
-                 registry: Mapping[str, Metric] = METRICS) -> DataFrame:
+                 registry: Mapping[str, Metric] = METRICS, strict: bool = True) -> DataFrame:
     """Metrics by dims over an inclusive date range with equality / IN filters."""
-    chosen = resolve(metrics, dims, registry)
+    chosen = resolve(metrics, dims, registry, strict)
     rows = view.filter(in_range("date_day", date_range) & filter_condition(filters))
     out = rows.groupBy(*dims).agg(*[m.expr().alias(m.name) for m in chosen])
     return out.orderBy(*[F.col(d).asc_nulls_last() for d in dims]) if dims else out

@@ -7,9 +7,9 @@ WITH g AS (SELECT session_source, session_medium, COALESCE(SUM(sessions), 0) AS
      q AS (SELECT quantile_cont(sessions, 0.75) AS q3 FROM top),
      s AS (SELECT top.*, CASE WHEN sessions <> 0 THEN page_views / sessions ELSE 0 END AS pages_per_session FROM top)
 SELECT session_source, session_medium, sessions, users, bounce_rate, pages_per_session,
-       LEAST((1 - bounce_rate) * pages_per_session * 20, 100) AS quality_score,
-       CASE WHEN sessions > q3 THEN CASE WHEN LEAST((1 - bounce_rate) * pages_per_session * 20, 100) > 50 THEN 'Winner'
-                                         WHEN LEAST((1 - bounce_rate) * pages_per_session * 20, 100) > 30 THEN 'Monitor' ELSE 'Junk' END
-            ELSE CASE WHEN LEAST((1 - bounce_rate) * pages_per_session * 20, 100) > 60 THEN 'Scale' ELSE 'Standard' END END AS insight,
+       CASE WHEN bounce_rate IS NOT NULL THEN LEAST((1 - bounce_rate) * pages_per_session * 20, 100) END AS quality_score,
+       CASE WHEN sessions > q3 THEN CASE WHEN CASE WHEN bounce_rate IS NOT NULL THEN LEAST((1 - bounce_rate) * pages_per_session * 20, 100) END > 50 THEN 'Winner'
+                                         WHEN CASE WHEN bounce_rate IS NOT NULL THEN LEAST((1 - bounce_rate) * pages_per_session * 20, 100) END > 30 THEN 'Monitor' ELSE 'Junk' END
+            ELSE CASE WHEN CASE WHEN bounce_rate IS NOT NULL THEN LEAST((1 - bounce_rate) * pages_per_session * 20, 100) END > 60 THEN 'Scale' ELSE 'Standard' END END AS insight,
        CASE WHEN bounce_rate > 0.7 THEN 'mismatch' WHEN bounce_rate > 0.4 THEN 'partial' ELSE 'match' END AS intent_match
 FROM s, q

@@ -61,7 +61,9 @@ def traffic_quality_score(web: DataFrame, rng: DateRange = YEAR_2024, k: int = 2
                                           F.asc("session_medium")])
     q3 = best.agg(F.percentile("sessions", 0.75)).scalar()
     pps = safe_div("page_views", "sessions")
-    score = F.least((1 - F.col("bounce_rate")) * pps * 20, F.lit(100.0))
+    raw_score = (1 - F.col("bounce_rate")) * pps * 20
+    # NULL when the bounce rate is unknown (least alone would skip the NULL and give 100).
+    score = F.when(raw_score.isNotNull(), F.least(raw_score, F.lit(100.0)))
     scored = best.select("session_source", "session_medium", "sessions", "users", "bounce_rate",
                          pps.alias("pages_per_session"), score.alias("quality_score"))
     sc, b = F.col("quality_score"), F.col("bounce_rate")
