@@ -3,6 +3,7 @@
 import math
 import re
 from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,3 +160,45 @@ def test_social_campaign_metadata(spark):
         "targeting struct<geo_locations:struct<countries:array<string>>>")
     r = land_social_campaign_metadata(df).first()
     assert (r.daily_budget, r.lifetime_budget, r.target_countries) == (25.0, None, "SG,MY")
+
+
+def _median(values):
+    v = sorted(values)
+    if not v:
+        return None
+    mid = (len(v) - 1) / 2
+    lo, hi = v[int(math.floor(mid))], v[int(math.ceil(mid))]
+    return lo + (hi - lo) * (mid - math.floor(mid))
+
+
+def test_monthly_cohort_summary_matches_python(spark, sf001):
+    base = jobs.user_cohort_base(spark, sf001).collect()
+    groups = defaultdict(list)
+    for r in base:
+        groups[r.cohort_month].append(r)
+    got = {r.cohort_start: r for r in jobs.cohort_summary(spark, sf001, granularity="month").collect()}
+    assert set(got) == set(groups)
+    for month, users in groups.items():
+        r = got[month]
+        n = len(users)
+        paid = [u.days_to_paid for u in users if u.days_to_paid is not None]
+        assert (r.cohort_size, r.paid) == (n, len(paid))
+        assert r.paid_rate == float(Decimal(100 * len(paid) / n).quantize(Decimal("0.1"), ROUND_HALF_UP))
+        assert r.median_days_to_paid == _median(paid)
+
+
+def test_monthly_active_retention_matches_python(spark, sf001):
+    base = {r.user_id: r.cohort_month for r in jobs.user_cohort_base(spark, sf001).collect()}
+    sizes = defaultdict(int)
+    for m in base.values():
+        sizes[m] += 1
+    active = defaultdict(set)
+    for r in Warehouse(spark, sf001).user_daily_activity.select("user_id", "activity_date").collect():
+        if r.user_id in base:
+            m = base[r.user_id]
+            period = (r.activity_date.year * 12 + r.activity_date.month) - (m.year * 12 + m.month)
+            if 0 <= period <= 12:
+                active[(m, period)].add(r.user_id)
+    got = {(r.cohort_start, r.period): r.retained for r in
+           jobs.cohort_retention_matrix(spark, sf001, granularity="month").collect()}
+    assert got == {k: len(v) for k, v in active.items()}
