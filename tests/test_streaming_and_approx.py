@@ -66,3 +66,22 @@ def test_approx_ltv_quantiles_rank_error(spark, sf001):
         target = math.ceil(r.q * n)
         ranks = [i + 1 for i, v in enumerate(ltv) if v == r.approx_value]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_stream_late_rows_in_a_later_file_update_earlier_days(spark, odd, workdir):
+    raw = Warehouse(spark, odd).raw("app_activity")
+    early = raw.filter(F.col("source_file").rlike(r"_\d{4}-0[1-6]\.csv$"))
+    later = raw.subtract(early)
+    src = f"{workdir}/src"
+    early.coalesce(1).write.mode("append").parquet(src)
+    # The later file also re-delivers early rows: late arrivals for days already counted.
+    later.unionByName(early.limit(50)).coalesce(1).write.mode("append").parquet(src)
+    q = activity_stream.start_activity_stream(spark, src, f"{workdir}/ckpt", f"{workdir}/deltas",
+                                              "*.parquet")
+    q.awaitTermination()
+    assert len(activity_stream.committed_batches(spark, f"{workdir}/deltas")) >= 2
+    from tidemark.plans.applogs import load_user_activity
+    from tidemark.plans.marts import build_user_daily_activity
+    expected = build_user_daily_activity(load_user_activity(spark.read.parquet(src)))
+    got = activity_stream.current_counts(spark, f"{workdir}/deltas")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
