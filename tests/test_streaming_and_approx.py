@@ -85,3 +85,26 @@ def test_stream_late_rows_in_a_later_file_update_earlier_days(spark, odd, workdi
     expected = build_user_daily_activity(load_user_activity(spark.read.parquet(src)))
     got = activity_stream.current_counts(spark, f"{workdir}/deltas")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_csv_export_stream(spark, workdir):
+    src = f"{workdir}/exports"
+    import os
+    os.makedirs(src)
+    # Export lines made up for the test; the second file carries a late row for Jan 2.
+    with open(f"{src}/activity_2024-01.csv", "w") as f:
+        f.write("UserID,Created Date,Type,Title\n"
+                "u1,2024-01-02 10:00:00,LAUNCH_SERVER,a\n"
+                "u1,2024-01-02 11:00:00,REBOOT_SERVER,b\n"
+                " ,2024-01-02 11:00:00,REBOOT_SERVER,c\n")
+    q = activity_stream.start_activity_csv_stream(spark, src, f"{workdir}/ckpt", f"{workdir}/deltas")
+    q.awaitTermination()
+    with open(f"{src}/activity_2024-02.csv", "w") as f:
+        f.write("UserID,Created Date,Type,Title\n"
+                "u2,2024-02-01,TERMINATE_SERVER,d\n"
+                "u1,2024-01-02 12:00:00,LAUNCH_SERVER,e\n")
+    q = activity_stream.start_activity_csv_stream(spark, src, f"{workdir}/ckpt", f"{workdir}/deltas")
+    q.awaitTermination()
+    got = {(r.activity_date.isoformat(), r.user_id): (r.total_events, r.launch_count)
+           for r in activity_stream.current_counts(spark, f"{workdir}/deltas").collect()}
+    assert got == {("2024-01-02", "u1"): (3, 2), ("2024-02-01", "u2"): (1, 0)}

@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.plans.applogs import load_user_activity
 from tidemark.plans.marts import SERVER_ACTIONS, build_user_daily_activity
@@ -65,6 +66,31 @@ def start_activity_stream(spark: SparkSession, source_dir: str, checkpoint_path:
     return writer.start()
 
 
+# Activity CSV export columns in file order, read as text.
+CSV_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in
+                           ("user_id", "created_date", "type", "title")])
+
+
+def start_activity_csv_stream(spark: SparkSession, source_dir: str, checkpoint_path: str,
+                              deltas_path: str, file_glob: str = "activity*.csv",
+                              files_per_batch: int = 1, once: bool = True):
+    """The same stream over the activity CSV exports as they land (header row skipped).
+
+    Columns are taken by position (user, created date, type, title); the
+    source file comes from the file metadata. Line numbers are not needed for
+    the counts.
+    """
+    stream = (spark.readStream.schema(CSV_SCHEMA).option("header", True)
+              .option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", files_per_batch)
+              .csv(source_dir)
+              .select("*", F.col("_metadata.file_path").alias("source_file"),
+                      F.lit(None).cast("bigint").alias("source_row")))
+    writer = (stream.writeStream.foreachBatch(_write_batch_deltas(deltas_path))
+              .option("checkpointLocation", checkpoint_path))
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def current_counts(spark: SparkSession, deltas_path: str) -> DataFrame:
     """Running per-user daily counts: the sum of every committed batch's partial counts."""
     committed = spark.createDataFrame(sorted(committed_batches(spark, deltas_path).items()),
