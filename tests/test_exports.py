@@ -73,3 +73,34 @@ def test_line_numbers_survive_file_splits(spark, workdir):
     small = {r.source_row: r.user_id for r in rows if r.f == "activity_small.csv"}
     assert big == {i + 2: f"u{i}" for i in range(300)}
     assert small == {i + 2: f"u{i}" for i in range(3)}
+
+
+def test_export_folder_feeds_the_warehouse_build(spark, sf0001, workdir):
+    import os
+    from tidemark.plans import etl
+    from tidemark.sources.exports import read_export_folder
+    from tidemark.sources.tables import read_table
+    # Export files made up for the test, in two node folders.
+    files = {
+        "node00/customer.csv": "UserID,Created Date,Registration IP\nu1,2024-01-01 09:00:00,10.0.0.1\n"
+                               "u2,2024-01-03,10.0.0.2\n",
+        "node00/activity_2024-01.csv": "UserID,Created Date,Type,Title\nu1,2024-01-02 10:00:00,LAUNCH_SERVER,a\n",
+        "node01/activity_2024-02.csv": "UserID,Created Date,Type,Title\nu2,2024-02-02 10:00:00,LAUNCH_SERVER,b\n",
+        "node00/payment_2024-01.csv": "UserID,Created Date,Purpose,amount,points\nu1,2024-01-05,Top up,SGD50.00,7200\n",
+        "node00/point_2024-01.csv": "UserID,Created Date,type,point amount\nu1,2024-01-06,REDEEM,100\n",
+        "node00/redeem-mobile-verification.csv": "UserID,Created Date,point\nu1,2024-01-01 10:00:00,100\n",
+        "node00/redeem-promocode.csv": "UserID,Activated Date,Promo type,point\nu2,2024-01-04,WELCOME,50\n"
+                                       "u2,2024-01-04,dev_testing_x,50\n",
+        "node00/redeem-reload.csv": "UserID,Created Date,Promo type,point\nu1,2024-01-07,RELOAD10,20\n",
+    }
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{workdir}/exports/{name}"), exist_ok=True)
+        _write(f"{workdir}/exports/{name}", text)
+    tables = read_export_folder(spark, f"{workdir}/exports")
+    assert tables["app_activity"].count() == 2
+    kinds = {r.file_kind: r.promo_type for r in tables["bonus_redeems"].collect()}
+    assert set(kinds) == {"mobile_verification", "promocode", "reload"}
+    tables["ip_lookups"] = read_table(spark, sf0001, "ip_lookups")
+    counts = {r.table_name: r.row_count for r in etl.run_app_log_etl(spark, tables).collect()}
+    assert counts["dim_user"] == 2 and counts["fact_user_activity"] == 2
+    assert counts["fact_points_ledger"] == 5  # top-up, redeem, verification, promo, reload
