@@ -104,3 +104,16 @@ def test_export_folder_feeds_the_warehouse_build(spark, sf0001, workdir):
     counts = {r.table_name: r.row_count for r in etl.run_app_log_etl(spark, tables).collect()}
     assert counts["dim_user"] == 2 and counts["fact_user_activity"] == 2
     assert counts["fact_points_ledger"] == 5  # top-up, redeem, verification, promo, reload
+
+
+def test_landed_json_extracts_read_with_declared_schema(spark, sf0001, workdir):
+    from tidemark.plans import landing
+    from tidemark.sources.tables import read_landed, read_table
+    for name, land in (("social_ad_insights", landing.land_social_ad_insights),
+                       ("posts", landing.land_posts), ("web_traffic", landing.land_web_traffic)):
+        raw = read_table(spark, sf0001, name)
+        raw.write.json(f"{workdir}/{name}.json")
+        again = read_landed(spark, f"{workdir}/{name}.json", name, "json")
+        assert again.schema == raw.schema
+        a, b = land(raw), land(again)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -100,6 +100,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return merged.select(*known, *extra)
 
 
+def read_landed(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """A landed extract in Parquet, JSON lines or CSV at any path, read with its declared schema.
+
+    CSV suits the all-text extracts only (exports, web analytics); nested
+    extracts (social insights, posts) land as Parquet or JSON.
+    """
+    reader = spark.read.schema(SCHEMAS[name])
+    if fmt == "json":
+        return reader.json(path)
+    if fmt == "csv":
+        return reader.option("header", True).csv(path)
+    return reader.parquet(path)
+
+
 def read_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in (names or SCHEMAS)}
 
