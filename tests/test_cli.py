@@ -20,3 +20,12 @@ def test_cli_passes_parameters(spark, sf0001, workdir):
     df = spark.read.parquet(out)
     assert df.columns == ["date_day", "channel", "spend", "roas"]
     assert df.agg({"date_day": "min"}).first()[0].isoformat() >= "2024-12-01"
+
+
+def test_comparison_presets(spark, sf0001):
+    from tidemark import jobs
+    a = jobs.metric_period_comparison(spark, sf0001, current=["2024-12-01", "2024-12-31"],
+                                      comparison="wow").collect()
+    b = jobs.metric_period_comparison(spark, sf0001, current=["2024-12-01", "2024-12-31"],
+                                      previous=["2024-11-24", "2024-12-24"]).collect()
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)

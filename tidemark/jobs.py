@@ -257,7 +257,11 @@ def metric_query(spark: SparkSession, root: str,
 
 def metric_period_comparison(spark: SparkSession, root: str,
                              metric_names=("spend", "conversions", "revenue", "cpa"),
-                             current=DEC, previous=NOV, dims=("channel",)) -> DataFrame:
+                             current=DEC, previous=NOV, dims=("channel",),
+                             comparison=None) -> DataFrame:
+    """``comparison`` ('previous', 'wow', 'mom' or 'yoy') derives the previous range."""
+    if comparison:
+        previous = metrics.comparison_period(current, comparison)
     return metrics.metric_period_comparison(_w(spark, root).exec_daily, list(metric_names),
                                             current, previous, list(dims))
 
