@@ -60,7 +60,9 @@ PARTITIONS = {"fact_user_activity": ["source_file_name"],
               "user_daily_activity": ["activity_month"], "user_daily_points": ["activity_month"]}
 
 
-def _for_write(name: str, df: DataFrame, as_of: dt.datetime) -> DataFrame:
+def prepare_for_write(name: str, df: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Columns a stored table adds to its job's output: the as-of time of account state, the
+    month partition of the user-day marts."""
     if name == "user_account_state":
         return df.withColumn("as_of_ts", F.lit(as_of))
     if name in ("user_daily_activity", "user_daily_points"):
@@ -90,7 +92,7 @@ def run_app_log_etl(spark: SparkSession, raw: Mapping[str, DataFrame],
             base = f"{warehouse_root.rstrip('/')}/{run}"
             for name in WAREHOUSE_TABLES:
                 path = f"{base}/{name}"
-                writer = _for_write(name, tables[name], as_of).write.mode("errorifexists")
+                writer = prepare_for_write(name, tables[name], as_of).write.mode("errorifexists")
                 if name in PARTITIONS:
                     writer = writer.partitionBy(*PARTITIONS[name])
                 writer.parquet(path)

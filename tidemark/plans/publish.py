@@ -81,7 +81,7 @@ def publish_warehouse(spark: SparkSession, raw_root: str, warehouse_root: str,
     tables = etl.build_app_log_tables(raw)
     try:
         for name in etl.WAREHOUSE_TABLES:
-            df = etl._for_write(name, tables[name], as_of).drop("activity_month")
+            df = etl.prepare_for_write(name, tables[name], as_of).drop("activity_month")
             counts.append((name, _write(df, f"{base}/{name}", APP_MONTH_COLUMNS.get(name))))
     finally:
         for name in ("dim_user", "fact_user_activity", "fact_payment_topup", "fact_points_ledger"):
