@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import packing, simhash, substring, token_files
+from tidemark.llm import decontaminate, licenses, packing, search, simhash, substring, token_files, toxicity, urls, warc
 from tidemark.llm.frames import new_folder
 from tidemark.llm.tokens import default_tokenizer
 
@@ -37,3 +37,59 @@ def token_id_files(spark: SparkSession, root: str) -> DataFrame:
     path = new_folder(spark, "token-files")
     token_files.write_token_files(table(spark, root, "documents"), path, default_tokenizer(), end_id=1)
     return token_files.summarise_token_files(spark, path)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark question, also with other numbers, names or units."""
+    return decontaminate.benchmark_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def held_out() -> Column:
+    """A quarter of the documents, from which no label is learned."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def fitted_toxicity(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
+    """The toxicity model of a folder's labels, without those of the held-out documents."""
+    learned = table(spark, root, "labels").where(~held_out())
+    return toxicity.fit_toxicity(table(spark, root, "documents"), learned)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is toxic, and whether it reaches 0.3."""
+    found = toxicity.score_toxicity(table(spark, root, "documents"), fitted_toxicity(spark, root))
+    return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+#: Hosts and paths that are decided without a model.
+URL_RULES = [
+    urls.UrlRule("com", "/", "allow"),
+    urls.UrlRule("example.com", "/en/", "block"),
+    urls.UrlRule("www.example.com", "/en/", "allow"),
+    urls.UrlRule("net", "/es/", "block"),
+    urls.UrlRule("net", "/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    return urls.judge_urls(table(spark, root, "pages"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as its record in the WARC archives, written and read back."""
+    path = new_folder(spark, "archives")
+    warc.write_archives(table(spark, root, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    found = search.top_k(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256.0)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence of every document, by its own notice or by a licence file of its source and language."""
+    path = F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string"))
+    return licenses.scan_licenses(table(spark, root, "documents"), path)
