@@ -26,10 +26,9 @@ def components(links: DataFrame) -> DataFrame:
     both = saved(both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     steps: list[DataFrame] = []
     while not both.isEmpty():
-        order = F.struct(F.xxhash64("b", F.lit(len(steps) // 2)), "b")
-        first = both.groupBy("a").agg(F.min(order).alias("near"))
-        own = F.struct(F.xxhash64("a", F.lit(len(steps) // 2)).alias("h"), F.col("a").alias("b"))
-        steps.append(saved(first.select(F.col("a").alias("node"), F.least("near", own)["b"].alias("root"))))
+        near, own = (F.struct(F.xxhash64(end, F.lit(len(steps) // 2)).alias("order"), F.col(end).alias("node")) for end in "ba")
+        first = both.groupBy("a").agg(F.min(F.least(near, own))["node"].alias("root"))
+        steps.append(saved(first.withColumnRenamed("a", "node")))
         for end in ("a", "b"):
             to = steps[-1].select(F.col("node").alias(end), F.col("root").alias("to"))
             both = both.join(to, end).drop(end).withColumnRenamed("to", end)
