@@ -56,14 +56,14 @@ def forest(prints: np.ndarray, part: np.ndarray, max_bits: int) -> Iterator[tupl
     If ``part`` has two values, only pairs across them count. Each fingerprint is taken up once and
     compared with those that no link has reached yet.
     """
-    across = part.min() != part.max()
+    across, bits = part.min() != part.max(), prints.view(np.uint64)  # counting bits of a signed number drops its sign
     waiting = np.arange(1, len(prints))
     frontier = [0]
     while frontier or len(waiting):
         if not frontier:
             frontier, waiting = [int(waiting[0])], waiting[1:]
         at = frontier.pop()
-        near = np.bitwise_count(prints[waiting] ^ prints[at]) <= max_bits
+        near = np.bitwise_count(bits[waiting] ^ bits[at]) <= max_bits
         if across:
             near &= part[waiting] != part[at]
         for other in waiting[near].tolist():
