@@ -86,11 +86,14 @@ def _runs(changes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.append(starts, n))
 
 
-def _extended(half: int):
-    """Second level: full windows over repeated half windows, in runs that share their half window."""
+def _extended(half: int, names: list[str]):
+    """Second level: full windows over repeated half windows, in runs that share their half window.
+
+    ``names``: the columns of ids, ties, texts and places of repeated half windows.
+    """
     def find(batch: pa.RecordBatch) -> dict:
-        ids, ties = batch.column("id").to_numpy(), batch.column("tie").to_numpy()
-        all_texts, all_places = texts(batch.column("text")), batch.column("places")
+        id_column, tie_column, text_column, all_places = (batch.column(n) for n in names)
+        ids, ties, all_texts = id_column.to_numpy(), tie_column.to_numpy(), texts(text_column)
         keys, wholes, rows, places = [], [], [], []
         for row in np.lexsort((ties, ids)).tolist():
             if all_places[row].is_valid:
@@ -110,7 +113,7 @@ def _extended(half: int):
         settled, of = later[starts], pa.array(row[starts])
         own = np.where(settled, scramble(key[starts] + starts.astype(np.uint64) + ODD[0]), key[starts])
         hashes = [None if s else whole[a:a + n].tobytes() for s, a, n in zip(settled.tolist(), starts.tolist(), lengths.tolist())]
-        return {"key": pa.array(own.view(np.int64)), "id": batch.column("id").take(of), "tie": batch.column("tie").take(of),
+        return {"key": pa.array(own.view(np.int64)), "id": id_column.take(of), "tie": tie_column.take(of),
                 "place": pa.array(place[starts].astype(np.int32)), "n": pa.array(lengths.astype(np.int32)),
                 "hashes": pa.array(hashes, pa.binary())}
     return by_batch(find)
@@ -167,21 +170,22 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     """
     if window < 4 or window % 2:
         raise ValueError("window must be an even number of at least 4 words")
-    half, tie_of = window // 2, F.hash(col(text_col))
-    plain = docs.select(F.coalesce(col(id_col).cast("long"), F.lit(LAST_ID)).alias("id"), tie_of.alias("tie"),
-                        col(text_col).alias("text"))
-    seen = plain.mapInArrow(_candidates(half), "key long, repeated boolean, id long, tie int, place int")
+    half = window // 2
+    key, tie, places, spans, n_words, n_removed = spare_names(docs, "key", "tie", "places", "spans", "n_words", "n_removed")
+    # Both joins below read this one frame in full, so Spark shuffles the texts once and reads them twice.
+    keyed = docs.withColumns({key: F.coalesce(col(id_col).cast("long"), F.lit(LAST_ID)), tie: F.hash(col(text_col))})
+    seen = keyed.select(F.col(key).alias("id"), F.col(tie).alias("tie"), col(text_col).alias("text")).mapInArrow(
+        _candidates(half), "key long, repeated boolean, id long, tie int, place int")
     seen = seen.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("key")))
-    repeated = seen.where("repeated or times > 1").groupBy("id", "tie").agg(F.collect_list("place").alias("places"))
-    windows = plain.join(repeated, ["id", "tie"]).mapInArrow(
-        _extended(half), "key long, id long, tie int, place int, n int, hashes binary")
+    repeated = seen.where("repeated or times > 1").groupBy(F.col("id").alias(key), F.col("tie").alias(tie)).agg(
+        F.collect_list("place").alias(places))
+    windows = keyed.join(repeated, [key, tie], "left").mapInArrow(
+        _extended(half, [key, tie, text_col, places]), "key long, id long, tie int, place int, n int, hashes binary")
     later = windows.repartition("key").sortWithinPartitions("key").mapInArrow(_later, "id long, tie int, place int, n int")
 
-    key, tie, spans, n_words, n_removed = spare_names(docs, "key", "tie", "spans", "n_words", "n_removed")
     spans_of = later.groupBy(F.col("id").alias(key), F.col("tie").alias(tie)).agg(
         F.collect_list(F.struct("place", "n")).alias(spans))
-    marked = (docs.withColumn(key, F.coalesce(col(id_col).cast("long"), F.lit(LAST_ID))).withColumn(tie, tie_of)
-              .join(spans_of, [key, tie], "left").drop(key, tie))
+    marked = keyed.join(spans_of, [key, tie], "left").drop(key, tie)
     at = marked.columns.index(text_col)
 
     def cut(batches):
