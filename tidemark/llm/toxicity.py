@@ -79,10 +79,9 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Scores of prefixes, the extreme-value law (rate, log_size) and the logistic curve."""
+    """Scores of prefixes, the size of the extreme-value law and the logistic curve."""
 
     known: dict[str, float]
-    rate: float = 1.0
     log_size: float = 0.0
     slope: float = 1.0
     offset: float = 0.0
@@ -90,7 +89,7 @@ class ToxicityModel:
     def passages(self, scores: np.ndarray, level: float = 0.0) -> list[tuple[int, int, float]]:
         """Passages whose score is beyond what the best one of clean text this long is expected to have."""
         usual = self.log_size + np.log(max(1, len(scores)))
-        return [(a, b, self.rate * s - usual) for a, b, s in segments(scores) if self.rate * s - usual > level]
+        return [(a, b, s - usual) for a, b, s in segments(scores) if s - usual > level]
 
     def evidence(self, scores: np.ndarray) -> float:
         return float(sum(x for _, _, x in self.passages(scores)))
@@ -142,13 +141,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     clean = tail[~tail["toxic"] & (tail["n"] > 0)]
     if clean.empty or not tail["toxic"].any():
         return ToxicityModel({}, offset=-30.0)
-    # Moments of the extreme-value law: its spread gives the rate, its mean the size.
-    rate = 1.0
-    size = float((rate * clean["best"] - np.log(clean["n"])).mean()) - np.euler_gamma
-    model = ToxicityModel(model.known, rate, max(size, -np.log(clean["n"].mean())))
+    # Log-odds make the law's rate one; the mean of the best passages in clean text gives its size.
+    size = float((clean["best"] - np.log(clean["n"])).mean()) - np.euler_gamma
+    model = ToxicityModel(model.known, log_size=max(size, -np.log(clean["n"].mean())))
     found = _evidence(rows.where(later), model, "id", "text", ["toxic"]).toPandas()
     slope, offset = _logistic(found["evidence"].to_numpy(), found["toxic"].to_numpy().astype(float))
-    return ToxicityModel(model.known, model.rate, model.log_size, slope, offset)
+    return ToxicityModel(model.known, model.log_size, slope, offset)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:

@@ -138,9 +138,9 @@ def fit_urls(urls: DataFrame) -> UrlModel:
     # Accepting from a bin on keeps the good ones there and above, and rejects the bad ones below.
     good, bad = bins["good"].to_numpy(), bins["bad"].to_numpy()
     right = good[::-1].cumsum()[::-1] / good.sum() + (bad.cumsum() - bad) / bad.sum()
-    counts = fitted + rest
-    return UrlModel((_log_likelihood(counts[1]) - _log_likelihood(counts[0])).astype(np.float32),
-                    float(bins["score"][int(right.argmax())]) - 0.005)
+    best, counts = int(right.argmax()), fitted + rest
+    threshold = (bins["score"][best] + bins["score"][max(0, best - 1)]) / 2  # half-way to the rejected ones
+    return UrlModel((_log_likelihood(counts[1]) - _log_likelihood(counts[0])).astype(np.float32), float(threshold))
 
 
 def score_urls(pages: DataFrame, model: UrlModel, url_col: str = "url", more: list[str] | None = None) -> DataFrame:
