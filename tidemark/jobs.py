@@ -121,33 +121,33 @@ def country_performance(spark: SparkSession, root: str, date_range=YEAR) -> Data
     return app_reports.country_performance(w.dim_user, w.topups, date_range)
 
 
-def repeat_payers(spark: SparkSession, root: str) -> DataFrame:
-    return app_reports.repeat_payers(_w(spark, root).topups, YEAR)
+def repeat_payers(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return app_reports.repeat_payers(_w(spark, root).topups, date_range)
 
 
-def engagement_analysis(spark: SparkSession, root: str) -> DataFrame:
+def engagement_analysis(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
     w = _w(spark, root)
     return app_reports.engagement_analysis(w.dim_user, w.user_daily_activity, w.activity,
-                                           w.account_state, YEAR)
+                                           w.account_state, date_range)
 
 
-def platform_kpis(spark: SparkSession, root: str) -> DataFrame:
+def platform_kpis(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
     w = _w(spark, root)
-    return app_reports.platform_kpis(w.dim_user, w.activity, w.topups, w.ledger, YEAR)
+    return app_reports.platform_kpis(w.dim_user, w.activity, w.topups, w.ledger, date_range)
 
 
-def daily_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+def daily_revenue_trend(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
     w = _w(spark, root)
-    return app_reports.daily_revenue_trend(w.dim_user, w.topups, w.ledger, YEAR)
+    return app_reports.daily_revenue_trend(w.dim_user, w.topups, w.ledger, date_range)
 
 
-def user_demographics_split(spark: SparkSession, root: str) -> DataFrame:
+def user_demographics_split(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
     w = _w(spark, root)
-    return app_reports.user_demographics_split(w.dim_user, w.account_state, YEAR)
+    return app_reports.user_demographics_split(w.dim_user, w.account_state, date_range)
 
 
-def user_location_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return app_reports.user_location_distribution(_w(spark, root).dim_user, YEAR)
+def user_location_distribution(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return app_reports.user_location_distribution(_w(spark, root).dim_user, date_range)
 
 
 def top_users(spark: SparkSession, root: str) -> DataFrame:
@@ -160,8 +160,8 @@ def payer_segments(spark: SparkSession, root: str) -> DataFrame:
     return app_reports.payer_segments(w.dim_user, w.topups)
 
 
-def package_mix(spark: SparkSession, root: str) -> DataFrame:
-    return app_reports.package_mix(_w(spark, root).topups, YEAR)
+def package_mix(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return app_reports.package_mix(_w(spark, root).topups, date_range)
 
 
 def ltv_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -172,14 +172,14 @@ def approx_ltv_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return app_reports.approx_ltv_quantiles(_w(spark, root).topups)
 
 
-def monetization_kpis(spark: SparkSession, root: str) -> DataFrame:
+def monetization_kpis(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
     w = _w(spark, root)
-    return app_reports.monetization_kpis(w.dim_user, w.topups, w.account_state, YEAR)
+    return app_reports.monetization_kpis(w.dim_user, w.topups, w.account_state, date_range)
 
 
-def activation_bottleneck(spark: SparkSession, root: str) -> DataFrame:
+def activation_bottleneck(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
     w = _w(spark, root)
-    return app_reports.activation_bottleneck(w.dim_user, w.account_state, w.topups, YEAR)
+    return app_reports.activation_bottleneck(w.dim_user, w.account_state, w.topups, date_range)
 
 
 def signup_funnel(spark: SparkSession, root: str, current=LAST_30, previous=PRIOR_30) -> DataFrame:
@@ -272,8 +272,8 @@ def metric_daily_trend(spark: SparkSession, root: str, metric_names=("spend", "r
                                       list(dims))
 
 
-def channel_efficiency(spark: SparkSession, root: str) -> DataFrame:
-    return executive.channel_efficiency(_w(spark, root).exec_daily, YEAR)
+def channel_efficiency(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return executive.channel_efficiency(_w(spark, root).exec_daily, date_range)
 
 
 def channel_mix_over_time(spark: SparkSession, root: str) -> DataFrame:
@@ -290,8 +290,8 @@ def target_tracking(spark: SparkSession, root: str, date_range=DEC, targets=None
                                      targets or executive.DEFAULT_TARGETS)
 
 
-def acquisition_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return executive.acquisition_funnel(_w(spark, root).exec_daily, YEAR)
+def acquisition_funnel(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return executive.acquisition_funnel(_w(spark, root).exec_daily, date_range)
 
 
 def combined_channel_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -322,8 +322,8 @@ def insight_sentences(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- marketing
-def ads_kpis_daily(spark: SparkSession, root: str) -> DataFrame:
-    return marketing.ads_kpis_daily(_w(spark, root).ads, YEAR)
+def ads_kpis_daily(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return marketing.ads_kpis_daily(_w(spark, root).ads, date_range)
 
 
 def ads_breakdown(spark: SparkSession, root: str, date_range=YEAR, breakdown="keyword_text",
@@ -331,12 +331,12 @@ def ads_breakdown(spark: SparkSession, root: str, date_range=YEAR, breakdown="ke
     return marketing.ads_breakdown(_w(spark, root).ads, date_range, breakdown, top_k)
 
 
-def campaign_efficiency_score(spark: SparkSession, root: str) -> DataFrame:
-    return marketing.campaign_efficiency_score(_w(spark, root).ads, YEAR)
+def campaign_efficiency_score(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return marketing.campaign_efficiency_score(_w(spark, root).ads, date_range)
 
 
-def campaigns_needing_attention(spark: SparkSession, root: str) -> DataFrame:
-    return marketing.campaigns_needing_attention(_w(spark, root).ads, YEAR)
+def campaigns_needing_attention(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return marketing.campaigns_needing_attention(_w(spark, root).ads, date_range)
 
 
 def social_ads_breakdown(spark: SparkSession, root: str, date_range=YEAR,
@@ -348,16 +348,16 @@ def campaign_day_pivot(spark: SparkSession, root: str) -> DataFrame:
     return marketing.campaign_day_pivot(_w(spark, root).social)
 
 
-def install_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return marketing.install_breakdown(_w(spark, root).installs, YEAR)
+def install_breakdown(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return marketing.install_breakdown(_w(spark, root).installs, date_range)
 
 
-def mobile_install_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return marketing.mobile_install_funnel(_w(spark, root).installs, YEAR)
+def mobile_install_funnel(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return marketing.mobile_install_funnel(_w(spark, root).installs, date_range)
 
 
-def search_kpis_top_queries(spark: SparkSession, root: str) -> DataFrame:
-    return marketing.search_kpis_top_queries(_w(spark, root).search, YEAR)
+def search_kpis_top_queries(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return marketing.search_kpis_top_queries(_w(spark, root).search, date_range)
 
 
 def posts_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -373,28 +373,28 @@ def web_executive_kpis(spark: SparkSession, root: str) -> DataFrame:
     return web.web_executive_kpis(_w(spark, root).web, DEC, NOV)
 
 
-def traffic_quality_score(spark: SparkSession, root: str) -> DataFrame:
-    return web.traffic_quality_score(_w(spark, root).web, YEAR)
+def traffic_quality_score(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return web.traffic_quality_score(_w(spark, root).web, date_range)
 
 
-def landing_page_opportunity(spark: SparkSession, root: str) -> DataFrame:
-    return web.landing_page_opportunity(_w(spark, root).web, YEAR)
+def landing_page_opportunity(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return web.landing_page_opportunity(_w(spark, root).web, date_range)
 
 
-def web_segments(spark: SparkSession, root: str) -> DataFrame:
-    return web.web_segments(_w(spark, root).web, YEAR)
+def web_segments(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return web.web_segments(_w(spark, root).web, date_range)
 
 
-def web_trend_diagnosis(spark: SparkSession, root: str) -> DataFrame:
-    return web.web_trend_diagnosis(_w(spark, root).web, YEAR)
+def web_trend_diagnosis(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return web.web_trend_diagnosis(_w(spark, root).web, date_range)
 
 
 def web_what_changed(spark: SparkSession, root: str) -> DataFrame:
     return web.web_what_changed(_w(spark, root).web, DEC, NOV)
 
 
-def web_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return web.web_funnel(_w(spark, root).web, YEAR)
+def web_funnel(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return web.web_funnel(_w(spark, root).web, date_range)
 
 
 def session_duration_buckets(spark: SparkSession, root: str) -> DataFrame:
@@ -420,10 +420,10 @@ def keyword_intent_summary(spark: SparkSession, root: str) -> DataFrame:
     return intent.keyword_intent_summary(_w(spark, root).ads)
 
 
-def report_recommendations(spark: SparkSession, root: str) -> DataFrame:
+def report_recommendations(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
     w = _w(spark, root)
     return app_reports.report_recommendations(w.dim_user, w.activity, w.topups, w.ledger,
-                                              w.account_state, YEAR)
+                                              w.account_state, date_range)
 
 
 # ---------------------------------------------------------------- quality
@@ -437,9 +437,9 @@ def table_inventory(spark: SparkSession, root: str) -> DataFrame:
     return quality.table_inventory(_raw(_w(spark, root)))
 
 
-def freshness_check(spark: SparkSession, root: str) -> DataFrame:
+def freshness_check(spark: SparkSession, root: str, as_of: str = "2025-01-02") -> DataFrame:
     from tidemark.plans import quality
-    return quality.freshness_check(_raw(_w(spark, root)), "2025-01-02")
+    return quality.freshness_check(_raw(_w(spark, root)), as_of)
 
 
 def key_uniqueness_check(spark: SparkSession, root: str) -> DataFrame:
@@ -447,9 +447,9 @@ def key_uniqueness_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.key_uniqueness_check(_raw(_w(spark, root)))
 
 
-def null_rate_check(spark: SparkSession, root: str) -> DataFrame:
+def null_rate_check(spark: SparkSession, root: str, threshold: float = 0.01) -> DataFrame:
     from tidemark.plans import quality
-    return quality.null_rate_check(_raw(_w(spark, root)), 0.01)
+    return quality.null_rate_check(_raw(_w(spark, root)), threshold)
 
 
 def dedupe_extract_report(spark: SparkSession, root: str) -> DataFrame:
@@ -461,8 +461,8 @@ def dedupe_extract_report(spark: SparkSession, root: str) -> DataFrame:
 def run_app_log_etl(spark: SparkSession, root: str) -> DataFrame:
     """Dry run of the app-log warehouse build: every table's row count, nothing written."""
     from tidemark.plans import etl
-    from tidemark.sources.tables import read_tables
-    return etl.run_app_log_etl(spark, read_tables(spark, Warehouse.open(spark, root).raw_root),
+    from tidemark.sources.tables import RawTables
+    return etl.run_app_log_etl(spark, RawTables(spark, Warehouse.open(spark, root).raw_root),
                                dry_run=True)
 
 
@@ -504,23 +504,24 @@ def activity_stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
             raise RuntimeError("spark.checkpoint.dir must name a shared folder for stream state")
         import tempfile
         base = tempfile.mkdtemp(prefix="tidemark-stream-")
-    source = Warehouse.open(spark, root).raw_root
+    from tidemark.sources.tables import table_path
+    source = table_path(Warehouse.open(spark, root).raw_root, "app_activity")
     return run(spark, source, f"{base.rstrip('/')}/activity-stream-{uuid.uuid4().hex}")
 
 
 # ---------------------------------------------------------------- further reports
-def search_country_device_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return marketing.search_country_device_breakdown(_w(spark, root).search, YEAR)
+def search_country_device_breakdown(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return marketing.search_country_device_breakdown(_w(spark, root).search, date_range)
 
 
-def web_metric_query(spark: SparkSession, root: str) -> DataFrame:
+def web_metric_query(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
     return metrics.metric_query(_w(spark, root).web, ["sessions", "users", "bounce_rate"],
-                                ["session_source"], YEAR)
+                                ["session_source"], date_range)
 
 
-def organic_metric_trend(spark: SparkSession, root: str) -> DataFrame:
+def organic_metric_trend(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
     return metrics.metric_query(metrics.search_totals_view(_w(spark, root).search),
-                                ["organic_clicks", "avg_position"], ["date_day"], YEAR)
+                                ["organic_clicks", "avg_position"], ["date_day"], date_range)
 
 
 def cohort_retention_monthly_paid(spark: SparkSession, root: str) -> DataFrame:
@@ -529,8 +530,8 @@ def cohort_retention_monthly_paid(spark: SparkSession, root: str) -> DataFrame:
                                            "month", "paid", 12, 1)
 
 
-def ads_device_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return marketing.ads_breakdown(_w(spark, root).ads, YEAR, "device", 20)
+def ads_device_breakdown(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return marketing.ads_breakdown(_w(spark, root).ads, date_range, "device", 20)
 
 
 
@@ -538,17 +539,17 @@ def ad_campaign_dimension(spark: SparkSession, root: str) -> DataFrame:
     return landing.dim_ad_campaigns(_w(spark, root).ads)
 
 
-def install_daily_events(spark: SparkSession, root: str) -> DataFrame:
-    return marketing.install_daily_events(_w(spark, root).installs, YEAR)
+def install_daily_events(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return marketing.install_daily_events(_w(spark, root).installs, date_range)
 
 
-def new_vs_returning(spark: SparkSession, root: str) -> DataFrame:
-    return web.new_vs_returning(_w(spark, root).web, YEAR)
+def new_vs_returning(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return web.new_vs_returning(_w(spark, root).web, date_range)
 
 
-def peak_days(spark: SparkSession, root: str) -> DataFrame:
+def peak_days(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
     w = _w(spark, root)
-    return app_reports.peak_days(w.dim_user, w.topups, w.web, YEAR)
+    return app_reports.peak_days(w.dim_user, w.topups, w.web, date_range)
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -572,8 +573,8 @@ def traffic_persona_profiles(spark: SparkSession, root: str) -> DataFrame:
     return ml.traffic_persona_profiles(_w(spark, root).web)
 
 
-def install_country_day_pivot(spark: SparkSession, root: str) -> DataFrame:
-    return marketing.install_country_day_pivot(_w(spark, root).installs, YEAR)
+def install_country_day_pivot(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return marketing.install_country_day_pivot(_w(spark, root).installs, date_range)
 
 
 

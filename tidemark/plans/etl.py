@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +26,28 @@ WAREHOUSE_TABLES = ["dim_user", "fact_user_activity", "fact_payment_topup", "fac
                     "user_daily_points", "platform_daily_overview", "platform_weekly_overview"]
 
 
+def usable_lookups(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """The IP lookups, or an empty table if they are missing or can't be read.
+
+    Users then load with empty countries. Only reading shows whether files are sound, so the
+    lookups are read once here before anything depends on them.
+    """
+    from tidemark.sources.tables import SCHEMAS
+    columns = ["ip", "country_code", "country_name", "status", "looked_up_at"]
+    try:
+        lookups = raw["ip_lookups"].select(*columns)
+        lookups.agg(*[F.max(c) for c in columns]).collect()
+        return lookups
+    except Exception as exc:
+        log.warning("loading users without countries: %s", exc)
+        return raw["app_users"].sparkSession.createDataFrame([], SCHEMAS["ip_lookups"])
+
+
 def build_app_log_tables(raw: Mapping[str, DataFrame], epoch: int = 0,
                          persist: bool = True) -> dict[str, DataFrame]:
     """Validate the exports, then build every warehouse table lazily, in load order."""
     applogs.require_columns({k: raw[k] for k in applogs.REQUIRED_COLUMNS})
-    dim = applogs.load_dim_user(raw["app_users"], raw["bonus_redeems"], raw["ip_lookups"])
-    try:
-        enriched = applogs.enrich_user_country(dim, raw["ip_lookups"])
-        dim = dim.drop("registration_country_code", "registration_country_name").join(
-            enriched.select("user_id", "registration_country_code", "registration_country_name"),
-            "user_id").select(dim.columns)
-    except Exception as exc:  # a failed lookup enrichment keeps the loaded countries
-        log.warning("country enrichment skipped: %s", exc)
+    dim = applogs.load_dim_user(raw["app_users"], raw["bonus_redeems"], usable_lookups(raw))
     activity = applogs.load_user_activity(raw["app_activity"], epoch)
     topups = applogs.load_payment_topups(raw["app_payments"], epoch)
     ledger = applogs.load_points_ledger(raw["app_payments"], raw["point_moves"],
@@ -154,7 +165,8 @@ def load_activity_files(activity_raw: DataFrame, fact_path: str, epoch: int | No
     """
     spark = activity_raw.sparkSession
     epoch = epoch or store.next_load_epoch(spark, fact_path)
-    store.append_file_load(applogs.load_user_activity(activity_raw, epoch), fact_path, epoch)
+    store.append_file_load(applogs.load_user_activity(activity_raw, epoch), fact_path, epoch,
+                           delivered=activity_raw.select("source_file"))
     return epoch
 
 
@@ -162,7 +174,8 @@ def load_payment_files(payments_raw: DataFrame, fact_path: str, epoch: int | Non
     """Load (or reload) delivered payment files into the top-up fact, by source file."""
     spark = payments_raw.sparkSession
     epoch = epoch or store.next_load_epoch(spark, fact_path)
-    store.append_file_load(applogs.load_payment_topups(payments_raw, epoch), fact_path, epoch)
+    store.append_file_load(applogs.load_payment_topups(payments_raw, epoch), fact_path, epoch,
+                           delivered=payments_raw.select("source_file"))
     return epoch
 
 
@@ -176,10 +189,12 @@ def load_ledger_files(payments_raw: DataFrame, moves_raw: DataFrame, bonus_raw:
     spark = payments_raw.sparkSession
     epoch = epoch or max(store.next_load_epoch(spark, ledger_path),
                          store.next_load_epoch(spark, quarantine_path))
+    delivered = reduce(DataFrame.unionAll, [df.select("source_file").distinct()
+                                            for df in (payments_raw, moves_raw, bonus_raw)])
     store.append_file_load(applogs.load_points_ledger(payments_raw, moves_raw, bonus_raw, epoch),
-                           ledger_path, epoch)
+                           ledger_path, epoch, delivered=delivered)
     quarantine = applogs.ledger_quarantine(payments_raw, moves_raw, bonus_raw)
-    store.append_file_load(quarantine, quarantine_path, epoch, "source_file")
+    store.append_file_load(quarantine, quarantine_path, epoch, "source_file", delivered)
     return epoch
 
 

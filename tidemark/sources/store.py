@@ -152,19 +152,22 @@ def next_load_epoch(spark: SparkSession, table_path: str) -> int:
 
 
 def append_file_load(df: DataFrame, table_path: str, epoch: int,
-                     file_col: str = "source_file_name") -> None:
+                     file_col: str = "source_file_name", delivered: DataFrame | None = None) -> None:
     """Add one delivery of export files to a table kept per source file.
 
     The rows are appended under their load epoch and file; then the list of
     delivered files is written and the load is committed with a marker. Readers
     (``read_file_loads``) take, for every file, the rows of its latest
     committed load, so reloading a file replaces its rows, a stopped load is
-    ignored, and no earlier file is deleted or rewritten.
+    ignored, and no earlier file is deleted or rewritten. ``delivered`` has one
+    column with the names of all delivered files, also of those none of whose
+    rows are in ``df``: their earlier rows go.
     """
     root = table_path.rstrip("/")
     (df.withColumn(LOAD_COL, F.lit(epoch)).write.mode("append")
      .partitionBy(LOAD_COL, file_col).parquet(f"{root}/data"))
-    (df.select(file_col).distinct().withColumn(LOAD_COL, F.lit(epoch))
+    files = df.select(file_col) if delivered is None else delivered.toDF(file_col)
+    (files.distinct().withColumn(LOAD_COL, F.lit(epoch))
      .write.mode("errorifexists").parquet(f"{root}/loads/{LOAD_COL}={epoch}"))
     _write_text_atomic(df.sparkSession, f"{root}/{LOAD_MARKER}{epoch}", str(epoch))
 

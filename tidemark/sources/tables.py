@@ -7,6 +7,8 @@ is empty, a column is all null, or a later file carries extra columns.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,9 +89,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table under ``root`` with its declared schema.
 
     For tables that may widen, columns outside the declared schema are kept
-    (merged across files, cast to double) after the declared ones.
+    (merged across files, cast to double) after the declared ones. An app-log
+    export keeps only the columns its files really have, so that a load can
+    refuse it instead of filling a missing column with NULL.
     """
     path = table_path(root, name)
+    if name in APP_EXPORTS:
+        there = set(spark.read.parquet(path).columns)
+        return spark.read.schema(T.StructType([f for f in SCHEMAS[name] if f.name in there])).parquet(path)
     if name not in WIDENING:
         return spark.read.schema(SCHEMAS[name]).parquet(path)
     merged = spark.read.option("mergeSchema", "true").parquet(path)
@@ -114,6 +121,28 @@ def read_landed(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     return reader.parquet(path)
 
 
+class RawTables(Mapping):
+    """The raw tables of a folder by name, each opened when it is asked for.
+
+    A missing or unreadable table so fails where it is used, not before.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, names=None, change=None):
+        self.spark, self.root = spark, root
+        self.names, self.change = tuple(names or SCHEMAS), change or (lambda name, df: df)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.names:
+            raise KeyError(name)
+        return self.change(name, read_table(self.spark, self.root, name))
+
+    def __iter__(self):
+        return iter(self.names)
+
+    def __len__(self) -> int:
+        return len(self.names)
+
+
 def read_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in (names or SCHEMAS)}
 

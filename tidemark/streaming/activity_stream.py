@@ -42,7 +42,7 @@ def committed_batches(spark: SparkSession, deltas_path: str) -> dict[int, str]:
 def _write_batch_deltas(deltas_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in committed_batches(spark, deltas_path):
+        if store.read_text(spark, f"{deltas_path}/{BATCH_MARKER}{batch_id}") is not None:
             return
         attempt = uuid.uuid4().hex
         counts = build_user_daily_activity(load_user_activity(batch))
@@ -106,10 +106,10 @@ def compact(spark: SparkSession, deltas_path: str, snapshot_path: str) -> None:
     current_counts(spark, deltas_path).write.mode("errorifexists").parquet(snapshot_path)
 
 
-def activity_stream_daily_counts(spark: SparkSession, source_dir: str, work_dir: str,
-                                 file_glob: str = "app_activity*.parquet") -> DataFrame:
-    """Run the stream over all files present and return the resulting daily counts."""
-    query = start_activity_stream(spark, source_dir, f"{work_dir}/checkpoint",
-                                  f"{work_dir}/deltas", file_glob)
+def activity_stream_daily_counts(spark: SparkSession, table: str, work_dir: str,
+                                 files_per_batch: int = 1000) -> DataFrame:
+    """Run the stream over all files of a table, one file or a folder, and return the daily counts."""
+    query = start_activity_stream(spark, table, f"{work_dir}/checkpoint", f"{work_dir}/deltas",
+                                  files_per_batch=files_per_batch)
     query.awaitTermination()
     return current_counts(spark, f"{work_dir}/deltas")
