@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import (app_reports, applogs, changes, cohorts, executive, intent, landing,
+from tidemark.plans import (app_reports, applogs, audience, changes, cohorts, executive, intent, landing,
                             marketing, metrics, web)
 from tidemark.plans.context import Warehouse
 
@@ -26,6 +26,26 @@ PRIOR_30 = ("2024-11-02", "2024-12-01")
 Q4 = ("2024-10-01", "2024-12-31")
 
 
+def _work_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for what a job writes, under spark.checkpoint.dir; a local one in local mode only."""
+    import tempfile
+    import uuid
+
+    from tidemark.session import checkpoint_dir
+    base = checkpoint_dir(spark)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        base = tempfile.mkdtemp(prefix="tidemark-")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def _extract(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """An extract that only one report reads."""
+    from tidemark.sources.tables import table_path
+    return spark.read.parquet(table_path(_w(spark, root).raw_root, name))
+
+
 def _w(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse.open(spark, root)
 
@@ -495,18 +515,10 @@ def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 def activity_stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream the activity exports under ``root``; state lives under spark.checkpoint.dir."""
-    import uuid
-    from tidemark.session import checkpoint_dir
     from tidemark.streaming.activity_stream import activity_stream_daily_counts as run
-    base = checkpoint_dir(spark)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder for stream state")
-        import tempfile
-        base = tempfile.mkdtemp(prefix="tidemark-stream-")
     from tidemark.sources.tables import table_path
     source = table_path(Warehouse.open(spark, root).raw_root, "app_activity")
-    return run(spark, source, f"{base.rstrip('/')}/activity-stream-{uuid.uuid4().hex}")
+    return run(spark, source, _work_dir(spark, "activity-stream"))
 
 
 # ---------------------------------------------------------------- further reports
@@ -590,3 +602,28 @@ def warehouse_grain_check(spark: SparkSession, root: str) -> DataFrame:
               "user_daily_points": w.user_daily_points, "platform_daily_overview": w.platform_daily,
               "platform_weekly_overview": w.platform_weekly, "exec_daily_fact": w.exec_daily}
     return quality.warehouse_grain_check(frames)
+
+
+# ---------------------------------------------------------------- ads by hour, place and audience
+def ads_hourly_breakdown(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return audience.ads_hourly_breakdown(_extract(spark, root, "ads_segments"), date_range)
+
+
+def ads_geo_breakdown(spark: SparkSession, root: str, date_range=YEAR,
+                      country_names=audience.COUNTRY_NAMES) -> DataFrame:
+    return audience.ads_geo_breakdown(_extract(spark, root, "ads_segments"), date_range, country_names)
+
+
+def social_audience_breakdown(spark: SparkSession, root: str, date_range=YEAR, ad_account_id=None) -> DataFrame:
+    return audience.social_audience_breakdown(_extract(spark, root, "social_ad_breakdowns"), date_range, ad_account_id)
+
+
+def campaign_intent_match(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return audience.campaign_intent_match(_w(spark, root).web, date_range)
+
+
+def ad_entity_dimensions(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write one dimension table for each level under ``output`` and return them all."""
+    w = _w(spark, root)
+    tables = audience.ad_entity_dimensions(w.raw("ads_keyword_daily"), w.raw("social_ad_insights"))
+    return audience.write_entity_dimensions(tables, output or _work_dir(spark, "ad-dimensions"))
