@@ -91,9 +91,11 @@ def test_a_corrected_file_leaves_the_quarantine(spark, workdir):
     assert [r.source_file for r in store.read_file_loads(spark, quarantine, "source_file").collect()] == ["n.csv"]
 
 
-def test_the_stream_reads_a_table_of_many_files(spark, folder):
-    root = without(folder, "app_activity")
-    spark.read.parquet(f"{folder}/app_activity.parquet").repartition(5).write.parquet(f"{root}/app_activity.parquet")
+@pytest.mark.parametrize("many", [False, True])
+def test_the_stream_reads_a_table_of_one_file_or_many(spark, folder, many):
+    root = without(folder, "app_activity") if many else folder
+    if many:
+        spark.read.parquet(f"{folder}/app_activity.parquet").repartition(5).write.parquet(f"{root}/app_activity.parquet")
     streamed = jobs.activity_stream_daily_counts(spark, root)
     batch = Warehouse(spark, root).user_daily_activity.select(*streamed.columns)
     assert streamed.exceptAll(batch).count() == batch.exceptAll(streamed).count() == 0

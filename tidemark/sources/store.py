@@ -62,6 +62,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return _read_text(spark, path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def list_files(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """Names of the files directly in ``folder`` that start with ``prefix``."""
     fs, root, _ = _fs(spark, folder)

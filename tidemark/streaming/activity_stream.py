@@ -109,7 +109,8 @@ def compact(spark: SparkSession, deltas_path: str, snapshot_path: str) -> None:
 def activity_stream_daily_counts(spark: SparkSession, table: str, work_dir: str,
                                  files_per_batch: int = 1000) -> DataFrame:
     """Run the stream over all files of a table, one file or a folder, and return the daily counts."""
-    query = start_activity_stream(spark, table, f"{work_dir}/checkpoint", f"{work_dir}/deltas",
-                                  files_per_batch=files_per_batch)
+    folder, name = table.rsplit("/", 1) if store.is_file(spark, table) else (table, "*.parquet")
+    query = start_activity_stream(spark, folder, f"{work_dir}/checkpoint", f"{work_dir}/deltas",
+                                  name, files_per_batch)
     query.awaitTermination()
     return current_counts(spark, f"{work_dir}/deltas")
