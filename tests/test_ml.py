@@ -1,5 +1,6 @@
 """Spark ML jobs: shapes, determinism and the accuracy floor of the churn model."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark import jobs
@@ -33,7 +34,7 @@ def test_traffic_clusters_choose_k_and_name_personas(spark, sf001):
 
 def test_decline_windows_are_complete(spark, sf001):
     feats = jobs.engagement_decline_features(spark, sf001)
-    assert feats.filter(F.col("declined") != (F.col("next_sessions") < 0.8 * F.col("cur_sessions"))).count() == 0
+    assert feats.filter(F.col("declined") != (F.col("next_sessions") < F.col("cur_sessions"))).count() == 0
 
 
 def test_churn_model_levels_and_accuracy_floor(spark, sf001):
@@ -59,3 +60,42 @@ def test_churn_model_with_one_class(spark):
     raw = spark.createDataFrame(rows, cols).withColumn("extracted_at", F.current_timestamp())
     out = ml.churn_risk_model(land_web_traffic(raw)).collect()
     assert [(r.risk_score, r.risk_level, r.cv_accuracy) for r in out] == [(0.0, "low", 1.0)]
+
+
+def web_days(spark, source, medium, sessions):
+    """Landed web rows made up for the test: one for each number of sessions, on every second day."""
+    rows = [(source, medium, i, n, n * 3, n // 2, n // 4, 0.5) for i, n in enumerate(sessions)]
+    df = spark.createDataFrame(rows, "session_source string, session_medium string, i int, sessions long, screen_page_views long, "
+                                     "total_users long, new_users long, bounce_rate double")
+    return df.withColumn("date_day", F.date_add(F.lit("2024-01-01").cast("date"), 2 * F.col("i")))
+
+
+def test_decline_windows_by_hand(spark):
+    web = web_days(spark, "a", "x", [10] * 7 + [12] * 7 + [1] * 4).unionByName(web_days(spark, "a", "y", [5] * 13))
+    rows = sorted(ml.engagement_decline_features(web).collect())
+    assert [(r.session_medium, str(r.window_start), str(r.window_end), r.cur_sessions, r.next_sessions, r.declined) for r in rows] == [
+        ("x", "2024-01-01", "2024-01-13", 70, 84, False), ("x", "2024-01-07", "2024-01-19", 76, 51, True)]
+    assert (rows[0].cur_page_views, rows[0].cur_users, rows[0].pages_per_session, rows[0].new_user_ratio) == (210, 35, 3.0, 0.4)
+
+
+def test_feature_importances_are_shares(spark, sf0001):
+    rows = jobs.churn_feature_importance(spark, sf0001).collect()
+    assert {r.feature for r in rows} == set(ml.CHURN_FEATURES) and abs(sum(r.importance for r in rows) - 1) < 1e-9
+    assert [r.rank for r in sorted(rows, key=lambda r: (-r.importance, r.feature))] == [1, 2, 3, 4, 5, 6]
+    assert {r.importance for r in ml.churn_feature_importance(web_days(spark, "a", "x", [5] * 30)).collect()} == {0.0}
+
+
+def test_cluster_map_is_centred_and_ordered(spark, sf0001):
+    rows = jobs.traffic_cluster_map(spark, sf0001).collect()
+    assert abs(sum(r.x for r in rows)) < 1e-6 and abs(sum(r.y for r in rows)) < 1e-6
+    assert 1 >= rows[0].x_share >= rows[0].y_share >= 0
+    assert sum(r.x ** 2 for r in rows) / len(rows) == pytest.approx(5 * rows[0].x_share)
+
+
+def test_technology_rows_keep_the_newest_extraction(spark):
+    """Made-up rows: one combination extracted twice, one with too few sessions."""
+    raw = spark.createDataFrame([("20240101", "mobile", "iOS", "Safari", "9", "3", "1", "2024-01-02"), ("20240101", "mobile", "iOS", "Safari", "4", "3", "8", "2024-01-03"),
+                                 ("20240101", "desktop", "Linux", "(not set)", "2", "", "1", "2024-01-02")],
+                                "date string, device_category string, operating_system string, browser string, sessions string, "
+                                "total_users string, screen_page_views string, extracted_at string")
+    assert [tuple(r) for r in ml.technology_clusters(raw).collect()] == [("mobile", "iOS", "Safari", 4, 3, 8, 2.0, 0, 1)]

@@ -627,3 +627,53 @@ def ad_entity_dimensions(spark: SparkSession, root: str, output: str | None = No
     w = _w(spark, root)
     tables = audience.ad_entity_dimensions(w.raw("ads_keyword_daily"), w.raw("social_ad_insights"))
     return audience.write_entity_dimensions(tables, output or _work_dir(spark, "ad-dimensions"))
+
+
+def social_account_kpis(spark: SparkSession, root: str, current=LAST_30, previous=PRIOR_30, ad_account_id=None) -> DataFrame:
+    return marketing.social_account_kpis(_w(spark, root).social, current, previous, ad_account_id)
+
+
+# ---------------------------------------------------------------- more models
+def churn_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import ml
+    return ml.churn_feature_importance(_w(spark, root).web)
+
+
+def technology_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import ml
+    return ml.technology_clusters(_extract(spark, root, "web_technology"))
+
+
+def traffic_cluster_map(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import ml
+    return ml.traffic_cluster_map(_w(spark, root).web)
+
+
+# ---------------------------------------------------------------- written reports and tables
+def land_install_report_files(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Load the delivered reports into the typed table under ``output`` and return its numbers."""
+    from tidemark.plans import install_files
+    table = install_files.load_install_report_files(_extract(spark, root, "install_report_files"),
+                                                    output or _work_dir(spark, "install-reports"))
+    return install_files.measures_as_rows(table)
+
+
+def publish_reporting_layer(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the reporting tables under ``output`` and return their control totals."""
+    from tidemark.plans import reporting
+    w = _w(spark, root)
+    landed = {"ads": lambda: w.ads, "social": lambda: w.social, "search": lambda: w.search, "web": lambda: w.web}
+    return reporting.publish_reporting_layer(spark, landed, output or _work_dir(spark, "reporting"))
+
+
+def write_performance_report(spark: SparkSession, root: str, month: str = "2024-12", date_range=None,
+                             output: str | None = None) -> DataFrame:
+    """Write one month's report, or that of a (first day, last day) pair, and return its numbers."""
+    from tidemark.operators.lineage import reuse
+    from tidemark.plans import reporting
+    w, days = _w(spark, root), date_range or reporting.month_range(month)
+    users, activity, topups, ledger, state = map(reuse, (w.dim_user, w.activity, w.topups, w.ledger, w.account_state))
+    numbers = reporting.performance_report(users, activity, w.user_daily_activity, topups, ledger, state, days)
+    advice = app_reports.report_recommendations(users, activity, topups, ledger, state, days)
+    return reporting.write_performance_report(numbers, advice, f"App performance, {days[0]} to {days[1]}",
+                                              output or _work_dir(spark, "performance-report") + ".md")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.ratios import pct, safe_div
+from tidemark.functions.ratios import pct, pct_change, safe_div
 from tidemark.operators.topk import top_k
 from tidemark.plans.metrics import DateRange, in_range
 
@@ -138,6 +138,36 @@ def social_ads_breakdown(social: DataFrame, rng: DateRange = YEAR_2024,
                     safe_div("purchase_value", "spend").alias("roas"))
 
 
+def social_account_kpis(social: DataFrame, current: DateRange, previous: DateRange,
+                        ad_account_id: str | None = None) -> DataFrame:
+    """KPIs of each ad account and of all together ('all'), against the previous period."""
+    sums = {"impressions": "impressions", "reach": "reach", "clicks": "clicks", "spend": "spend",
+            "app_installs": "app_installs", "purchases": "purchases", "revenue": "purchase_value"}
+    periods = {"current": in_range("date", current), "previous": in_range("date", previous)}
+    rows = social.filter(periods["current"] | periods["previous"])
+    if ad_account_id is not None:
+        rows = rows.filter(F.col("ad_account_id") == ad_account_id)
+    accounts = rows.groupBy("ad_account_id").agg(*[
+        F.sum(F.when(inside, F.col(source)).otherwise(0)).cast("double").alias(f"{period}_{name}")
+        for period, inside in periods.items() for name, source in sums.items()])
+    if ad_account_id is None:
+        columns = [c for c in accounts.columns if c != "ad_account_id"]
+        together = accounts.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in columns])
+        accounts = accounts.unionByName(together.withColumn("ad_account_id", F.lit("all")))
+
+    def kpis(period: str) -> dict[str, Column]:
+        c = lambda name: F.col(f"{period}_{name}")
+        return {**{name: c(name) for name in sums}, "ctr": pct(c("clicks"), c("impressions")),
+                "cpc": safe_div(c("spend"), c("clicks")), "cpm": safe_div(1000 * c("spend"), c("impressions")),
+                "frequency": safe_div(c("impressions"), c("reach")), "cpi": safe_div(c("spend"), c("app_installs")),
+                "roas": safe_div(c("revenue"), c("spend"))}
+
+    now, before = kpis("current"), kpis("previous")
+    long = accounts.select("ad_account_id", F.inline(F.array(*[
+        F.struct(F.lit(k).alias("kpi"), now[k].alias("current"), before[k].alias("previous")) for k in now])))
+    return long.select("*", pct_change("current", "previous").alias("delta_pct"))
+
+
 def campaign_day_pivot(social: DataFrame) -> DataFrame:
     """Daily social spend with one column per campaign name; absent days and campaigns are 0.
 
