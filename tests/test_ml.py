@@ -85,8 +85,8 @@ def test_feature_importances_are_shares(spark, sf0001):
     assert {r.importance for r in ml.churn_feature_importance(web_days(spark, "a", "x", [5] * 30)).collect()} == {0.0}
 
 
-def test_cluster_map_is_centred_and_ordered(spark, sf0001):
-    rows = jobs.traffic_cluster_map(spark, sf0001).collect()
+def test_cluster_map_is_centred_and_ordered(spark, sf001):
+    rows = jobs.traffic_cluster_map(spark, sf001).collect()
     assert abs(sum(r.x for r in rows)) < 1e-6 and abs(sum(r.y for r in rows)) < 1e-6
     assert 1 >= rows[0].x_share >= rows[0].y_share >= 0
     assert sum(r.x ** 2 for r in rows) / len(rows) == pytest.approx(5 * rows[0].x_share)
