@@ -53,6 +53,20 @@ def test_repeated_passages_match_a_scan_of_all_windows(unique):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found.collect()} == expected
 
 
+def test_rows_that_repeat_id_and_text_keep_what_is_first_in_them(spark):
+    """Made-up rows in several batches, so copies meet both within a batch and across tasks."""
+    first, second, third = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(1, first)] * 5 + [(2, first + " " + second)] * 5 + [(None, third)] * 5 + [(None, second + " only here")] * 5
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for size in ("2", "10000"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        try:
+            found = sorted((str(r.doc_id), r.text) for r in substring.remove_repeats(docs, window=20, single_spaces=True).collect())
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        assert found == sorted([("1", first)] * 5 + [("2", second)] * 5 + [("None", third)] * 5 + [("None", "only here")] * 5)
+
+
 def test_texts_without_repeats_keep_their_white_space(unique):
     texts = {r.doc_id: r.text for r in unique.collect()}
     for row in substring.remove_repeats(unique, window=20).collect():

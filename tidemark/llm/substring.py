@@ -95,7 +95,10 @@ def _extended(half: int, names: list[str]):
         id_column, tie_column, text_column, all_places = (batch.column(n) for n in names)
         ids, ties, all_texts = id_column.to_numpy(), tie_column.to_numpy(), texts(text_column)
         keys, wholes, rows, places = [], [], [], []
-        for row in np.lexsort((ties, ids)).tolist():
+        order = np.lexsort((ties, ids))
+        copy = np.zeros(len(order), bool)  # a row with the id and text of the one before has the same windows
+        copy[1:] = (ids[order[1:]] == ids[order[:-1]]) & (ties[order[1:]] == ties[order[:-1]])
+        for row in order[~copy].tolist():
             if all_places[row].is_valid:
                 part, whole, least = window_hashes(all_texts[row].split(), half)
                 chosen = np.flatnonzero(np.isin(least, part[all_places[row].values.to_numpy()]))
@@ -144,8 +147,11 @@ def _resolve(table: pa.Table) -> pa.RecordBatch:
     place = np.arange(len(row)) - np.repeat(np.cumsum(n[open_rows]) - n[open_rows], n[open_rows]) + first[row]
     key, ids, ties = (table.column(c).to_numpy()[row] for c in ("key", "id", "tie"))
     order = np.lexsort((place, ties, ids, whole, key))
-    later = np.zeros(len(row), bool)
-    later[order[1:]] = (whole[order[1:]] == whole[order[:-1]]) & (key[order[1:]] == key[order[:-1]])
+    start = np.ones(len(row), bool)
+    start[1:] = (whole[order[1:]] != whole[order[:-1]]) | (key[order[1:]] != key[order[:-1]])
+    first_of = order[np.maximum.accumulate(np.where(start, np.arange(len(row)), 0))]
+    later = np.zeros(len(row), bool)  # copies of the first window's row hold that same window
+    later[order] = (ids[order] != ids[first_of]) | (ties[order] != ties[first_of]) | (place[order] != place[first_of])
     row, place = row[later], place[later]
     starts, lengths = _runs((row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1), len(row))
     of = pa.array(np.concatenate((np.flatnonzero(known), row[starts])))
@@ -173,18 +179,18 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     half = window // 2
     key, tie, places, spans, n_words, n_removed = spare_names(docs, "key", "tie", "places", "spans", "n_words", "n_removed")
     # Both joins below read this one frame in full, so Spark shuffles the texts once and reads them twice.
-    keyed = docs.withColumns({key: F.coalesce(col(id_col).cast("long"), F.lit(LAST_ID)), tie: F.hash(col(text_col))})
+    keyed = docs.withColumns({key: F.coalesce(col(id_col).cast("long"), F.lit(LAST_ID)), tie: F.xxhash64(col(text_col))})
     seen = keyed.select(F.col(key).alias("id"), F.col(tie).alias("tie"), col(text_col).alias("text")).mapInArrow(
-        _candidates(half), "key long, repeated boolean, id long, tie int, place int")
+        _candidates(half), "key long, repeated boolean, id long, tie long, place int")
     seen = seen.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("key")))
     repeated = seen.where("repeated or times > 1").groupBy(F.col("id").alias(key), F.col("tie").alias(tie)).agg(
-        F.collect_list("place").alias(places))
+        F.collect_set("place").alias(places))
     windows = keyed.join(repeated, [key, tie], "left").mapInArrow(
-        _extended(half, [key, tie, text_col, places]), "key long, id long, tie int, place int, n int, hashes binary")
-    later = windows.repartition("key").sortWithinPartitions("key").mapInArrow(_later, "id long, tie int, place int, n int")
+        _extended(half, [key, tie, text_col, places]), "key long, id long, tie long, place int, n int, hashes binary")
+    later = windows.repartition("key").sortWithinPartitions("key").mapInArrow(_later, "id long, tie long, place int, n int")
 
     spans_of = later.groupBy(F.col("id").alias(key), F.col("tie").alias(tie)).agg(
-        F.collect_list(F.struct("place", "n")).alias(spans))
+        F.collect_set(F.struct("place", "n")).alias(spans))
     marked = keyed.join(spans_of, [key, tie], "left").drop(key, tie)
     at = marked.columns.index(text_col)
 
