@@ -186,6 +186,19 @@ def test_questions_are_found_with_other_values_but_consistent_ones(spark):
     assert {r.doc_id for r in decontaminate.drop_leaks(docs, items).collect()} == {3, 4, 5, 7}
 
 
+def found_in(text, question):
+    questions = decontaminate.Questions([(1, question.encode())], 5)
+    return [item for item, _, _ in questions.found_in(text.encode(), 0.8, 13)]
+
+
+def test_contradicting_values_leave_verbatim_runs_and_may_become_equal():
+    """Made-up questions: one of two equal numbers changed in a long copy, and two numbers that become one."""
+    long = "There are 7 boxes " + " ".join(f"word{chr(97 + i % 26)}{'x' * (i // 26)}" for i in range(50)) + " and 7 more boxes stay here"
+    assert found_in(long.replace("and 7", "and 8"), long) == [1]
+    sides = "a triangle has sides of 3 and 4 so how long is the third"
+    assert found_in(sides.replace("3", "5").replace("4", "5"), sides) == [1]
+
+
 def test_empty_tables(spark, workdir):
     empty = spark.createDataFrame([], SCHEMA)
     assert substring.remove_repeats(empty).count() == 0

@@ -1,9 +1,9 @@
 """Benchmark questions in training documents, also with other numbers, names or units.
 
 Both sides are reduced to templates: numbers, units and names become typed placeholders. Windows
-of template words are joined by hash; where they line up, the placeholders' values are compared,
-and a question counts as found only if each of its values always stands for the same value in the
-document. Benchmarks are small next to a corpus, so their windows go to every task, in blocks of a
+of template words are joined by hash; where they line up, the placeholders' values are compared. A
+run of windows counts if each value of the question always stands for the same value in the
+document; of other runs only what is verbatim counts. Benchmarks are small next to a corpus, so their windows go to every task, in blocks of a
 fixed size if there are many; documents are never shuffled.
 """
 
@@ -104,32 +104,49 @@ class Questions:
         for place, a, b in zip(at.tolist(), low.tolist(), high.tolist()):
             for k in range(a, b):
                 lines[int(self.item[k]), place - int(self.place[k])].append(int(self.place[k]))
+        consistent: dict[int, set[int]] = defaultdict(set)
         covered: dict[int, set[int]] = defaultdict(set)
         for (item, shift), places in lines.items():
-            if self._consistent(item, shift, places, words):
-                covered[item].update(places)
+            for part in _runs(sorted(places)):
+                changed = self._changed(item, shift, part, words)
+                if changed is None:
+                    consistent[item].update(part)
+                    covered[item].update(part)
+                else:
+                    covered[item].update(p for p in part if changed.isdisjoint(range(p, p + self.size)))
         for item, places in covered.items():
-            longest = _longest(sorted(places)) + self.size - 1
-            if len(places) >= share * self.count[item] or longest >= run:
+            longest = _longest(places) + self.size - 1 if places else 0
+            # Next to values that contradict each other, a verbatim run must be longer than ``run``.
+            if places and (len(places) >= share * self.count[item] or longest > run
+                           or longest == run and _longest(consistent[item]) + self.size - 1 == run):
                 yield self.ids[item], len(places) / self.count[item], longest
 
-    def _consistent(self, item: int, shift: int, places: list[int], words: list[bytes]) -> bool:
-        """Each value of the question stands for one value of the document, and the reverse."""
-        there, back = {}, {}
-        for at in sorted({p + i for p in places for i in range(self.size)}):
-            if self.slots[item][at]:
-                ours, theirs = (w.strip(b".,;:!?()\"'").lower() for w in (self.words[item][at], words[at + shift]))
-                if there.setdefault(ours, theirs) != theirs or back.setdefault(theirs, ours) != ours:
-                    return False
-        return True
+    def _changed(self, item: int, shift: int, places: list[int], words: list[bytes]) -> set[int] | None:
+        """Where a run has other values than the question; None if each value stands for one value of the document."""
+        there, changed, fits = {}, set(), True
+        slots, question = self.slots[item], self.words[item]
+        for at in range(places[0], places[-1] + self.size):
+            ours, theirs = question[at], words[at + shift]
+            if slots[at]:
+                ours, theirs = (w.strip(b".,;:!?()\"'").lower() for w in (ours, theirs))
+                fits &= there.setdefault(ours, theirs) == theirs
+                if ours != theirs:
+                    changed.add(at)
+        return None if fits else changed
 
 
-def _longest(places: list[int]) -> int:
-    best = length = 0
-    for i, place in enumerate(places):
-        length = length + 1 if i and place == places[i - 1] + 1 else 1
-        best = max(best, length)
-    return best
+def _runs(places: list[int]) -> list[list[int]]:
+    runs: list[list[int]] = []
+    for place in places:
+        if runs and place == runs[-1][-1] + 1:
+            runs[-1].append(place)
+        else:
+            runs.append([place])
+    return runs
+
+
+def _longest(places: set[int]) -> int:
+    return max(map(len, _runs(sorted(places))), default=0)
 
 
 def question_blocks(benchmark: DataFrame, size: int, id_col: str, text_col: str) -> Iterator[Questions]:
@@ -150,7 +167,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, share:
     """(doc_id, item_id, share, longest_run) for each benchmark item that a document holds.
 
     A document holds an item if it has at least ``share`` of its template windows of ``size``
-    words, or ``run`` words of it on end, with consistent slots. NULL, empty and very short texts
+    words, or ``run`` words of it on end, with consistent slots; if slots contradict each other, what
+    is verbatim counts, and a run of it must be longer than ``run`` words. NULL, empty and very short texts
     hold nothing and aren't found. Repeated rows are judged each for itself.
     """
     def scan(questions: Questions) -> DataFrame:
