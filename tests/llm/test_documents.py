@@ -199,6 +199,16 @@ def test_contradicting_values_leave_verbatim_runs_and_may_become_equal():
     assert found_in(sides.replace("3", "5").replace("4", "5"), sides) == [1]
 
 
+def test_names_at_the_start_of_sentences_are_names(spark):
+    """Made-up question with another name, and one whose first word is ordinary."""
+    apples = "Tom has 5 apples. Tom buys 3 more. Tom gives 2 to Ann. How many apples has Tom?"
+    docs = spark.createDataFrame([(1, apples.replace("Tom", "Eve")), (2, "Lima is the capital of Peru"), (3, "so what is it")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(10, apples), (11, "What is the capital of Chile")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(docs, items).collect()} == {(1, 10)}
+    assert {r.doc_id for r in decontaminate.drop_leaks(docs, items).collect()} == {2, 3}
+
+
 def test_empty_tables(spark, workdir):
     empty = spark.createDataFrame([], SCHEMA)
     assert substring.remove_repeats(empty).count() == 0
