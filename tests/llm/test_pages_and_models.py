@@ -102,6 +102,17 @@ def test_search_matches_all_products(spark, monkeypatch):
     assert search.top_k(rows.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_repeated_candidates_take_one_place(spark):
+    """Made-up vectors, each in several Arrow batches of one task."""
+    rows = spark.createDataFrame([(i, [float(i), 1.0]) for _ in range(6) for i in range(1, 21)], "vec_id long, embedding array<double>").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = search.top_k(rows, F.col("vec_id") == 1, k=5, scale=1.0).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(map(tuple, found)) == [(1, n + 1, 20 - n, 21 - n) for n in range(5)]
+
+
 def test_licences_come_from_notices_or_the_nearest_directory(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.py", "code"), (3, "a/b/LICENSE", "Licensed under CC BY-NC 4.0."),
              (4, "a/y.py", "# Licensed under the Apache License, Version 2.0.\ncode code code code code code code code code"), (5, "z.py", None),

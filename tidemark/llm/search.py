@@ -91,8 +91,10 @@ class Best:
         for row, own in zip(rows[better].tolist(), scores[better]):
             near = np.flatnonzero(own >= self.score[row, -1])
             score, found = np.append(self.score[row], own[near]), np.append(self.found[row], ids[near])
-            order = np.lexsort((found, -score))[:self.k]
-            self.score[row], self.found[row] = score[order], found[order]
+            order = np.lexsort((found, -score))
+            order = order[np.sort(np.unique(found[order], return_index=True)[1])][:self.k]  # each id once, with its best score
+            self.score[row], self.found[row] = -np.inf, np.iinfo(np.int64).max
+            self.score[row, :len(order)], self.found[row, :len(order)] = score[order], found[order]
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str, scale: float) -> DataFrame:
@@ -118,7 +120,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: float = 256.0, id_col
 
     Components become ``floor(scale * x)``, so scores are whole numbers, exact below 2 ** 53. Ties
     go to the smaller id. Rows with the query's own id aren't candidates; repeated candidates count
-    once, as do repeated queries. Vectors meet only those of their own length. ``is_query`` is a
+    once, with their highest score, and repeated queries once. Vectors meet only those of their own length. ``is_query`` is a
     condition on the columns of ``vectors``. Queries go to all tasks in blocks of a fixed size.
     """
     rows = _usable(vectors, id_col, vector_col, scale)
@@ -135,8 +137,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: float = 256.0, id_col
             for batch in batches:
                 for ids, matrix in _matrix(batch) if batch.num_rows else ():
                     if matrix.shape[1] in best:
-                        ids, first = np.unique(ids, return_index=True)
-                        best[matrix.shape[1]].search(ids, matrix[first])
+                        best[matrix.shape[1]].search(ids, matrix)
             for group in best.values():
                 row, place = np.nonzero(np.isfinite(group.score))
                 yield pa.RecordBatch.from_pydict({"query_id": group.ids[row], "id": group.found[row, place],
@@ -150,6 +151,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, scale: float = 256.0, id_col
         if len(block) == BLOCK:
             blocks.append(answer(block))
             block = []
-    found = reduce(DataFrame.unionAll, [*blocks, answer(block)] if block or not blocks else blocks).distinct()
+    found = reduce(DataFrame.unionAll, [*blocks, answer(block)] if block or not blocks else blocks)
+    found = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
