@@ -64,3 +64,14 @@ def by_batch(make) -> callable:
             if batch.num_rows:
                 yield pa.RecordBatch.from_pydict(make(batch))
     return run
+
+
+def by_size(make, most: int = 16 << 20) -> callable:
+    """Like ``by_batch``, for parts of a batch that hold about ``most`` bytes each, so long texts don't add up."""
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = max(1, batch.num_rows * most // max(batch.nbytes, most))
+            for at in range(0, batch.num_rows, rows):
+                yield batch.slice(at, rows)
+
+    return lambda batches: by_batch(make)(parts(batches))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, licenses, packing, search, simhash, substring, token_files, toxicity, urls, warc
+from tidemark.llm import alignment, decontaminate, licenses, packing, search, simhash, substring, token_files, toxicity, urls, warc
 from tidemark.llm.frames import new_folder
 from tidemark.llm.tokens import default_tokenizer
 
@@ -93,3 +93,13 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence of every document, by its own notice or by a licence file of its source and language."""
     path = F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string"))
     return licenses.scan_licenses(table(spark, root, "documents"), path)
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary match in every document."""
+    byte_level, pieces = default_tokenizer("byte_bpe_50k.json"), default_tokenizer("piece_bpe_32k.model")
+    aligned = alignment.align_documents(table(spark, root, "documents"), byte_level, pieces)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    rated = alignment.rate_links(alignment.save_aligned(aligned.withColumn("groups_sha256", digest).drop("groups")))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum",
+                        "groups_sha256", "n_overlaps", "n_shared")
