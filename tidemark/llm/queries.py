@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import alignment, decontaminate, licenses, packing, search, simhash, substring, token_files, toxicity, urls, warc
+from tidemark.llm import alignment, decontaminate, licenses, packing, search, simhash, substring, token_files, toxicity, urls, vector_duplicates, warc
 from tidemark.llm.frames import new_folder
 from tidemark.llm.tokens import default_tokenizer
 
@@ -103,3 +103,8 @@ def token_alignment(spark: SparkSession, root: str) -> DataFrame:
     rated = alignment.rate_links(alignment.save_aligned(aligned.withColumn("groups_sha256", digest).drop("groups")))
     return rated.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum",
                         "groups_sha256", "n_overlaps", "n_shared")
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and component of every vector among those of its label, at a cosine of 0.93."""
+    return vector_duplicates.near_duplicate_vectors(table(spark, root, "embeddings"), threshold=0.93)
