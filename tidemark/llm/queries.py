@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import alignment, decontaminate, licenses, packing, search, simhash, substring, token_files, toxicity, urls, vector_duplicates, warc
+from tidemark.llm import alignment, collocations, decontaminate, licenses, packing, search, simhash, substring, token_files, toxicity, urls, vector_duplicates, warc
 from tidemark.llm.frames import new_folder
 from tidemark.llm.tokens import default_tokenizer
 
@@ -108,3 +108,8 @@ def token_alignment(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and component of every vector among those of its label, at a cosine of 0.93."""
     return vector_duplicates.near_duplicate_vectors(table(spark, root, "embeddings"), threshold=0.93)
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, root, "documents"), least=30, top=2000)
