@@ -34,69 +34,79 @@ KIND[list(b" \t")] = 1
 KIND[list(b".,;:!?\n\v\f\r")] = 2
 
 
-class Edges:
-    """Runs of up to four words of a text, one from each word on.
-
-    ``ids`` has a row of word numbers for each run, zero after its end; ``words`` are their texts.
-    """
-
-    def __init__(self, text: bytes):
-        kind = KIND[np.frombuffer(text, np.uint8)]
-        inside = np.concatenate(([False], kind == 0, [False]))
-        starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
-        letters = np.frombuffer(text, np.uint8)[kind == 0]
-        offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
-        words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
-        self.words = [b"", *words.dictionary.to_pylist()]
-        number = np.concatenate((words.indices.to_numpy().astype(np.int64) + 1, np.zeros(LONGEST, np.int64)))
-        #: Place of each word's piece among all pieces.
-        self.piece = np.cumsum(kind == 2)[starts]
-        ends_at = np.searchsorted(self.piece, self.piece, "right")
-        places = np.arange(len(starts))
-        self.ids = np.stack([np.where(places + i < ends_at, number[places + i], 0) for i in range(LONGEST)], 1)
-
-    def sorted_sums(self, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Distinct runs in order, how often each occurs, and the flow through the run of the first 1 to 4 words
-        that starts at each of them: zero where an earlier row already has that run."""
-        first, second = (self.ids[:, i] << 32 | self.ids[:, i + 1] for i in (0, 2))
-        order = np.lexsort((second, first))
-        ids, times = self.ids[order], times[order]
-        new = np.concatenate(([True], (ids[1:] != ids[:-1]).any(1))) if len(ids) else np.zeros(0, bool)
-        at = np.flatnonzero(new)
-        ids, times = ids[at], np.add.reduceat(times, at) if len(at) else times
-        flows = []
-        for words in range(1, LONGEST + 1):
-            starts = np.flatnonzero(np.concatenate(([True], (ids[1:, :words] != ids[:-1, :words]).any(1)))) if len(ids) else at
-            flow = np.zeros(len(ids), np.int64)
-            flow[starts] = np.add.reduceat(times, starts) if len(starts) else 0
-            flows.append(np.where(ids[:, words - 1] > 0, flow, 0))
-        return ids, times, flows
-
-    def texts(self, ids: np.ndarray) -> list[bytes]:
-        return [b" ".join([self.words[i] for i in row if i]) for row in ids.tolist()]
-
-
-def _by_lang(batch: pa.RecordBatch) -> Iterator[tuple[str, Edges]]:
-    """The texts of a batch language by language, A-Z in lower case."""
+def read_edges(text: bytes) -> tuple[np.ndarray, list[bytes]]:
+    """Runs of up to four words, one from each word on: rows of word numbers, zero after the end, and the words."""
+    letters = np.frombuffer(text, np.uint8)
+    kind = KIND[letters]
+    inside = np.concatenate(([False], kind == 0, [False]))
+    starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
+    number, words = _numbered(letters[kind == 0], ends - starts)
+    number = np.concatenate((number, np.zeros(LONGEST, np.int64)))
+    piece = np.cumsum(kind == 2, dtype=np.int32)[starts]
+    ids = np.zeros((len(starts), LONGEST), np.int64)
+    goes_on = np.ones(len(starts), bool)
+    for i in range(LONGEST):
+        if i:
+            goes_on[:-i] &= piece[i:] == piece[:-i]
+            goes_on[-i:] = False
+        ids[:, i] = np.where(goes_on, number[i:i + len(starts)], 0)
+    return ids, words
+
+
+def _numbered(letters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Numbers from 1 for words that follow each other without gaps, and the word of each number."""
+    offsets = pa.py_buffer(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32))
+    found = pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(letters)]).dictionary_encode()
+    return found.indices.to_numpy().astype(np.int64) + 1, [b"", *found.dictionary.to_pylist()]
+
+
+def sums(ids: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct runs in order, how often each occurs, and the flow through the run of the first 1 to 4 words that
+    starts at each of them: zero where an earlier row already has that run."""
+    first, second = (ids[:, i] << 32 | ids[:, i + 1] for i in (0, 2))
+    order = np.lexsort((second, first))
+    ids, first, second = ids[order], first[order], second[order]
+    times = np.ones(len(ids), np.int64) if times is None else times[order]
+    if not len(ids):
+        return ids, times, [times] * LONGEST
+    new = np.concatenate(([0], 1 + np.flatnonzero((first[1:] != first[:-1]) | (second[1:] != second[:-1]))))
+    ids, times = ids[new], np.add.reduceat(times, new)
+    flows, changed = [], np.zeros(len(ids) - 1, bool)
+    for words in range(LONGEST):
+        changed |= ids[1:, words] != ids[:-1, words]
+        starts = np.concatenate(([0], 1 + np.flatnonzero(changed)))
+        flow = np.zeros(len(ids), np.int64)
+        flow[starts] = np.add.reduceat(times, starts)
+        flow[ids[:, words] == 0] = 0
+        flows.append(flow)
+    return ids, times, flows
+
+
+def phrases_of(ids: np.ndarray, words: list[bytes]) -> list[bytes]:
+    return [b" ".join([words[i] for i in row if i]) for row in ids.tolist()]
+
+
+def _by_lang(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
+    """Edges and words of a batch language by language, A-Z in lower case."""
     texts: dict[str, list[bytes]] = {}
     for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
         if text:
             texts.setdefault(lang, []).append(text.lower())
     for lang, found in texts.items():
-        yield lang, Edges(b"\n".join(found))
+        yield lang, *read_edges(b"\n".join(found))
 
 
 def frequent_starts(texts: DataFrame, groups: int, total: int) -> dict[str, set[bytes]]:
     """First words, and first pairs of words, with more edges than half a group should hold; at most four for each group."""
     def count(batch: pa.RecordBatch) -> dict:
         langs, phrases, times = [], [], []
-        for lang, edges in _by_lang(batch):
-            ids, _, flows = edges.sorted_sums(np.ones(len(edges.ids), np.int64))
-            for words in (1, 2):
-                at = np.flatnonzero(flows[words - 1])
+        for lang, ids, words in _by_lang(batch):
+            ids, _, flows = sums(ids)
+            for size in (1, 2):
+                at = np.flatnonzero(flows[size - 1])
                 langs += [lang] * len(at)
-                phrases += edges.texts(ids[at, :words])
-                times += flows[words - 1][at].tolist()
+                phrases += phrases_of(ids[at, :size], words)
+                times += flows[size - 1][at].tolist()
         return {"lang": pa.array(langs, pa.string()), "phrase": pa.array(phrases, pa.binary()), "n": pa.array(times, pa.int64())}
 
     part = texts.where(F.rand(7) < SAMPLE_BYTES / max(total, 1)) if total > SAMPLE_BYTES else texts
@@ -117,50 +127,57 @@ def phrase_counts(docs: DataFrame, least: int, lang: Column | str = "lang", text
     shared = docs.sparkSession.sparkContext.broadcast(frequent_starts(texts, groups, total) if groups > 1 else {})
 
     def deal(batch: pa.RecordBatch) -> dict:
-        """Edges of a batch as lines of text, by the group that they go to."""
-        rows = {name: [] for name in ("lang", "group", "depth", "edges", "times")}
-        for lang, edges in _by_lang(batch):
-            ids, times, _ = edges.sorted_sums(np.ones(len(edges.ids), np.int64))
+        """Edges of a batch by the group that they go to, as numbers into the words of that group."""
+        rows = {name: [] for name in ("lang", "group", "depth", "words", "ids", "times")}
+        for lang, ids, words in _by_lang(batch):
+            ids, times, _ = sums(ids)
             often = shared.value.get(lang, set())
-            one = np.array([word in often for word in edges.words])
-            place = {word: i for i, word in enumerate(edges.words)} if often else {}
+            one = np.array([word in often for word in words])
+            place = {word: i for i, word in enumerate(words)} if often else {}
             two = [place[a] << 32 | place[b] for a, b in (phrase.split(b" ") for phrase in often if b" " in phrase) if a in place and b in place]
             depth = 1 + one[ids[:, 0]] + (one[ids[:, 0]] & np.isin(ids[:, 0] << 32 | ids[:, 1], two))
-            hashes = np.array([zlib.crc32(word) for word in edges.words], np.uint64)
+            hashes = np.array([zlib.crc32(word) for word in words], np.uint64)
             mixed = np.zeros(len(ids), np.uint64)
             for i in range(3):
                 mixed = np.where(depth > i, (mixed ^ hashes[ids[:, i]]) * np.uint64(0x9E3779B97F4A7C15), mixed)
                 mixed ^= mixed >> np.uint64(29)
-            group = (mixed % np.uint64(groups)).astype(np.int64)
-            order = np.lexsort((depth, group))
-            key = group[order] * 4 + depth[order]
-            lines, sent = edges.texts(ids[order]), times[order].astype("<i8")
+            key = (mixed % np.uint64(groups)).astype(np.int64) * 4 + depth
+            order = np.argsort(key, kind="stable")
+            key, ids, times = key[order], ids[order], times[order]
             cuts = np.flatnonzero(np.diff(key, prepend=-1)).tolist()
             for a, b in zip(cuts, [*cuts[1:], len(key)]):
-                for name, value in zip(rows, (lang, int(key[a]) // 4, int(key[a]) % 4, b"\n".join(lines[a:b]), sent[a:b].tobytes())):
+                used, own = np.unique(np.append(ids[a:b], 0), return_inverse=True)  # number 0 stays 0
+                sent = (lang, int(key[a]) // 4, int(key[a]) % 4, b"\n".join([words[i] for i in used[1:].tolist()]),
+                        own[:-1].reshape(-1, LONGEST).T.astype("<i4").tobytes(), times[a:b].astype("<i8").tobytes())
+                for name, value in zip(rows, sent):
                     rows[name].append(value)
         return {name: pa.array(values, kind) for (name, values), kind in
-                zip(rows.items(), (pa.string(), pa.int64(), pa.int32(), pa.binary(), pa.binary()))}
+                zip(rows.items(), (pa.string(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()))}
 
     def flow(table: pa.Table) -> pa.Table:
         """Paths of one group: (phrase, shortest, n) stands for the phrase and its beginnings of at least ``shortest`` words."""
-        depth = table["depth"][0].as_py()
-        edges = Edges(b"\n".join(table["edges"].to_pylist()))
-        first = np.flatnonzero(np.diff(edges.piece, prepend=-1))
-        edges.ids = edges.ids[first]
-        ids, _, flows = edges.sorted_sums(np.frombuffer(b"".join(table["times"].to_pylist()), "<i8"))
+        depth, parts = table["depth"][0].as_py(), table["words"].to_pylist()
+        letters = np.frombuffer(b"\n".join(parts) + b"\n", np.uint8)
+        ends = np.flatnonzero(letters == 10)
+        number, words = _numbered(letters[letters != 10], np.diff(ends, prepend=-1) - 1)
+        ids, at = [], 0
+        for part, own in zip(parts, table["ids"].to_pylist()):
+            many = part.count(b"\n") + 1
+            ids.append(np.concatenate(([0], number[at:at + many]))[np.frombuffer(own, "<i4").reshape(LONGEST, -1).T])
+            at += many
+        ids, _, flows = sums(np.concatenate(ids), np.frombuffer(b"".join(table["times"].to_pylist()), "<i8"))
         phrases, shortest, n = [], [], []
-        for words in range(1, LONGEST + 1):
-            own = flows[words - 1]
+        for size in range(1, LONGEST + 1):
+            own = flows[size - 1]
             # Beginnings shorter than the group's depth are also counted elsewhere.
-            wanted = own >= (least if words >= depth else 1)
-            if depth <= words < LONGEST:
-                wanted &= own != flows[words]
+            wanted = own >= (least if size >= depth else 1)
+            if depth <= size < LONGEST:
+                wanted &= own != flows[size]
             at = np.flatnonzero(wanted)
-            down = np.full(len(at), words)
-            for fewer in range(words - 1, depth - 1, -1):
+            down = np.full(len(at), size)
+            for fewer in range(size - 1, depth - 1, -1):
                 down -= (down == fewer + 1) & (flows[fewer - 1][at] == own[at])
-            phrases += edges.texts(ids[at, :words])
+            phrases += phrases_of(ids[at, :size], words)
             shortest += down.tolist()
             n += own[at].tolist()
         phrases.append(b"")
@@ -169,7 +186,7 @@ def phrase_counts(docs: DataFrame, least: int, lang: Column | str = "lang", text
         return pa.table({"lang": pa.array([table["lang"][0].as_py()] * len(n), pa.string()), "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
                          "shortest": pa.array(shortest, pa.int32()), "n": pa.array(n, pa.int64())})
 
-    edges = texts.mapInArrow(by_size(deal, STEP_BYTES), "lang string, group long, depth int, edges binary, times binary")
+    edges = texts.mapInArrow(by_size(deal, STEP_BYTES), "lang string, group long, depth int, words binary, ids binary, times binary")
     paths = edges.groupBy("lang", "group", "depth").applyInArrow(flow, "lang string, phrase string, shortest int, n long")
     words = F.split("phrase", " ", -1)
     each = F.transform(F.sequence("shortest", F.size(words)), lambda i: F.array_join(F.slice(words, 1, i), " "))
