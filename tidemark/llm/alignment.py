@@ -14,7 +14,7 @@ from __future__ import annotations
 import functools
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, repeat
 
 import numpy as np
@@ -32,13 +32,12 @@ WHITE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 JOINS = WHITE.replace(r" \t-\r", r"\t\x0b-\r")
 PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+(?:[{JOINS}][{WHITE}]*(?:[^{WHITE}]+|\\Z))*|[{WHITE}]+")
 UNEVEN = re.compile(f"[{WHITE}][ \\n]")
-ENDS_OPEN = re.compile(f"[{WHITE}]\\Z")
-#: Pieces in the memo before it starts anew.
-MEMO_PIECES = 400_000
+#: Pieces in the memo before half of them go.
+MEMO_PIECES = 250_000
 #: Pieces that are encoded in one go.
-RUN_PIECES = 10_000
+RUN_PIECES = 256
 #: Text that is aligned at once.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 2 << 20
 
 Rows = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -102,18 +101,25 @@ class Alignment:
         self.size = max(len(self.length_a), len(self.length_b))
         self.written = [f"{i}{sign}" for sign in ",|;" for i in range(self.size)]
         self.written_length = np.array(list(map(len, self.written)))
-        self._forget()
+        self.row: dict[str, int] = {}
+        self.groups: list[str] = []
+        #: Tokens a, tokens b, groups, overlaps and pairs that share a group; all 0 if tokens don't spell the piece.
+        self.numbers = np.zeros((5, 0), np.int64)
+        self.links = np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int64)
 
     def _bytes_of(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
     def _forget(self) -> None:
-        self.row: dict[str, int] = {}
-        self.groups: list[str] = []
-        #: Tokens a, tokens b, groups, overlaps and pairs that share a group; all 0 if tokens don't spell the piece.
-        self.numbers = np.zeros((5, 0), np.int64)
-        self.links = np.zeros(0, np.int64)
+        """Only the most used half of the memo stays."""
+        keep = np.sort(np.argsort(-self.uses, kind="stable")[:MEMO_PIECES // 2])
+        names, many = list(self.row), self.numbers[2]
+        self.row = {names[i]: place for place, i in enumerate(keep.tolist())}
+        self.groups = [self.groups[i] for i in keep.tolist()]
+        self.links = self.links[_ranges((np.cumsum(many) - many)[keep], many[keep])]
+        self.numbers, self.uses = self.numbers[:, keep], self.uses[keep] // 2
 
     def keys(self, text: str) -> list[str]:
         """The pieces of a space and the text; a key without white space in front stands for one with a space."""
@@ -130,23 +136,23 @@ class Alignment:
             unknown = [keys[i] for i in new.tolist()]
             self._learn(list(dict.fromkeys(unknown)))
             found[new] = list(map(self.row.__getitem__, unknown))
+        self.uses = np.bincount(found, minlength=len(self.row)) + np.pad(self.uses, (0, len(self.row) - len(self.uses)))
         return found
 
     def _learn(self, keys: list[str]) -> None:
-        pieces = {key: key if key[:1] in (" ", "\n") and key else " " + key for key in keys}
         # What ends in white space can't stand before another piece.
-        ends_open = {key for key, piece in pieces.items() if ENDS_OPEN.search(piece)}
-        closed = [key for key in keys if key not in ends_open]
-        runs = [closed[i:i + RUN_PIECES] for i in range(0, len(closed), RUN_PIECES)] + [[key] for key in ends_open]
+        closed = [key for key in keys if key and not key[-1].isspace()]
+        runs = [closed[i:i + RUN_PIECES] for i in range(0, len(closed), RUN_PIECES)] + [[key] for key in keys if not key or key[-1].isspace()]
         a, b, lengths = [], [], []
         while runs:
             run = runs.pop()
-            found = self._encode("".join(map(pieces.__getitem__, run)))
+            pieces = [key if key[:1] in (" ", "\n") and key else " " + key for key in run]
+            found = self._encode("".join(pieces))
             if not found and len(run) > 1:
                 runs += [run[:len(run) // 2], run[len(run) // 2:]]
                 continue
             self.row.update(zip(run, range(len(self.row), len(self.row) + len(run))))
-            lengths += [len(pieces[key].encode()) for key in run] if found else [0]
+            lengths += [len(piece) if piece.isascii() else len(piece.encode()) for piece in pieces] if found else [0]
             a += found[0] if found else []
             b += found[1] if found else []
         self._align(np.array(a, np.int64), np.array(b, np.int64), np.cumsum([0, *lengths]))
@@ -213,18 +219,20 @@ def alignment(byte_level: str, pieces: str) -> Alignment:
     return Alignment(byte_level, pieces)
 
 
-def align_documents(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def align_documents(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "doc_id", text_col: str = "text",
+                    write_groups: Callable[[str], str] = str) -> DataFrame:
     """(doc_id, n_a, n_b, n_groups, n_overlaps, n_shared, groups, links): one row for each row of ``docs``.
 
     ``byte_level`` is the file of a byte-level BPE tokenizer (a), ``pieces`` that of a piece model with
     byte fallback (b). Both read a space and the text. ``groups`` lists the token ids between
-    offsets where both end; ``n_overlaps`` counts pairs of tokens with a byte in common, ``n_shared``
+    offsets where both end, like ``a1,a2|b1;a3|b2,b3``, as ``write_groups`` puts it (a digest, say); ``n_overlaps`` counts pairs of tokens with a byte in common, ``n_shared``
     pairs in the same group, and ``links`` holds the pairs that end together as ``(a << 32) + b``.
     NULL and empty texts, and texts that either tokenizer doesn't give back byte by byte, have no
     tokens. NULL and repeated ids stay as they are; an empty table gives no rows.
     """
     def align(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch.column(0)} | alignment(byte_level, pieces).documents(batch.column(1).to_pylist())
+        found = alignment(byte_level, pieces).documents(batch.column(1).to_pylist())
+        return {"doc_id": batch.column(0)} | found | {"groups": list(map(write_groups, found["groups"]))}
 
     return docs.select(col(id_col).cast("long").alias("doc_id"), col(text_col).cast("string")).mapInArrow(
         by_size(align, STEP_BYTES), "doc_id long, n_a long, n_b long, n_groups long, n_overlaps long, n_shared long, "

@@ -24,7 +24,7 @@ from tidemark.llm.frames import by_size, col, saved
 #: Words of the longest phrase.
 LONGEST = 4
 #: Bytes of text whose edges are counted before they are sent on, and whose edges meet in one group.
-STEP_BYTES, GROUP_BYTES = 4 << 20, 12 << 20
+STEP_BYTES, GROUP_BYTES = 3 << 20, 5 << 20
 #: Text that the most frequent first words are looked for in.
 SAMPLE_BYTES = 32 << 20
 
@@ -41,9 +41,9 @@ def read_edges(text: bytes) -> tuple[np.ndarray, list[bytes]]:
     inside = np.concatenate(([False], kind == 0, [False]))
     starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
     number, words = _numbered(letters[kind == 0], ends - starts)
-    number = np.concatenate((number, np.zeros(LONGEST, np.int64)))
+    number = np.concatenate((number, np.zeros(LONGEST, np.int32)))
     piece = np.cumsum(kind == 2, dtype=np.int32)[starts]
-    ids = np.zeros((len(starts), LONGEST), np.int64)
+    ids = np.zeros((len(starts), LONGEST), np.int32)
     goes_on = np.ones(len(starts), bool)
     for i in range(LONGEST):
         if i:
@@ -57,13 +57,18 @@ def _numbered(letters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, lis
     """Numbers from 1 for words that follow each other without gaps, and the word of each number."""
     offsets = pa.py_buffer(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32))
     found = pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(letters)]).dictionary_encode()
-    return found.indices.to_numpy().astype(np.int64) + 1, [b"", *found.dictionary.to_pylist()]
+    return found.indices.to_numpy() + np.int32(1), [b"", *found.dictionary.to_pylist()]
+
+
+def _pairs(ids: np.ndarray, at: int) -> np.ndarray:
+    """Two neighbouring words as one number."""
+    return ids[:, at].astype(np.int64) << 32 | ids[:, at + 1]
 
 
 def sums(ids: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Distinct runs in order, how often each occurs, and the flow through the run of the first 1 to 4 words that
     starts at each of them: zero where an earlier row already has that run."""
-    first, second = (ids[:, i] << 32 | ids[:, i + 1] for i in (0, 2))
+    first, second = _pairs(ids, 0), _pairs(ids, 2)
     order = np.lexsort((second, first))
     ids, first, second = ids[order], first[order], second[order]
     times = np.ones(len(ids), np.int64) if times is None else times[order]
@@ -135,7 +140,7 @@ def phrase_counts(docs: DataFrame, least: int, lang: Column | str = "lang", text
             one = np.array([word in often for word in words])
             place = {word: i for i, word in enumerate(words)} if often else {}
             two = [place[a] << 32 | place[b] for a, b in (phrase.split(b" ") for phrase in often if b" " in phrase) if a in place and b in place]
-            depth = 1 + one[ids[:, 0]] + (one[ids[:, 0]] & np.isin(ids[:, 0] << 32 | ids[:, 1], two))
+            depth = 1 + one[ids[:, 0]] + (one[ids[:, 0]] & np.isin(_pairs(ids, 0), two))
             hashes = np.array([zlib.crc32(word) for word in words], np.uint64)
             mixed = np.zeros(len(ids), np.uint64)
             for i in range(3):
@@ -163,7 +168,7 @@ def phrase_counts(docs: DataFrame, least: int, lang: Column | str = "lang", text
         ids, at = [], 0
         for part, own in zip(parts, table["ids"].to_pylist()):
             many = part.count(b"\n") + 1
-            ids.append(np.concatenate(([0], number[at:at + many]))[np.frombuffer(own, "<i4").reshape(LONGEST, -1).T])
+            ids.append(np.append(np.int32(0), number[at:at + many])[np.frombuffer(own, "<i4").reshape(LONGEST, -1).T])
             at += many
         ids, _, flows = sums(np.concatenate(ids), np.frombuffer(b"".join(table["times"].to_pylist()), "<i8"))
         phrases, shortest, n = [], [], []

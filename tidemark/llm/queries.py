@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,11 +100,11 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 def token_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of a byte-level and a piece vocabulary match in every document."""
     byte_level, pieces = default_tokenizer("byte_bpe_50k.json"), default_tokenizer("piece_bpe_32k.model")
-    aligned = alignment.align_documents(table(spark, root, "documents"), byte_level, pieces)
-    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    rated = alignment.rate_links(alignment.save_aligned(aligned.withColumn("groups_sha256", digest).drop("groups")))
+    digest = lambda groups: hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+    aligned = alignment.align_documents(table(spark, root, "documents"), byte_level, pieces, write_groups=digest)
+    rated = alignment.rate_links(alignment.save_aligned(aligned))
     return rated.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum",
-                        "groups_sha256", "n_overlaps", "n_shared")
+                        F.col("groups").alias("groups_sha256"), "n_overlaps", "n_shared")
 
 
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
