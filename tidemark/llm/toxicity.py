@@ -115,7 +115,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     share = min(1.0, max_docs / max(1, known.count()))
     bucket = F.pmod(F.xxhash64("id", F.lit("toxicity")), F.lit(1 << 20))
     known = known.where(bucket < int(share * (1 << 20)))
-    rows = docs.select(col(id_col).alias("id"), col(text_col).alias("text")).join(known, "id")
+    rows = docs.select(col(id_col).alias("id"), col(text_col).alias("text")).join(F.broadcast(known), "id")  # at most about max_docs labels
     later = F.pmod(F.xxhash64("id", F.lit("curve")), F.lit(4)) == 0
 
     def held(batch: pa.RecordBatch) -> dict:
