@@ -51,10 +51,19 @@ def test_column_name_rules(spark):
     assert appsflyer_column_name("deposit (Event counter)") == "deposit_event_counter"
     assert appsflyer_column_name("af_purchase (Unique users)") == "af_purchase_unique_users"
     assert appsflyer_column_name("Loyal Users/Installs") == "loyal_users_per_install"
+    assert (appsflyer_column_name("af(x)"), appsflyer_column_name("/a"), appsflyer_column_name("A  b_/ c")) == ("afx", "per_a", "a_b_per_c")
     df = spark.createDataFrame([(1, 2)], "`Total Cost` int, `sign up (Unique users)` int")
     assert normalise_appsflyer_columns(df).columns == ["total_cost", "sign_up_unique_users"]
 
 
+def test_quoted_line_breaks_stay_in_their_field(spark, workdir):
+    # Rows made up for the test.
+    _write(f"{workdir}/activity_2024-03.csv",
+           "UserID,Created Date,Type,Title\r\nu1,2024-03-02,NOTE,\"first line\nsecond, line\"\r\nu2,2024-03-03,NOTE,plain\r\n")
+    rows = read_export_csv(spark, f"{workdir}/activity_2024-03.csv", "activity").orderBy("source_row").collect()
+    assert [(r.source_row, r.user_id, r.title) for r in rows] == [(2, "u1", "first line\nsecond, line"), (3, "u2", "plain")]
+
+
 def test_line_numbers_survive_file_splits(spark, workdir):
     # Rows made up for the test; a tiny split size forces each file into many splits.
     lines = ["UserID,Created Date,Type,Title"] + [f"u{i},2024-01-02 10:00:00,LAUNCH_SERVER,t{i}"

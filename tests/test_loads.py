@@ -8,6 +8,7 @@ from tidemark.operators.keys import upsert_by_key
 from tidemark.plans import applogs, etl
 from tidemark.plans.context import Warehouse
 from tidemark.sources import store
+from tidemark.sources.months import read_months
 from tidemark.sources.tables import EXTRACTS, read_tables
 
 SCHEMA = "k1 string, k2 bigint, v double"
@@ -151,20 +152,22 @@ def test_platform_loads_write_versions_idempotently(spark, sf0001, workdir):
     second = {r.table_name: r for r in
               etl.run_platform_loads(spark, raw, "lookback", "2024-12-31", tables_root=root).collect()}
     assert all(second[n].rows_before == first[n] == second[n].rows_after for n in first)
-    assert store.list_versions(spark, f"{root}/posts") == ["v000001", "v000002", "v000003"]
+    loads = store.list_folders(spark, f"{root}/posts", "load=")
+    etl.run_platform_loads(spark, raw, "lookback", "2024-12-31", tables_root=root)
+    assert store.list_folders(spark, f"{root}/posts", "load=") == loads
 
 
 def test_table_maintenance_writers(spark, sf0001, workdir):
     w = Warehouse(spark, sf0001)
     path = etl.write_deduplicated_ads(w.raw("ads_keyword_daily"), f"{workdir}/ads")
     assert spark.read.parquet(path).count() == w.ads.count()
-    etl.upsert_posts_daily_metrics(spark, f"{workdir}/posts_daily", w.posts)
-    etl.upsert_posts_daily_metrics(spark, f"{workdir}/posts_daily", w.posts)
-    daily = store.read_current(spark, f"{workdir}/posts_daily")
+    assert etl.upsert_posts_daily_metrics(f"{workdir}/posts_daily", w.posts)
+    assert etl.upsert_posts_daily_metrics(f"{workdir}/posts_daily", w.posts) == []
+    daily = read_months(spark, f"{workdir}/posts_daily")
     assert daily.count() == daily.select("created_date", "username").distinct().count()
-    etl.upsert_social_insights(spark, f"{workdir}/social", w.raw("social_ad_insights"))
-    etl.upsert_social_insights(spark, f"{workdir}/social", w.raw("social_ad_insights"))
-    assert store.read_current(spark, f"{workdir}/social").count() == w.social.count()
+    etl.upsert_social_insights(f"{workdir}/social", w.raw("social_ad_insights"))
+    etl.upsert_social_insights(f"{workdir}/social", w.raw("social_ad_insights"))
+    assert read_months(spark, f"{workdir}/social").count() == w.social.count()
     store.write_version(w.dim_user.withColumn("registration_country_code", F.lit(None).cast("string"))
                         .withColumn("registration_country_name", F.lit(None).cast("string")),
                         f"{workdir}/dim_user")

@@ -46,8 +46,9 @@ def parse_int(c) -> Column:
 
 
 def parse_double(c) -> Column:
-    """Double from trimmed decimal text; '(not set)', '', words give NULL."""
-    return parse_decimal(c).try_cast("double")
+    """Double from trimmed decimal text, also with an exponent; '(not set)', '', words give NULL."""
+    t = F.trim(col(c))
+    return F.when(t.rlike(DECIMAL_TEXT[:-1] + r"([eE][+-]?[0-9]+)?$"), t.try_cast("double"))
 
 
 def parse_amount_sgd(c) -> Column:

@@ -265,7 +265,7 @@ def activation_curve_all_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- channel fact and metrics
 def exec_daily_fact(spark: SparkSession, root: str) -> DataFrame:
-    return _w(spark, root).exec_daily
+    return _w(spark, root).exec_daily.drop("month")
 
 
 def metric_query(spark: SparkSession, root: str,
@@ -677,3 +677,7 @@ def write_performance_report(spark: SparkSession, root: str, month: str = "2024-
     advice = app_reports.report_recommendations(users, activity, topups, ledger, state, days)
     return reporting.write_performance_report(numbers, advice, f"App performance, {days[0]} to {days[1]}",
                                               output or _work_dir(spark, "performance-report") + ".md")
+
+
+def event_engagement(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    return web.event_engagement(_extract(spark, root, "events"), date_range)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.ratios import pct, pct_change, round1, safe_div
 from tidemark.operators.rows import combine_rows
+from tidemark.operators.quantiles import exact_quantiles
 from tidemark.plans.metrics import DateRange, in_range
 
 YEAR_2024 = ("2024-01-01", "2024-12-31")
@@ -284,7 +285,7 @@ def ltv_distribution(topups: DataFrame, bins: int = 30) -> DataFrame:
     counts = ltv.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("users"))
     stats = ltv.agg(F.min("ltv").alias("lo"), F.max("ltv").alias("hi"),
                     F.count(F.lit(1)).alias("payers"),
-                    F.percentile("ltv", 0.5).alias("median_ltv"),
+                    F.lit(exact_quantiles(ltv, "ltv", [0.5])[0]).cast("double").alias("median_ltv"),
                     F.avg("ltv").alias("mean_ltv"))
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     grid = stats.filter(F.col("payers") > 0).select(

@@ -9,6 +9,8 @@ everything else is kept, repeats included.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,8 +59,30 @@ def missing_columns(tables: dict[str, DataFrame]) -> list[tuple[str, str]]:
     return missing
 
 
+def missing_in_files(table: DataFrame, required: list[str]) -> list[tuple[str, str]]:
+    """(file, column) for every required column that a delivered Parquet file lacks.
+
+    Reading fills such a column with NULL, so only files in which a column has no value at all can
+    lack it. One aggregation finds them, and their own schemas tell.
+    """
+    files = table.inputFiles()
+    if len(files) < 2 or not all(file.endswith(".parquet") for file in files):  # the schema is that of the only file
+        return []
+    counts = table.groupBy(F.input_file_name().alias("file")).agg(*[F.count(c).alias(c) for c in required])
+    suspects = counts.filter(F.least(*required) == 0).select("file").collect()
+    found = []
+    for (file,) in suspects:
+        there = table.sparkSession.read.parquet(unquote(file)).columns
+        found += [(file, c) for c in required if c not in there]
+    return found
+
+
 def require_columns(tables: dict[str, DataFrame]) -> None:
+    """Stop if an export, or a single one of its files, lacks a required column."""
     missing = missing_columns(tables)
+    if not missing:
+        missing = [(f"{name} ({file})", c) for name, required in REQUIRED_COLUMNS.items()
+                   for file, c in missing_in_files(tables[name], required)]
     if missing:
         listing = ", ".join(f"{t}.{c}" for t, c in missing)
         raise MissingColumnsError(f"exports lack required columns: {listing}")

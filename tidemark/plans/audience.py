@@ -45,11 +45,9 @@ def ads_hourly_breakdown(segments: DataFrame, rng: DateRange = YEAR_2024) -> Dat
     """Search ads by hour of day; the hours of most clicks and of best click-through are marked."""
     hours = _segment(segments, "hour", ["hour"], rng).groupBy("hour").agg(*_sums())
     hours = hours.withColumn("ctr", safe_div("clicks", "impressions"))
-    best = hours.agg(F.max_by("hour", F.struct("clicks", -F.col("hour"))).alias("most"),
-                     F.max_by("hour", F.struct("ctr", -F.col("hour"))).alias("best"))
-    return hours.join(F.broadcast(best), F.lit(True)).select(  # one row
-        "hour", "impressions", "clicks", "cost", "conversions", "ctr",
-        (F.col("hour") == F.col("most")).alias("peak_clicks"), (F.col("hour") == F.col("best")).alias("best_ctr"))
+    most, best = (hours.agg(F.max_by("hour", F.struct(by, -F.col("hour")))).scalar() for by in ("clicks", "ctr"))
+    return hours.select("hour", "impressions", "clicks", "cost", "conversions", "ctr",
+                        (F.col("hour") == most).alias("peak_clicks"), (F.col("hour") == best).alias("best_ctr"))
 
 
 def ads_geo_breakdown(segments: DataFrame, rng: DateRange = YEAR_2024,
@@ -57,13 +55,13 @@ def ads_geo_breakdown(segments: DataFrame, rng: DateRange = YEAR_2024,
     """Search ads by country, with each country's share of clicks."""
     places = _segment(segments, "country", ["country_criterion_id", "location_type"], rng)
     places = places.groupBy("country_criterion_id").agg(*_sums())
-    total = places.agg(F.sum("clicks").alias("all_clicks"))  # one row
+    total = places.agg(F.sum("clicks")).scalar()
     key = F.col("country_criterion_id")
     names = F.from_json(F.lit(json.dumps(dict(country_names))), "map<string,string>")
     name = F.try_element_at(names, key)
-    return places.join(F.broadcast(total), F.lit(True)).select(
+    return places.select(
         key, F.coalesce(name, F.concat(F.lit("Unknown ("), key, F.lit(")"))).alias("country"),
-        "impressions", "clicks", "cost", "conversions", pct("clicks", "all_clicks").alias("click_share_pct"))
+        "impressions", "clicks", "cost", "conversions", pct(F.col("clicks"), total).alias("click_share_pct"))
 
 
 def social_audience_breakdown(breakdowns: DataFrame, rng: DateRange = YEAR_2024,

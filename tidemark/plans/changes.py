@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.labels import channel_label
-from tidemark.plans.metrics import DateRange, in_range
+from tidemark.plans.metrics import DateRange, in_months, in_range
 
 # Reported metrics with (minimum absolute change, minimum percent change).
 THRESHOLDS = {
@@ -34,7 +34,7 @@ def channel_metric_changes(fact: DataFrame, current: DateRange, previous: DateRa
     for m in THRESHOLDS:
         aggs += [F.coalesce(F.sum(F.when(cur, F.col(m))), F.lit(0)).cast("double").alias(f"{m}__c"),
                  F.coalesce(F.sum(F.when(prev, F.col(m))), F.lit(0)).cast("double").alias(f"{m}__p")]
-    per_channel = fact.filter(cur | prev).groupBy("channel").agg(*aggs)
+    per_channel = in_months(fact, current, previous).filter(cur | prev).groupBy("channel").agg(*aggs)
     long = F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(f"{m}__c").alias("current"),
                  F.col(f"{m}__p").alias("previous")) for m in THRESHOLDS]))

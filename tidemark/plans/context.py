@@ -128,9 +128,9 @@ class PublishedWarehouse(Warehouse):
         super().__init__(spark, root)
         self.run_path = run_path
 
-    def _t(self, name: str) -> DataFrame:
+    def _t(self, name: str, keep_month: bool = False) -> DataFrame:
         from tidemark.plans.publish import read_table as read_published
-        return read_published(self.spark, self.run_path, name)
+        return read_published(self.spark, self.run_path, name, keep_month)
 
     @property
     def raw_root(self) -> str:
@@ -153,4 +153,4 @@ class PublishedWarehouse(Warehouse):
     user_daily_points = cached_property(lambda self: self._t("user_daily_points"))
     platform_daily = cached_property(lambda self: self._t("platform_daily_overview"))
     platform_weekly = cached_property(lambda self: self._t("platform_weekly_overview"))
-    exec_daily = cached_property(lambda self: self._t("exec_daily_fact"))
+    exec_daily = cached_property(lambda self: self._t("exec_daily_fact", keep_month=True))

@@ -18,6 +18,7 @@ from tidemark.operators.keys import upsert_by_key
 from tidemark.operators.lineage import reuse
 from tidemark.plans import applogs, landing, marts
 from tidemark.sources import store
+from tidemark.sources.months import read_months, replace_months, upsert_months
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +92,10 @@ def run_app_log_etl(spark: SparkSession, raw: Mapping[str, DataFrame],
     end publishes them all; a run that stops midway leaves the previous
     publication current, and a rerun writes a fresh run folder.
     """
-    tables = build_app_log_tables(raw)
+    tables = build_app_log_tables(raw, persist=not dry_run)
+    if dry_run:  # kept in executors only: nothing is written to a checkpoint folder
+        for name in ("dim_user", "fact_user_activity", "fact_payment_topup", "fact_points_ledger"):
+            tables[name].persist()
     as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     counts = []
     try:
@@ -136,7 +140,7 @@ def upsert_ads_extract(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def upsert_table(spark: SparkSession, table_root: str, batch: DataFrame, keys: list[str],
                  partition_by: list[str] | None = None) -> str:
-    """Apply a batch to the current version of a table as a new version, then switch."""
+    """Apply a batch to the current version of a small table without dates, written whole as a new version."""
     current = store.read_current(spark, table_root)
     merged = batch if current is None else upsert_by_key(current, batch, keys)
     return store.write_version(merged, table_root, partition_by)
@@ -213,6 +217,9 @@ LANDERS = {
                         ["date", "country", "platform", "app_id", "media_source", "campaign"]),
     "posts": (landing.land_posts, ["tweet_id"]),
 }
+#: The day that each landed row belongs to.
+DATE_COLUMNS = {"ads_keyword_daily": "date_day", "social_ad_insights": "date", "search_performance": "date_day",
+                "web_traffic": "date_day", "install_reports": "date", "posts": "created_date"}
 
 
 def load_window(run_date: dt.date | str, days: int | None = 7, start: dt.date | str | None = None,
@@ -237,43 +244,43 @@ def lookback_window(run_date: dt.date | str, days: int = 7) -> tuple[dt.date, dt
 def run_platform_loads(spark: SparkSession, raw: Mapping[str, DataFrame], mode: str = "lookback",
                        run_date: dt.date | str = "2024-12-31",
                        stored: Mapping[str, DataFrame] | None = None,
-                       tables_root: str | None = None) -> DataFrame:
-    """Load each extract over a lookback window by key upsert, or replace it in lifetime mode.
-
-    ``stored`` holds each table as loaded before (a table without a stored
-    version starts empty). With ``tables_root`` the stored tables are the
-    current versions under ``<tables_root>/<name>`` and each result is written
-    as a new version and switched to; rerunning the same window yields the
-    same rows. A source that fails is reported with NULL counts; the others
-    still load.
+                       tables_root: str | None = None, days: int = 7, start: dt.date | str | None = None,
+                       end: dt.date | str | None = None) -> DataFrame:
+    """Load each extract over a window by key upsert, or replace it in lifetime mode.
+
+    The window is the ``days`` before ``run_date``, or ``start`` to ``end``. ``stored`` holds each table
+    as loaded before (a table without a stored version starts empty). With ``tables_root`` the
+    tables are kept by month under ``<tables_root>/<name>``: only the months that the window changes are
+    written, and rerunning the same window writes nothing. A source that fails is reported with
+    NULL counts; the others still load.
     """
     from tidemark.plans.quality import business_date
     if mode not in ("lookback", "lifetime"):
         raise ValueError("mode must be 'lookback' or 'lifetime'")
-    lo, hi = lookback_window(run_date)
+    lo, hi = load_window(run_date, days, start, end)
     rows = []
     for name, (land, keys) in LANDERS.items():
         try:
             landed_all = land(raw[name])
-            before = (stored or {}).get(name)
-            if before is None and tables_root:
-                before = store.read_current(spark, f"{tables_root.rstrip('/')}/{name}")
+            path = f"{tables_root.rstrip('/')}/{name}" if tables_root else None
+            before = read_months(spark, path) if path else (stored or {}).get(name)
             if before is None:
                 before = landed_all.limit(0)
+            n_before = before.count()
             if mode == "lifetime":
                 batch_rows, after = raw[name].count(), landed_all
+                if path:
+                    replace_months(landed_all, path, DATE_COLUMNS[name])
             else:
                 batch = raw[name].filter(business_date(name).between(F.lit(lo), F.lit(hi)))
                 batch_rows = batch.count()
-                after = upsert_by_key(before, land(batch), keys)
-            n_before = before.count()
-            if tables_root:
-                path = store.write_version(after.select(*landed_all.columns),
-                                           f"{tables_root.rstrip('/')}/{name}")
-                n_after = spark.read.parquet(path).count()
-            else:
-                n_after = after.count()
-            rows.append((name, n_before, batch_rows, n_after))
+                if path:
+                    upsert_months(land(batch), path, keys, DATE_COLUMNS[name])
+                else:
+                    after = upsert_by_key(before, land(batch), keys)
+            if path:
+                after = read_months(spark, path)
+            rows.append((name, n_before, batch_rows, after.count() if after is not None else 0))
         except Exception as exc:  # one failing source does not stop the others
             log.error("load of %s failed: %s", name, exc)
             rows.append((name, None, None, None))
@@ -289,17 +296,15 @@ def write_deduplicated_ads(ads_raw: DataFrame, table_root: str) -> str:
     return store.write_version(deduplicated_ads(ads_raw), table_root)
 
 
-def upsert_posts_daily_metrics(spark: SparkSession, table_root: str, posts_landed: DataFrame) -> str:
-    """Upsert the daily post metrics of a fetch into the stored table by (date, username)."""
+def upsert_posts_daily_metrics(table_root: str, posts_landed: DataFrame) -> list[str]:
+    """Upsert the daily post metrics of a fetch by (date, username); returns the months that changed."""
     from tidemark.plans.marketing import posts_daily_metrics
-    return upsert_table(spark, table_root, posts_daily_metrics(posts_landed),
-                        ["created_date", "username"])
+    return upsert_months(posts_daily_metrics(posts_landed), table_root, ["created_date", "username"], "created_date")
 
 
-def upsert_social_insights(spark: SparkSession, table_root: str, social_raw: DataFrame) -> str:
-    """Upsert a delivery of flattened social insights into the stored table by key."""
-    return upsert_table(spark, table_root, landing.land_social_ad_insights(social_raw),
-                        ["date", "ad_account_id", "ad_id"])
+def upsert_social_insights(table_root: str, social_raw: DataFrame) -> list[str]:
+    """Upsert a delivery of flattened social insights by key; returns the months that changed."""
+    return upsert_months(landing.land_social_ad_insights(social_raw), table_root, ["date", "ad_account_id", "ad_id"], "date")
 
 
 def enrich_stored_dim_user(spark: SparkSession, table_root: str, ip_lookups: DataFrame) -> str:

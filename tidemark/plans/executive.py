@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.labels import channel_label
 from tidemark.functions.ratios import pct, pct_change, safe_div
 from tidemark.operators.rows import combine_rows
-from tidemark.plans.metrics import DateRange, in_range, previous_period
+from tidemark.plans.metrics import DateRange, in_months, in_range, previous_period
 
 DEFAULT_TARGETS = {"conversions": 500.0, "cpa": 20.0, "budget": 10000.0}
 
@@ -30,7 +30,7 @@ def _rows(items: Sequence[tuple[str, Sequence[Column]]], names: Sequence[str]) -
 
 def channel_efficiency(fact: DataFrame, date_range: DateRange) -> DataFrame:
     """Per channel: spend, installs, sign-ups, cost per install / sign-up and CTR."""
-    g = fact.filter(in_range("date_day", date_range)).groupBy("channel").agg(
+    g = in_months(fact, date_range).filter(in_range("date_day", date_range)).groupBy("channel").agg(
         F.sum("spend").alias("spend"), F.sum("installs").alias("installs"),
         F.sum("signups").alias("signups"), F.sum("clicks").alias("clicks"),
         F.sum("impressions").alias("impressions"))
@@ -71,7 +71,7 @@ def paid_period_totals(fact: DataFrame, current: DateRange, previous: DateRange)
                  s("clicks", paid & period).alias(f"clicks_{tag}"),
                  s("revenue", paid & period).alias(f"revenue_{tag}"),
                  s("clicks", organic & period).alias(f"organic_{tag}")]
-    return fact.filter(cur | prev).agg(*aggs)
+    return in_months(fact, current, previous).filter(cur | prev).agg(*aggs)
 
 
 def web_period_sessions(web: DataFrame, current: DateRange, previous: DateRange) -> DataFrame:
@@ -110,7 +110,7 @@ def executive_kpi_tiles(fact: DataFrame, web: DataFrame, current: DateRange) ->
 def target_tracking(fact: DataFrame, date_range: DateRange,
                     targets: Mapping[str, float] = DEFAULT_TARGETS) -> DataFrame:
     """Paid conversions, CPA and budget use against targets with a RAG status."""
-    paid = fact.filter(in_range("date_day", date_range) & (F.col("channel_type") == "paid"))
+    paid = in_months(fact, date_range).filter(in_range("date_day", date_range) & (F.col("channel_type") == "paid"))
     row = paid.agg(F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend"),
                    F.coalesce(F.sum("conversions"), F.lit(0.0)).alias("conversions"))
     conv, spend = F.col("conversions"), F.col("spend")
@@ -132,7 +132,7 @@ def target_tracking(fact: DataFrame, date_range: DateRange,
 
 def acquisition_funnel(fact: DataFrame, date_range: DateRange) -> DataFrame:
     """Impressions -> clicks -> installs -> sign-ups over all channels."""
-    row = fact.filter(in_range("date_day", date_range)).agg(
+    row = in_months(fact, date_range).filter(in_range("date_day", date_range)).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("impressions", "clicks", "installs", "signups")])
     steps = F.explode(F.array(*[
@@ -176,7 +176,7 @@ def period_insights(fact: DataFrame, web: DataFrame, current: DateRange) -> Data
         "delta_pct", F.lit(None).cast("string").alias("channel"),
         F.element_at(F.create_map(*[F.lit(x) for kv in order.items() for x in kv]),
                      F.col("kpi")).alias("ord"))
-    paid_cur = fact.filter(in_range("date_day", current) & (F.col("channel_type") == "paid"))
+    paid_cur = in_months(fact, current).filter(in_range("date_day", current) & (F.col("channel_type") == "paid"))
     top = (paid_cur.groupBy("channel").agg(F.sum("conversions").alias("conv"))
            .orderBy(F.desc("conv"), F.asc("channel")).limit(1)
            .select(F.lit("top_channel").alias("kpi"), F.lit(None).cast("string").alias("direction"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,6 +113,14 @@ def in_range(column: str | Column, rng: DateRange | None) -> Column:
     return c.between(_date(rng[0]), _date(rng[1]))
 
 
+def in_months(rows: DataFrame, *ranges: DateRange | None) -> DataFrame:
+    """Rows of the months that the ranges touch, if the table is kept by month: the scan skips all other folders."""
+    if "month" not in rows.columns or None in ranges:
+        return rows
+    touched = [F.col("month").between(str(start)[:7], str(end)[:7]) for start, end in ranges]
+    return rows.filter(reduce(lambda a, b: a | b, touched))
+
+
 def resolve(metrics: Sequence[str], dims: Sequence[str],
             registry: Mapping[str, Metric] = METRICS, strict: bool = True) -> list[Metric]:
     """The registry entries of ``metrics``, checked for names, one view and allowed dims.
@@ -151,7 +160,7 @@ def metric_query(view: DataFrame, metrics: Sequence[str], dims: Sequence[str] =
                  registry: Mapping[str, Metric] = METRICS, strict: bool = True) -> DataFrame:
     """Metrics by dims over an inclusive date range with equality / IN filters."""
     chosen = resolve(metrics, dims, registry, strict)
-    rows = view.filter(in_range("date_day", date_range) & filter_condition(filters))
+    rows = in_months(view, date_range).filter(in_range("date_day", date_range) & filter_condition(filters))
     out = rows.groupBy(*dims).agg(*[m.expr().alias(m.name) for m in chosen])
     return out.orderBy(*[F.col(d).asc_nulls_last() for d in dims]) if dims else out
 
@@ -163,7 +172,7 @@ def metric_period_comparison(view: DataFrame, metrics: Sequence[str],
     """Metrics for two periods side by side with percent change, in one scan."""
     chosen = resolve(metrics, dims, registry)
     is_cur, is_prev = in_range("date_day", current), in_range("date_day", previous)
-    rows = view.filter(is_cur | is_prev)
+    rows = in_months(view, current, previous).filter(is_cur | is_prev)
     aggs = []
     for m in chosen:
         aggs += [m.expr(is_cur).alias(f"{m.name}_current"),

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tidemark.plans import etl, landing
 from tidemark.plans.exec_fact import exec_daily_fact
 from tidemark.sources import store
+from tidemark.sources.months import MONTH
 from tidemark.sources.tables import read_tables
 
-MONTH = "month"
 SOURCE = "_SOURCE"
 
 # Landed extracts: table name -> (landing job, business date column).
@@ -46,25 +46,24 @@ def with_month(df: DataFrame, date_col: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str, date_col: str | None) -> int:
-    """Write one table; month-partitioned tables are range-partitioned by date first.
+    """Write one table; month-partitioned tables are dealt out by month first.
 
-    Range partitioning on (month, date) gives every task a contiguous slice of
-    days, so each task writes into one or two month folders (about one file
-    per task instead of one per task and month) and rows are clustered by date
-    inside the files, which tightens the row-group statistics that date filters
-    use. Adaptive execution sizes the number of slices.
+    Adaptive execution gives small months to one task and splits large ones, even a single busy
+    day. Rows are sorted by date inside the files, which tightens the row-group statistics that date
+    filters use.
     """
     if date_col:
-        ordered = with_month(df, date_col).repartitionByRange(MONTH, date_col)
-        ordered.write.mode("errorifexists").partitionBy(MONTH).parquet(path)
+        by_month = df.sparkSession.sql(f"SELECT /*+ REBALANCE({MONTH}) */ * FROM {{rows}}", rows=with_month(df, date_col))
+        by_month.sortWithinPartitions(MONTH, date_col).write.mode("errorifexists").partitionBy(MONTH).parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path).count()
 
 
-def read_table(spark: SparkSession, run_path: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, run_path: str, name: str, keep_month: bool = False) -> DataFrame:
+    """A published table; with its ``month``, filters on that column skip the folders of other months."""
     df = spark.read.parquet(f"{run_path}/{name}")
-    return df.drop(MONTH) if MONTH in df.columns else df
+    return df if keep_month else df.drop(MONTH)
 
 
 def publish_warehouse(spark: SparkSession, raw_root: str, warehouse_root: str,

@@ -241,3 +241,17 @@ def new_vs_returning(web: DataFrame, rng: DateRange = YEAR_2024) -> DataFrame:
     ).alias("r")).select("r.*")
     return out.select("user_type", F.col("users").cast("bigint").alias("users"),
                       pct("users", "total").alias("share_pct"))
+
+
+def event_engagement(events: DataFrame, rng: DateRange = YEAR_2024) -> DataFrame:
+    """Events and the users behind them: per event type and day, per type, per day and over everything.
+
+    Rows are first summed per type, day and user, so the four groupings work on those sums, and an
+    eager user's events never meet in one task.
+    """
+    day = F.col("ts").cast("date")
+    per_user = events.filter(F.col("event_type").isNotNull() & in_range(day, rng)).groupBy(
+        "event_type", day.alias("date"), "user_id").agg(F.count(F.lit(1)).alias("n")).withColumn("active_day", F.col("date"))
+    return per_user.cube("event_type", "date").agg(
+        F.sum("n").alias("events"), F.count_distinct("user_id").alias("users"), F.count_distinct("active_day").alias("active_days")
+    ).withColumn("events_per_user", safe_div("events", "users"))

@@ -76,6 +76,15 @@ def list_files(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
                   if st.isFile() and st.getPath().getName().startswith(prefix))
 
 
+def list_folders(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """Names of the folders directly in ``folder`` that start with ``prefix``."""
+    fs, root, _ = _fs(spark, folder)
+    if not fs.exists(root):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(root)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
 def list_versions(spark: SparkSession, table_root: str) -> list[str]:
     fs, root, _ = _fs(spark, table_root)
     if not fs.exists(root):

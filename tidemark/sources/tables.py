@@ -90,12 +90,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     For tables that may widen, columns outside the declared schema are kept
     (merged across files, cast to double) after the declared ones. An app-log
-    export keeps only the columns its files really have, so that a load can
+    export keeps only the columns that any of its files has, so that a load can
     refuse it instead of filling a missing column with NULL.
     """
     path = table_path(root, name)
     if name in APP_EXPORTS:
-        there = set(spark.read.parquet(path).columns)
+        there = set(spark.read.option("mergeSchema", "true").parquet(path).columns)
         return spark.read.schema(T.StructType([f for f in SCHEMAS[name] if f.name in there])).parquet(path)
     if name not in WIDENING:
         return spark.read.schema(SCHEMAS[name]).parquet(path)
