@@ -126,3 +126,36 @@ def test_landed_json_extracts_read_with_declared_schema(spark, sf0001, workdir):
         assert again.schema == raw.schema
         a, b = land(raw), land(again)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_delivery_is_one_table_or_names_all_that_is_missing(spark, workdir):
+    # Rows made up for the test.
+    import os
+
+    import pytest
+
+    from tidemark.sources import exports
+
+    def deliver(export, file, *lines):
+        os.makedirs(os.path.dirname(f"{workdir}/in/{export}/{file}"), exist_ok=True)
+        _write(f"{workdir}/in/{export}/{file}", "\n".join(lines) + "\n")
+
+    deliver("customer", "a b+c/customer.csv", "\ufeff Registration IP ,UserID,Created Date", "1.1.1.1, u1 ,2024-01-01")
+    deliver("activity", "a.csv", "UserID,Created Date,Type,Title", 'u1,2024-01-01,LAUNCH,"""two\nlines"""', ",,,")
+    deliver("activity", "b.csv", "UserID,Created Date,Type", "u1,2024-01-01,LAUNCH")
+    deliver("point", "p.csv", "UserID,Created Date,type,point amount", "u1,2024-01-01,TOP_UP,5")
+    deliver("mobile_verification", "m.csv", "UserID,Created Date,point", "u1,2024-01-01,7")
+    deliver("promocode", "c.csv", "UserID,Activated Date,Promo type,point", "u1,2024-02-02,x,8")
+    deliver("reload", "r.csv", "UserID,Created Date,Promo type,point", 'u1,2024-01-01,"",9')
+    with pytest.raises(exports.IncompleteDeliveryError) as error:
+        exports.load_export_files(spark, f"{workdir}/in")
+    assert "no files for payment" in str(error.value) and "activity/b.csv lacks Title" in str(error.value)
+    deliver("activity", "b.csv", "Title,UserID,Created Date,Type", "t,u1,2024-01-01,LAUNCH")
+    deliver("payment", "p.csv", "UserID,Created Date,Purpose,amount,points", "u1,2024-01-01,TOP_UP,SGD 50,7200")
+    rows = {(r.export, r.source_file, r.record): r for r in exports.load_export_files(spark, f"{workdir}/in").collect()}
+    assert len(rows) == 9 and rows["activity", "a.csv", 1].title == '"two\nlines"' and rows["activity", "b.csv", 1].title == "t"
+    assert set(rows["activity", "a.csv", 2][3:]) == {None}
+    assert (rows["customer", "a b+c/customer.csv", 1].user_id, rows["customer", "a b+c/customer.csv", 1].registration_ip) == (" u1 ", "1.1.1.1")
+    assert [rows[k].points for k in (("point", "p.csv", 1), ("mobile_verification", "m.csv", 1), ("promocode", "c.csv", 1), ("payment", "p.csv", 1))] \
+        == ["5", "7", "8", "7200"]
+    assert rows["promocode", "c.csv", 1].created_date == "2024-02-02" and rows["reload", "r.csv", 1].promo_type is None

@@ -1,6 +1,7 @@
 """Tables by month, required columns of every file, exact quantiles, order-free clusters and event counts."""
 
 import contextlib
+import datetime as dt
 import io
 import os
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark import jobs
 from tidemark.operators import quantiles
 from tidemark.plans import applogs, ml, publish, web
-from tidemark.sources.months import months_held, read_months, replace_months, upsert_months
+from tidemark.sources.months import months_held, read_months, replace_months, revise_months, upsert_months
 from tidemark.sources.tables import read_table
 
 SCHEMA = "day date, k int, v double"
@@ -98,3 +99,16 @@ def test_event_engagement_counts_users_once(spark):
                      ("view", None): (3, 1, 2, 3.0), ("click", None): (2, 1, 1, 2.0), (None, "2024-01-01"): (4, 2, 1, 2.0),
                      (None, "2024-01-02"): (1, 1, 1, 1.0), (None, None): (5, 2, 2, 2.5)}
     assert web.event_engagement(events.limit(0)).count() == 0
+
+
+def test_a_revision_reports_every_month_and_repeats_without_change(spark, workdir):
+    day = lambda month, d=1: dt.date(2024, month, d)
+    schema, root = "k int, day date, v int", f"{workdir}/t"
+    replace_months(spark.createDataFrame([(1, day(1), 1), (2, day(2), 1), (3, day(2), 1)], schema), root, "day")
+    batch = spark.createDataFrame([(2, day(2), 1), (3, day(2), 5), (4, day(3), None), (5, None, 1)], schema)
+    first = {r.month: tuple(r)[1:] for r in revise_months(batch, root, ["k", "day"], "day").collect()}
+    assert first == {day(1): (1, 1, 0, 0, 0, False), day(2): (2, 2, 0, 1, 1, True), day(3): (0, 1, 1, 0, 0, True), None: (0, 1, 1, 0, 0, True)}
+    held = months_held(spark, root)
+    again = revise_months(batch, root, ["k", "day"], "day").collect()
+    assert not any(r.changed for r in again) and months_held(spark, root) == held and held["2024-01"] == 1
+    assert sorted(r.v or 0 for r in read_months(spark, root).collect()) == [0, 1, 1, 1, 5]

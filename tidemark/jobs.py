@@ -14,8 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import (app_reports, applogs, audience, changes, cohorts, executive, intent, landing,
-                            marketing, metrics, web)
+from tidemark.functions.countries import country_codes
+from tidemark.plans import (acquisition, app_reports, applogs, audience, changes, cohorts, executive, forecast, intent,
+                            landing, marketing, metrics, web)
 from tidemark.plans.context import Warehouse
 
 YEAR = ("2024-01-01", "2024-12-31")
@@ -681,3 +682,33 @@ def write_performance_report(spark: SparkSession, root: str, month: str = "2024-
 
 def event_engagement(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
     return web.event_engagement(_extract(spark, root, "events"), date_range)
+
+
+def search_term_overlap(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    w = _w(spark, root)
+    return acquisition.search_term_overlap(w.ads, w.search, date_range)
+
+
+def country_acquisition_return(spark: SparkSession, root: str, date_range=YEAR) -> DataFrame:
+    w = _w(spark, root)
+    return acquisition.country_acquisition_return(
+        _extract(spark, root, "ads_segments"), _extract(spark, root, "social_ad_breakdowns"), w.installs, w.dim_user, w.topups,
+        country_codes(spark), date_range)
+
+
+def social_ads_recommendations(spark: SparkSession, root: str, date_range=LAST_30, ad_account_id=None) -> DataFrame:
+    return marketing.social_ads_recommendations(_w(spark, root).social, date_range, ad_account_id)
+
+
+def newest_raw_rows(spark: SparkSession, root: str, table: str = "search_performance", limit: int = 100) -> DataFrame:
+    from tidemark.plans import quality
+    return quality.newest_raw_rows(_w(spark, root).raw(table), table, limit)
+
+
+def app_source_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import ml
+    return ml.app_source_clusters(_w(spark, root).raw("install_reports"))
+
+
+def channel_session_forecast(spark: SparkSession, root: str, as_of: str = "2024-12-31") -> DataFrame:
+    return forecast.channel_session_forecast(_w(spark, root).web, as_of)

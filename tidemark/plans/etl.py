@@ -18,7 +18,7 @@ from tidemark.operators.keys import upsert_by_key
 from tidemark.operators.lineage import reuse
 from tidemark.plans import applogs, landing, marts
 from tidemark.sources import store
-from tidemark.sources.months import read_months, replace_months, upsert_months
+from tidemark.sources.months import read_months, replace_months, revise_months, upsert_months
 
 log = logging.getLogger(__name__)
 
@@ -288,6 +288,32 @@ def run_platform_loads(spark: SparkSession, raw: Mapping[str, DataFrame], mode:
         rows, "table_name string, rows_before bigint, batch_rows bigint, rows_after bigint")
 
 
+def backfill_platform_range(spark: SparkSession, raw: Mapping[str, DataFrame], tables_root: str, run_date: dt.date | str | None = None,
+                            days: int | None = None, start: dt.date | str | None = None, end: dt.date | str | None = None,
+                            lifetime: bool = False) -> DataFrame:
+    """Load a date range of every extract again after late corrections; one row for each table and month.
+
+    The range is ``start`` to ``end``, the ``days`` before ``run_date``, or everything. Tables lie by month under
+    ``<tables_root>/<name>``; months without new or revised rows keep their files. A source that fails is
+    logged and left out; the others still load.
+    """
+    from tidemark.plans.quality import business_date
+    window = None if lifetime else load_window(run_date or dt.datetime.now(dt.timezone.utc).date(), days, start, end)
+    reports = []
+    for name, (land, keys) in LANDERS.items():
+        try:
+            rows = raw[name]
+            if window:
+                rows = rows.filter(business_date(name).between(*map(F.lit, window)))
+            report = revise_months(land(rows), f"{tables_root.rstrip('/')}/{name}", keys, DATE_COLUMNS[name])
+            reports.append(report.select(F.lit(name).alias("table_name"), "*"))
+        except Exception as exc:  # one failing source does not stop the others
+            log.error("backfill of %s failed: %s", name, exc)
+    if not reports:
+        raise RuntimeError("no source could be loaded")
+    return reduce(DataFrame.unionByName, reports)
+
+
 # ---------------------------------------------------------------- table maintenance
 
 def write_deduplicated_ads(ads_raw: DataFrame, table_root: str) -> str:

@@ -168,6 +168,38 @@ def social_account_kpis(social: DataFrame, current: DateRange, previous: DateRan
     return long.select("*", pct_change("current", "previous").alias("delta_pct"))
 
 
+#: Finding -> (measure, whether it applies to a value, what to do about it).
+SOCIAL_FINDINGS = {
+    "low_ctr": ("ctr", lambda x: x < 0.5, "Few people click: try other pictures, texts or audiences."),
+    "strong_ctr": ("ctr", lambda x: x > 1.5, "Many people click: give these ads more budget."),
+    "high_frequency": ("frequency", lambda x: x > 3, "The same people see the ads again and again: renew them or widen the audience."),
+    "high_cpi": ("cpi", lambda x: x > 5, "Installs are expensive: lower the bids or narrow the audience."),
+    "efficient_cpi": ("cpi", lambda x: x < 2, "Installs are cheap: raise the budget step by step."),
+    "low_click_yield": ("click_yield", lambda x: x < 0.5, "The spend buys few clicks: look for cheaper placements."),
+}
+
+
+def social_ads_recommendations(social: DataFrame, rng: DateRange, ad_account_id: str | None = None) -> DataFrame:
+    """What to change in each campaign, each account and, unless one is asked for, all accounts together."""
+    rows = social.filter(in_range("date", rng))
+    if ad_account_id is not None:
+        rows = rows.filter(F.col("ad_account_id") == ad_account_id)
+    groups = rows.rollup("ad_account_id", "campaign_id").agg(
+        F.grouping("ad_account_id").alias("everything"),
+        *[F.sum(c).alias(c) for c in ("impressions", "reach", "clicks", "spend", "app_installs")])
+    groups = groups.filter((F.col("spend") > 0) & (F.lit(ad_account_id is None) | (F.col("everything") == 0)))
+    measures = {"ctr": pct("clicks", "impressions"), "frequency": safe_div("impressions", "reach"),
+                "cpi": F.when(F.col("app_installs") > 0, F.col("spend") / F.col("app_installs")),
+                "click_yield": F.when(F.col("clicks") > 0, F.col("clicks") / F.col("spend"))}
+    finding = lambda name, value, text: F.struct(F.lit(name).alias("finding"), value.cast("double").alias("value"),
+                                                 F.lit(text).alias("recommendation"))
+    found = F.array_compact(F.array(*[F.when(applies(measures[measure]), finding(name, measures[measure], text))
+                                      for name, (measure, applies, text) in SOCIAL_FINDINGS.items()]))
+    normal = F.array(finding("normal", F.lit(None), "Nothing stands out: leave these ads as they are."))
+    return groups.select(F.when(F.col("everything") == 1, "all").otherwise(F.col("ad_account_id")).alias("ad_account_id"),
+                         "campaign_id", F.inline(F.when(F.size(found) > 0, found).otherwise(normal)))
+
+
 def campaign_day_pivot(social: DataFrame) -> DataFrame:
     """Daily social spend with one column per campaign name; absent days and campaigns are 0.
 

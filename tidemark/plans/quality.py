@@ -251,3 +251,18 @@ WAREHOUSE_GRAIN = {
 def warehouse_grain_check(frames: Mapping[str, DataFrame], samples: int = 5) -> DataFrame:
     """Every derived table against its declared grain: extra rows and sample repeated keys."""
     return key_uniqueness_check(frames, samples, WAREHOUSE_GRAIN)
+
+
+#: Landed extracts: the columns of their business key besides the date, and when a row was extracted.
+RAW_ORDER = {
+    "ads_keyword_daily": (landing.ADS_KEY, "extracted_at"), "social_ad_insights": (landing.SOCIAL_KEY, "extracted_at"),
+    "search_performance": (landing.SEARCH_KEY, "extracted_at"), "web_traffic": (landing.WEB_KEY, "extracted_at"),
+    "install_reports": (landing.INSTALL_KEY, "extracted_at"), "posts": (landing.POSTS_KEY, "fetched_at"),
+}
+
+
+def newest_raw_rows(raw: DataFrame, table: str, limit: int = 100) -> DataFrame:
+    """The first rows of a landed extract by date, latest first, unchanged and with all their extractions."""
+    keys, extracted = RAW_ORDER[table]
+    return raw.orderBy(business_date(table).desc_nulls_last(), *[F.col(k).asc_nulls_last() for k in keys if k != "date"],
+                       F.col(extracted).desc_nulls_last()).limit(limit)

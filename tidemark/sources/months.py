@@ -7,8 +7,11 @@ load wholly or not at all, and nothing is ever overwritten or deleted.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,3 +80,33 @@ def upsert_months(batch: DataFrame, table_root: str, keys: Sequence[str], date_c
         _write(merged, table_root, months_held(spark, table_root))
     batch.unpersist()
     return sorted(changed)
+
+
+def revise_months(batch: DataFrame, table_root: str, keys: Sequence[str], date_col: str) -> DataFrame:
+    """Like ``upsert_months``, but returns what happened to every month of the table.
+
+    (month, rows_before, rows_after, rows_new, rows_revised, rows_same, changed); ``month`` is its first day,
+    NULL for rows without a date. A row of the batch is new if its key wasn't stored, revised if any column
+    differs. ``batch`` has each key once.
+    """
+    spark, root = batch.sparkSession, table_root.rstrip("/")
+    count = lambda rows: {} if rows is None else dict(rows.groupBy(MONTH).count().collect())
+    batch = reuse(batch.withColumn(MONTH, month_of(date_col)))
+    before = count(read_months(spark, root))
+    in_batch = [row[0] for row in batch.select(MONTH).distinct().collect()]
+    stored = read_months(spark, root, in_batch)
+    stored = batch.limit(0) if stored is None else stored.select(*batch.columns)
+    old = stored.select(*[F.col(k).alias(f"stored_{i}") for i, k in enumerate(keys)], F.struct(*batch.columns).alias("stored"))
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"stored_{i}")) for i, k in enumerate(keys)])
+    news = (F.when(F.col("stored").isNull(), "new").when(F.struct(*batch.columns).eqNullSafe(F.col("stored")), "same").otherwise("revised"))
+    found = {(r[0], r[1]): r[2] for r in batch.join(old, same_key, "left").groupBy(MONTH, news.alias("news")).count().collect()}
+    changed = sorted({month for month, kind in found if kind != "same"})
+    if changed:
+        touched = F.col(MONTH).isin(changed)
+        _write(upsert_by_key(stored.filter(touched), batch.filter(touched), list(keys)), root, months_held(spark, root))
+    after = count(read_months(spark, root))
+    batch.unpersist()
+    rows = [(None if month == UNDATED else dt.date.fromisoformat(f"{month}-01"), before.get(month, 0), after.get(month, 0),
+             *[found.get((month, kind), 0) for kind in ("new", "revised", "same")], month in changed) for month in sorted(before | after)]
+    return spark.createDataFrame(rows, "month date, rows_before bigint, rows_after bigint, rows_new bigint, rows_revised bigint, "
+                                       "rows_same bigint, changed boolean")
