@@ -47,6 +47,55 @@ def test_longest_rule_decides_and_models_judge_the_rest(spark):
     assert (found[7][3], found[8][3]) == ("allow", "block")
 
 
+def chance_by_counting(known, context, character):
+    """Probability of a byte after the eight before it, by scanning all known URLs for each context."""
+    sign = lambda text: bytes(urls.CODE[list(text)])
+    chance = 1 / urls.SIGNS
+    for order, form in [(0, sign), (1, sign), (2, sign), (3, sign), (5, bytes), (8, bytes)]:
+        after = [form(k[i - order:i + 1])[-1] for k in known for i in range(8, len(k)) if form(k[i - order:i]) == form(context[8 - order:])]
+        kinds = len(set(after))
+        if after:
+            chance = (after.count(form(character)[0]) + kinds * chance) / (len(after) + kinds)
+    return chance
+
+
+def test_scores_match_counting_every_context(spark, monkeypatch):
+    monkeypatch.setattr(urls, "FREQUENT", 20)  # most runs go through the join
+    good, bad = ["http://a.org/x1", "http://a.org/é", "a"], ["http://b.net/x1?", "b//"]
+    labelled = spark.createDataFrame([(u, True) for u in good] + [(u, False) for u in bad], "url string, accepted boolean")
+    counts = urls._counts(labelled)
+    model = urls.UrlModel(np.stack([urls._chances(c) for c in urls._small_table(counts)]), counts)
+    cases = ["http://a.net/x1", "", None, "http://a.org/x1", "http://a.org/x1"]
+    pages = spark.createDataFrame(list(enumerate(cases)), "score int, url string")
+    found = {r.score: r.score_ for r in urls.score_urls(pages, model).collect()}
+    padded = lambda u: bytes(8) + (u or "").encode() + b"\1"
+    for i, case in enumerate(cases):
+        text = padded(case)
+        logs = [np.log(chance_by_counting(list(map(padded, good)), text[at - 8:at], text[at:at + 1]))
+                - np.log(chance_by_counting(list(map(padded, bad)), text[at - 8:at], text[at:at + 1])) for at in range(8, len(text))]
+        assert abs(found[i] - np.mean(logs)) < 1e-6
+
+
+def test_a_run_of_six_characters_tells_urls_apart(spark):
+    """Good URLs hold 'xabcdy' and 'zabcdw', bad ones 'xabcdw' and 'zabcdy': every shorter run is in both."""
+    rng = random.Random(3)
+    url = lambda host, runs: f"http://{host}/{rng.randrange(10 ** 6)}/{rng.choice(runs)}/{rng.randrange(10 ** 6)}"
+    good, bad = ["xabcdy", "zabcdw"], ["xabcdw", "zabcdy"]
+    known = [url("s.aa", good) for _ in range(400)] + [url("s.bb", bad) for _ in range(400)]
+    labelled = spark.createDataFrame([(u.replace("s.bb", "s.aa"), "s.aa" in u) for u in known], "url string, accepted boolean")
+    model = urls.fit_urls(labelled)
+    cases = spark.createDataFrame([(url("s.aa", good), True) for _ in range(50)] + [(url("s.aa", bad), False) for _ in range(50)], "url string, good boolean")
+    right = [r.good == (r.score >= model.threshold) for r in urls.score_urls(cases, model).collect()]
+    assert sum(right) >= 95
+
+
+def test_urls_of_one_kind_or_none_are_accepted(spark):
+    pages = spark.createDataFrame([(1, "http://a.com/"), (2, None)], "page_id long, url string")
+    rules = [urls.UrlRule("com", "/", "allow")]
+    assert {r.verdict for r in urls.judge_urls(pages, rules).collect()} == {"allow"}
+    assert urls.judge_urls(pages.limit(0), rules).count() == 0
+
+
 def best_by_brute_force(scores):
     """Maximal passages by definition: repeatedly take the best one and go on left and right of it."""
     spans = [(sum(scores[a:b]), -(b - a), -a, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]

@@ -1,9 +1,10 @@
 """URL filters: listed hosts and paths first, a character language model for the rest.
 
 Two smoothed Markov models of variable order, one of accepted and one of rejected URLs, score each
-character after the three before it, falling back to shorter contexts where they have seen little.
-The mean log-likelihood difference of a URL is compared with a threshold calibrated on labelled
-URLs that the models haven't seen.
+character after the eight before it, falling back to shorter contexts where they have seen little.
+Contexts of up to three signs fit a small table; longer ones are counted in a distributed table that
+grows with the URLs. The mean log-likelihood difference of a URL is compared with a threshold
+calibrated on labelled URLs that the models haven't seen.
 """
 
 from __future__ import annotations
@@ -15,12 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import by_batch, col, texts
+from tidemark.llm.frames import by_batch, col, saved, spare_names, texts
 
-#: Letters, one sign for all digits, the signs that structure URLs, and one for all else; 0 pads.
+#: Letters, one sign for all digits, the signs that structure URLs, and one for all else; 0 pads and ends.
 SIGNS = 32
-#: Characters in the longest context.
+#: Signs in the longest context of the small table.
 ORDER = 3
+#: Bytes in longer contexts, which tell all characters apart.
+LONGER = (5, 8)
+LONGEST = max(LONGER)
+#: At most so many runs of bytes, the most frequent ones, are known to every task; the others are joined.
+FREQUENT = 50_000
 
 
 def _alphabet() -> np.ndarray:
@@ -30,6 +36,7 @@ def _alphabet() -> np.ndarray:
     code[ord("0"):ord("9") + 1] = 27
     for i, sign in enumerate("./-"):
         code[ord(sign)] = 28 + i
+    code[:2] = 0
     return code
 
 
@@ -69,33 +76,52 @@ def matching_rule(rules: list[UrlRule], host: Column, path: Column) -> tuple[Col
     return text, verdict
 
 
-def _places(url: bytes) -> np.ndarray:
-    """For each character of a URL and its end, the number of the four signs that end there."""
-    signs = np.concatenate((np.zeros(ORDER, np.int64), CODE[np.frombuffer(url, np.uint8)], [0]))
-    place = signs[ORDER:]
-    for back in range(1, ORDER + 1):
-        place = place + signs[ORDER - back:len(signs) - back] * SIGNS ** back
-    return place
+def _grams(urls: list[bytes]) -> np.ndarray:
+    """Each byte of the URLs, and each end, with the ``LONGEST`` bytes before it; 0 pads and 1 ends."""
+    joined = b"".join(bytes(LONGEST) + url.replace(b"\0", b"\1") + b"\1" for url in urls)
+    runs = np.lib.stride_tricks.sliding_window_view(np.frombuffer(joined, np.uint8), LONGEST + 1)
+    return np.ascontiguousarray(runs[runs[:, -1] != 0]).view(f"S{LONGEST + 1}").ravel()
 
 
-def _counts(urls: DataFrame) -> np.ndarray:
-    """How often each run of four signs ends in accepted (1) and rejected (0) URLs; at most 2 * 32 ** 4 rows."""
+def _counts(urls: DataFrame) -> DataFrame:
+    """(gram, good, bad): how often each run of bytes occurs in accepted and in rejected URLs."""
+    def count(batch: pa.RecordBatch) -> dict:
+        urls, good = texts(batch.column(0)), batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+        gram, at = np.unique(_grams(urls), return_inverse=True)
+        good = np.bincount(at, np.repeat(good, [len(u) + 1 for u in urls]), len(gram)).astype(np.int64)
+        return {"gram": pa.array(gram.tolist(), pa.binary()), "good": good, "bad": np.bincount(at, minlength=len(gram)) - good}
+
+    found = urls.mapInArrow(by_batch(count), "gram binary, good long, bad long")
+    return found.groupBy("gram").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+
+
+def _places(grams: list[bytes]) -> np.ndarray:
+    """For each run of bytes, the number of the four signs that it ends in."""
+    last = np.frombuffer(b"".join(grams), np.uint8).reshape(-1, LONGEST + 1)[:, -ORDER - 1:]
+    return CODE[last].astype(np.int64) @ SIGNS ** np.arange(ORDER, -1, -1)
+
+
+def _small_table(counts: DataFrame) -> np.ndarray:
+    """How often each run of four signs occurs in rejected (0) and accepted (1) URLs; at most 32 ** 4 rows."""
     def count(batches):
         total = np.zeros((2, SIGNS ** (ORDER + 1)), np.int64)
         for batch in batches:
-            for url, good in zip(texts(batch.column(0)), batch.column(1).to_pylist()):
-                np.add.at(total[int(good)], _places(url), 1)
-        good, place = np.nonzero(total)
-        yield pa.RecordBatch.from_pydict({"good": good, "place": place, "n": total[good, place]})
-
-    found = urls.mapInArrow(count, "good long, place long, n long").groupBy("good", "place").agg(F.sum("n").alias("n")).toPandas()
+            if batch.num_rows:
+                place = _places(batch.column(0).to_pylist())
+                for kind in (0, 1):
+                    np.add.at(total[kind], place, batch.column(2 - kind).to_numpy())
+        place = np.flatnonzero(total.any(0))
+        yield pa.RecordBatch.from_pydict({"place": place, "bad": total[0, place], "good": total[1, place]})
+
+    found = counts.select("gram", "good", "bad").mapInArrow(count, "place long, bad long, good long").groupBy("place").agg(
+        F.sum("bad").alias("bad"), F.sum("good").alias("good")).toPandas()
     total = np.zeros((2, SIGNS ** (ORDER + 1)))
-    total[found["good"], found["place"]] = found["n"]
+    total[:, found["place"]] = found[["bad", "good"]].to_numpy().T
     return total
 
 
-def _log_likelihood(counts: np.ndarray) -> np.ndarray:
-    """Log-probability of the last of four signs; each context leans on the next shorter one.
+def _chances(counts: np.ndarray) -> np.ndarray:
+    """Probability of the last of four signs; each context leans on the next shorter one.
 
     A context with n characters of k kinds trusts its own counts by n / (n + k).
     """
@@ -105,56 +131,108 @@ def _log_likelihood(counts: np.ndarray) -> np.ndarray:
         own = cube.sum(axis=tuple(range(ORDER - order)), keepdims=True)
         n, kinds = own.sum(-1, keepdims=True), (own > 0).sum(-1, keepdims=True)
         chance = np.where(n > 0, (own + kinds * chance) / np.maximum(n + kinds, 1), chance)
-    return np.log(chance).reshape(-1)
+    return chance.reshape(-1)
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Log-likelihood difference for each run of four signs, and the least mean that is accepted."""
-
-    difference: np.ndarray
-    threshold: float
-
-    def score(self, url: bytes) -> float:
-        return float(self.difference[_places(url)].mean())
-
-
-def fit_urls(urls: DataFrame) -> UrlModel:
-    """Learn from all rows of (url, accepted boolean); the table of counts has a fixed size.
+    """Chances of short runs in rejected and accepted URLs, counts of long ones, and the least mean that is accepted."""
+
+    chances: np.ndarray
+    counts: DataFrame
+    threshold: float = 0.0
+
+
+def _differences(grams: DataFrame, model: UrlModel) -> DataFrame:
+    """``grams`` with the log-likelihood difference of each run's last byte."""
+    columns, rows = grams.columns, grams
+    for order in LONGER:
+        tail = lambda size: F.substring("gram", LONGEST - order + 1, size)
+        seen = model.counts.groupBy(tail(order + 1).alias(f"tail{order}")).agg(F.sum("bad").alias(f"bad{order}"), F.sum("good").alias(f"good{order}"))
+        total = seen.groupBy(F.substring(f"tail{order}", 1, order).alias(f"context{order}")).agg(
+            *[f(kind + str(order)).alias(f"{name}_{kind}{order}") for kind in ("bad", "good")
+              for name, f in (("all", F.sum), ("kinds", lambda c: F.count_if(F.col(c) > 0)))])
+        rows = (rows.withColumns({f"tail{order}": tail(order + 1), f"context{order}": tail(order)})
+                .join(seen, f"tail{order}", "left").join(total, f"context{order}", "left").drop(f"tail{order}", f"context{order}"))
+    rows = rows.fillna(0)
+    shared = grams.sparkSession.sparkContext.broadcast(model.chances)
+
+    def compare(batch: pa.RecordBatch) -> dict:
+        number = lambda name: batch.column(name).to_numpy()
+        logs, place = [], _places(batch.column("gram").to_pylist())
+        for i, kind in enumerate(("bad", "good")):
+            chance = shared.value[i][place]
+            for order in LONGER:
+                n, kinds = number(f"all_{kind}{order}"), number(f"kinds_{kind}{order}")
+                chance = np.where(n > 0, (number(kind + str(order)) + kinds * chance) / np.maximum(n + kinds, 1), chance)
+            logs.append(np.log(chance))
+        return {**{c: batch.column(c) for c in columns}, "difference": logs[1] - logs[0]}
+
+    return rows.mapInArrow(by_batch(compare), grams.withColumn("difference", F.lit(0.0)).schema)
+
+
+def fit_urls(urls: DataFrame) -> UrlModel | None:
+    """Learn from all rows of (url, accepted boolean).
 
     A hash of the URL sets a quarter aside. The threshold is where the models, fitted to the rest,
     tell that quarter's two kinds apart best; then both are fitted to all rows. With one kind
-    only, or none, the model accepts everything.
+    only, or none, there is no model.
     """
     urls = urls.where("url is not null and accepted is not null").select("url", "accepted")
     aside = F.pmod(F.xxhash64("url"), F.lit(4)) == 0
-    fitted, rest = _counts(urls.where(~aside)), _counts(urls.where(aside))
-    if not (fitted.sum(1) > 0).all() or not (rest.sum(1) > 0).all():
-        return UrlModel(np.zeros(fitted.shape[1], np.float32), 0.0)
-    trial = UrlModel(_log_likelihood(fitted[1]) - _log_likelihood(fitted[0]), 0.0)
-    scored = score_urls(urls.where(aside), trial, "url", ["accepted"])
+    fitted, rest = saved(_counts(urls.where(~aside))), saved(_counts(urls.where(aside)))
+    small, small_rest = _small_table(fitted), _small_table(rest)
+    if not (small.sum(1) > 0).all() or not (small_rest.sum(1) > 0).all():
+        return None
+    scored = score_urls(urls.where(aside), UrlModel(np.stack([_chances(c) for c in small]), fitted), "url", ["accepted"])
     bins = scored.groupBy(F.round("score", 2).alias("score")).agg(
         F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")).orderBy("score").toPandas()
     # Accepting from a bin on keeps the good ones there and above, and rejects the bad ones below.
     good, bad = bins["good"].to_numpy(), bins["bad"].to_numpy()
     right = good[::-1].cumsum()[::-1] / good.sum() + (bad.cumsum() - bad) / bad.sum()
-    best, counts = int(right.argmax()), fitted + rest
+    best = int(right.argmax())
     threshold = (bins["score"][best] + bins["score"][max(0, best - 1)]) / 2  # half-way to the rejected ones
-    return UrlModel((_log_likelihood(counts[1]) - _log_likelihood(counts[0])).astype(np.float32), float(threshold))
+    return UrlModel(np.stack([_chances(c) for c in small + small_rest]), fitted.unionAll(rest), float(threshold))
 
 
-def score_urls(pages: DataFrame, model: UrlModel, url_col: str = "url", more: list[str] | None = None) -> DataFrame:
-    """Columns ``more`` and the mean log-likelihood difference, ``score``; NULL and empty URLs have that of an end."""
-    more = pages.columns if more is None else more
-    shared = pages.sparkSession.sparkContext.broadcast(model)  # 32 ** 4 numbers
-    frame = pages.select(col(url_col).alias("text_to_score"), *[col(c) for c in more])
+def score_urls(pages: DataFrame, model: UrlModel | None, url_col: str = "url", more: list[str] | None = None) -> DataFrame:
+    """Columns ``more`` and the mean log-likelihood difference, ``score``; NULL and empty URLs have that of an end.
 
-    def score(batches):
-        for batch in batches:
-            values = pa.array([shared.value.score(u) for u in texts(batch.column(0))], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], values], names=[*more, "score"])
-
-    return frame.mapInArrow(score, frame.drop("text_to_score").withColumn("score", F.lit(0.0)).schema)
+    ``score`` is lengthened by underscores if ``more`` has such a name. Without a model all scores are 0.
+    """
+    kept = pages.select(*[col(c) for c in (pages.columns if more is None else more)])
+    names = kept.columns
+    score, url, row, known, size, rare = spare_names(kept, "score", "url_bytes", "row", "known", "size", "rare")
+    if model is None:
+        return kept.withColumn(score, F.lit(0.0))
+    frame = pages.select(*[col(c) for c in names], F.coalesce(col(url_col), F.lit("")).alias(url))
+
+    def occurring(batch: pa.RecordBatch) -> dict:
+        gram, n = np.unique(_grams(texts(batch.column(0))), return_counts=True)
+        return {"gram": pa.array(gram.tolist(), pa.binary()), "n": n}
+
+    grams = frame.select(col(url)).mapInArrow(by_batch(occurring), "gram binary, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    grams = saved(_differences(grams, model))
+    often = F.col("n") * FREQUENT >= (grams.agg(F.sum("n")).first()[0] or 0)
+    shared = pages.sparkSession.sparkContext.broadcast({bytes(r[0]): r[1] for r in grams.where(often).select("gram", "difference").collect()})
+
+    def split(batch: pa.RecordBatch) -> dict:
+        sums, sizes, others = [], [], []
+        for text in texts(batch.column(url)):
+            runs = _grams([text]).tolist()
+            values = [shared.value.get(run) for run in runs]
+            sums.append(sum(v for v in values if v is not None))
+            sizes.append(len(runs))
+            others.append([run for run, v in zip(runs, values) if v is None])
+        return {**{c: batch.column(c) for c in names}, known: pa.array(sums, pa.float64()), size: pa.array(sizes, pa.int64()),
+                rare: pa.array(others, pa.list_(pa.binary()))}
+
+    schema = kept.withColumns({known: F.lit(0.0), size: F.lit(0).cast("long"), rare: F.array().cast("array<binary>")}).schema
+    rows = saved(frame.mapInArrow(by_batch(split), schema).withColumn(row, F.monotonically_increasing_id()))
+    rest = (rows.select(col(row), F.explode(col(rare)).alias("gram")).join(grams.where(~often), "gram")
+            .groupBy(row).agg(F.sum("difference").alias(score)))
+    total = col(known) + F.coalesce(col(score), F.lit(0.0))
+    return rows.join(rest, row, "left").select(*[col(c) for c in names], F.round(total / col(size), 9).alias(score))
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -170,6 +248,6 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], id_col: str = "page_id",
              .withColumns({"rule": rule, "listed": verdict}))
     model = fit_urls(parts.where("listed is not null").select("url", (F.col("listed") == "allow").alias("accepted")))
     scored = score_urls(parts, model, "url", ["id", "host", "path", "rule", "listed"])
-    judged = F.when(F.col("score") >= model.threshold, "allow").otherwise("block")
+    judged = F.when(F.col("score") >= (model.threshold if model else 0.0), "allow").otherwise("block")
     return scored.select(F.col("id").alias(id_col), "host", "path", "rule",
                          F.coalesce("listed", judged).alias("verdict"), "score")
