@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm import decontaminate, packing, simhash, substring, token_files
@@ -218,3 +219,24 @@ def test_empty_tables(spark, workdir):
     assert token_files.summarise_token_files(spark, f"{workdir}/none").count() == 0
     items = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.benchmark_leaks(empty, items).count() == 0
+
+
+def test_exactly_one_row_of_each_group_stays(spark):
+    text = lambda seed: " ".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz", k=60))
+    rows = [(3, text(1), "x"), (3, text(1), "x"), (3, text(1), "y"), (7, text(1), "x"), (3, text(2), "x"), (None, text(2), "x"),
+            (None, text(3), "x"), (None, text(3), "x"), (None, text(1), "x"), (8, text(4), "x"), (9, None, "x"), (5, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone string")
+    kept = simhash.keep_one_of_each(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(3, text(1)), (3, text(2)), (0, text(3)), (8, text(4)), (5, "")])
+    clear = simhash.keep_one_of_each(docs.where("doc_id > 3")).collect()
+    assert sorted(r.doc_id for r in clear) == [5, 7, 8]
+
+
+def test_passages_are_cut_whatever_other_columns_are_called(spark):
+    import corpus_pipeline
+
+    passage = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, passage, -1), (2, f"new {passage} end", -1)], "doc_id long, text string, n_removed int")
+    assert sorted(map(tuple, corpus_pipeline.cut_repeated_passages(spark, docs, "").collect())) == [(1, passage, -1), (2, "new end", -1)]
+    counted = docs.withColumn("n_chars", F.length("text"))
+    assert sorted(r.n_chars for r in corpus_pipeline.cut_repeated_passages(spark, counted, "").collect()) == [7, len(passage)]

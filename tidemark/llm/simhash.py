@@ -127,22 +127,39 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3,
     none. Repeated rows stay, and an empty table gives no rows.
     """
     signed = saved(fingerprints(docs, shingle, id_col, text_col))
+    return signed.join(_groups(signed, max_bits).drop("root"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def _groups(signed: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, root, component_id): each distinct fingerprint, one that names its component, and the smallest id there."""
     least = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     roots = components(close_links(signed, max_bits)).withColumnRenamed("node", "fingerprint")
     least = least.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     least = saved(least)
-    whole = least.groupBy("root").agg(F.min("least").alias("component_id"))
-    return signed.join(least.select("fingerprint", "root").join(whole, "root").drop("root"), "fingerprint") \
-        .select("doc_id", "fingerprint", "component_id")
+    return least.select("fingerprint", "root").join(least.groupBy("root").agg(F.min("least").alias("component_id")), "root")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without near-duplicates: of each component the row with the smallest id stays.
+    """``docs`` without near-duplicates: of each component exactly one row stays, one with the smallest id.
 
-    Rows without an id all stay. Of rows that repeat that smallest id, all stay as well.
+    Rows without an id stay only where no row of their component has one. Of rows that share an id, each is
+    judged by its own text.
     """
-    found = near_duplicates(docs, shingle, max_bits, id_col, text_col)
-    gone, = spare_names(docs, "gone")
-    extra = found.where("doc_id <> component_id").select(F.col("doc_id").alias(gone)).distinct()
-    return docs.join(extra, col(id_col) == col(gone), "left_anti")
+    signed = saved(fingerprints(docs, shingle, id_col, text_col))
+    groups = saved(_groups(signed, max_bits))
+    ids = saved(signed.join(groups, "fingerprint").groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.col("doc_id") != F.col("component_id")).alias("gone")))
+    gone, row = spare_names(docs, "gone", "row")
+    known = lambda condition: ids.where(condition).select(F.col("doc_id").alias(gone))
+    kept = docs.join(known("doc_id is not null and (gone or n > 1)"), col(id_col) == col(gone), "left_anti")
+    if ids.where("doc_id is null or n > 1").isEmpty():
+        return kept
+    # An id doesn't tell these rows apart, so they get numbers of their own.
+    unclear = saved(docs.join(known("doc_id is null or n > 1"), col(id_col).eqNullSafe(col(gone)), "left_semi")
+                    .withColumn(row, F.monotonically_increasing_id()))
+    own = unclear.select(col(row).alias("doc_id"), col(id_col).cast("long").alias("id"))
+    first = (fingerprints(unclear, shingle, row, text_col).join(groups, "fingerprint").join(own, "doc_id")
+             .where(F.col("id").eqNullSafe(F.col("component_id"))).groupBy("root").agg(F.min("doc_id").alias(gone)))
+    stay = unclear.join(first.select(gone), col(row) == col(gone), "left_semi").drop(row)
+    return kept.where(col(id_col).isNotNull()).unionByName(stay)
