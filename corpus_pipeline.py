@@ -27,8 +27,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 20 words or more that an earlier place holds."""
     cut = substring.remove_repeats(docs, window=20)
-    n_chars = F.when(cut["n_removed"] > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return cut.withColumn("n_chars", n_chars).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        n_removed = cut[cut.columns[-1]]
+        n_chars = F.when(n_removed > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+        cut = cut.withColumn("n_chars", n_chars)
+    return cut.select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +54,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder; each result is written to the shared folder."""
+    """All stages over the documents of a folder; each result is written to the shared folder.
+
+    NULL and empty texts are civil and hold no passages or questions; as they are all alike, one of them
+    stays. Of repeated rows one stays. An empty table gives no rows.
+    """
     folder, docs = new_folder(spark, "corpus"), table(spark, sf_dir, "documents")
     for n, (name, stage) in enumerate(STAGES):
         path = f"{folder}/{n}-{name.replace(' ', '-')}"
