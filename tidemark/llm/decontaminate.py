@@ -25,7 +25,7 @@ from tidemark.llm.substring import ODD, scramble
 
 #: Words of benchmark text that one scan of the documents looks for.
 BLOCK_WORDS = 1_000_000
-MEMO_WORDS = 400_000
+MEMO_WORDS = 150_000
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(st|nd|rd|th|%|€|[a-zµ]{1,3})?")
 UNITS = frozenset((
     "% percent km m cm mm mi miles mile feet ft inches inch kg g mg lb lbs pounds ounces tons tonnes l ml litres liters gallons "

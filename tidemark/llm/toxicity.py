@@ -29,7 +29,7 @@ LEAST_DOCS = 5
 PRIOR = 3.0
 #: Every word costs this much, so a passage ends where its toxic words do.
 DRIFT = 0.25
-MEMO_WORDS = 500_000
+MEMO_WORDS = 200_000
 
 
 def letters(word: bytes) -> str:
