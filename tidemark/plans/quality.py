@@ -1,13 +1,14 @@
 """Data-quality checks: table inventory, freshness, key uniqueness, null rates.
 
 Each check is one aggregation per table (all columns in one pass), unioned
-into a findings table; nothing is counted column by column or key by key.
+into a findings table; the keys of all tables are counted together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from pyspark.sql import types as T
 
 from tidemark.functions.parse import date_from, iso_utc_date, parse_ts
 from tidemark.operators.keys import duplicate_summary
-from tidemark.operators.rows import combine_rows
 from tidemark.plans import landing
 
 TABLES = ["app_users", "app_activity", "app_payments", "point_moves", "bonus_redeems",
@@ -92,33 +92,31 @@ def freshness_check(tables: Mapping[str, DataFrame], as_of: dt.date | str = "202
                       status.alias("status"))
 
 
-def _key_text(keys) -> Column:
-    return F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys])
+#: Tasks that share the keys of all tables. Spark would merge them by compressed size, and keys compress so well that
+#: a merged task holds tens of millions of them.
+KEY_TASKS = 400
 
 
 def key_uniqueness_check(tables: Mapping[str, DataFrame], samples: int = 5,
                          keys_by_table: Mapping[str, list[str]] | None = None) -> DataFrame:
     """Extra rows per declared key, NULL-key rows and the most repeated keys."""
     keys_by_table = keys_by_table or KEYS
-    parts = []
-    for name in keys_by_table:
-        keys = keys_by_table[name]
-        per_key = tables[name].groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        any_null = F.lit(False)
-        for k in keys:
-            any_null = any_null | F.col(k).isNull()
-        counts = per_key.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-            F.count(F.lit(1)).alias("distinct_keys"),
-            F.coalesce(F.sum(F.when(any_null, F.col("n"))), F.lit(0)).cast("bigint").alias("null_key_rows"))
-        top = (per_key.filter(F.col("n") > 1).select("n", _key_text(keys).alias("txt"))
-               .orderBy(F.desc("n"), F.asc("txt")).limit(samples))
-        sample_row = top.agg(F.transform(F.array_sort(F.collect_list(F.struct(
-            (-F.col("n")).alias("o"), "txt"))), lambda s: s["txt"]).alias("samples"))
-        parts.append(combine_rows(counts, sample_row).select(F.lit(name).alias("table_name"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    parts = [tables[name].select(F.lit(name).alias("table_name"), F.array(*[F.col(k).cast("string") for k in keys]).alias("key"))
+             for name, keys in keys_by_table.items()]
+    per_key = (reduce(DataFrame.unionByName, parts).repartition(KEY_TASKS, "table_name", "key")
+               .groupBy("table_name", "key").agg(F.count(F.lit(1)).alias("n")))
+    counts = per_key.groupBy("table_name").agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_keys"),
+        F.sum(F.when(F.exists("key", F.isnull), F.col("n"))).alias("null_key_rows"))
+    repeated = per_key.filter(F.col("n") > 1).select("table_name", "n", F.array_join("key", "|", "").alias("txt"))
+    place = F.row_number().over(Window.partitionBy("table_name").orderBy(F.desc("n"), F.asc("txt")))
+    top = repeated.withColumn("place", place).filter(F.col("place") <= samples).groupBy("table_name").agg(
+        F.array_sort(F.collect_list(F.struct("place", "txt")))["txt"].alias("samples"))
+    # Empty tables have a row too.
+    names = parts[0].sparkSession.range(1).select(F.explode(F.array(*map(F.lit, keys_by_table))).alias("table_name"))
+    number = lambda c: F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c)
+    out = (names.unionByName(counts, allowMissingColumns=True).unionByName(top, allowMissingColumns=True)
+           .groupBy("table_name").agg(number("rows"), number("distinct_keys"), number("null_key_rows"), F.max("samples").alias("samples")))
     extra = F.col("rows") - F.col("distinct_keys")
     return out.select("table_name", "rows", "distinct_keys", extra.alias("extra_rows"),
                       "null_key_rows", F.when(extra == 0, "pass").otherwise("fail").alias("status"),
