@@ -1,7 +1,11 @@
 """Upserts, per-file reloads, versioned publishing and the platform load runner."""
 
+import contextlib
 import datetime as dt
+import io
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.keys import upsert_by_key
@@ -242,6 +246,17 @@ def test_quality_gate_agrees_with_its_checks(spark, sf0001):
     assert gate["overall"].status == ("PASS", "WARN", "FAIL")[worst]
 
 
+@pytest.mark.parametrize("name", ["quality_gate"])
+def test_keys_are_dealt_out_without_gathering_them(spark, sf0001, name):
+    """Up to this many parts, rows go straight to files; for more, a task holds all its rows in memory first."""
+    from tidemark import jobs
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        getattr(jobs, name)(spark, sf0001).explain("formatted")
+    parts = re.findall(r"hashpartitioning\(table_name#\d+, key#\d+, (\d+)\), REPARTITION_BY_NUM", plan.getvalue())
+    assert parts and max(map(int, parts)) <= int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def test_app_log_etl_rerun_after_a_stop(spark, sf0001, workdir):
     raw = read_tables(spark, sf0001)
     out = f"{workdir}/warehouse"

@@ -93,8 +93,9 @@ def freshness_check(tables: Mapping[str, DataFrame], as_of: dt.date | str = "202
 
 
 #: Tasks that share the keys of all tables. Spark would merge them by compressed size, and keys compress so well that
-#: a merged task holds tens of millions of them.
-KEY_TASKS = 400
+#: a merged task holds tens of millions of them. Rows for up to 200 tasks go straight to files; for more, Spark
+#: first gathers all rows of a scanned part in memory.
+KEY_TASKS = 200
 
 
 def key_uniqueness_check(tables: Mapping[str, DataFrame], samples: int = 5,
