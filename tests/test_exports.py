@@ -159,3 +159,19 @@ def test_a_delivery_is_one_table_or_names_all_that_is_missing(spark, workdir):
     assert [rows[k].points for k in (("point", "p.csv", 1), ("mobile_verification", "m.csv", 1), ("promocode", "c.csv", 1), ("payment", "p.csv", 1))] \
         == ["5", "7", "8", "7200"]
     assert rows["promocode", "c.csv", 1].created_date == "2024-02-02" and rows["reload", "r.csv", 1].promo_type is None
+
+
+def test_headers_of_large_exports_are_found_without_sorting_their_records(spark, workdir):
+    # Rows made up for the test.
+    import contextlib
+    import io
+
+    from tidemark.sources import exports
+    _write(f"{workdir}/a.csv", 'UserID,"Created\nDate"\nu1,2024-01-01,more\nu2\n')
+    records = exports._records(spark, workdir, "*.csv")
+    headers, plan = exports._headers(records), io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        headers.explain("formatted")
+    assert "Sort" not in plan.getvalue()
+    assert [r.header[:3] for r in headers.collect()] == [["UserID", "Created\nDate", None]]
+    assert [r.fields[:3] for r in records.orderBy("id").collect()][1:] == [["u1", "2024-01-01", "more"], ["u2", None, None]]
