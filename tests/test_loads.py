@@ -246,7 +246,7 @@ def test_quality_gate_agrees_with_its_checks(spark, sf0001):
     assert gate["overall"].status == ("PASS", "WARN", "FAIL")[worst]
 
 
-@pytest.mark.parametrize("name", ["quality_gate", "key_uniqueness_check"])
+@pytest.mark.parametrize("name", ["quality_gate", "key_uniqueness_check", "warehouse_grain_check"])
 def test_keys_are_dealt_out_without_gathering_them(spark, sf0001, name):
     """Up to this many parts, rows go straight to files; for more, a task holds all its rows in memory first."""
     from tidemark import jobs
